@@ -22,10 +22,8 @@ def kpis(daily: DataFrame, corridors: DataFrame, trips: DataFrame | None = None)
     ``summed_daily_riders`` counts a card once per corridor and day. Pass ``trips`` to also get
     ``distinct_riders``, which counts it once and is the only figure that the marts cannot give.
     """
-    figures = [
-        daily.selectExpr("total_trips", "total_revenue", "0L AS active_corridors", "unique_riders AS summed_daily_riders"),
-        corridors.selectExpr("1L AS active_corridors"),
-    ]
+    from_daily = ("total_trips", "total_revenue", "0L AS active_corridors", "unique_riders AS summed_daily_riders")
+    figures = [daily.selectExpr(*from_daily), corridors.selectExpr("1L AS active_corridors")]
     if trips is not None:
         figures.append(trips.where("card_id IS NOT NULL").groupBy("card_id").agg(*exprs("1L AS distinct_riders")))
     stacked = union_all(figures).drop("card_id")

@@ -47,7 +47,10 @@ def corridor_transfers(trips: DataFrame, within_minutes: int = TRANSFER_MINUTES)
         .selectExpr("*", "double(CAST(next.tap_in_time - tap_out_time AS DECIMAL(19, 6))) / 60 AS wait_min")
         .where(f"corridor_id <> next.corridor_id AND wait_min BETWEEN 0 AND {within_minutes}")
         .groupBy(*exprs("corridor_id AS from_corridor_id", "next.corridor_id AS to_corridor_id"))
-        .agg(*exprs("count(1) AS transfers", "count(DISTINCT card_id) AS unique_riders", "avg(wait_min) AS avg_wait_min"))
+        .agg(
+            *exprs("count(1) AS transfers", "count(DISTINCT card_id) AS unique_riders"),
+            *exprs("avg(wait_min) AS avg_wait_min"),
+        )
     )
 
 

@@ -54,6 +54,8 @@ def _with_cluster(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    learners = [KMeans(k=clusters, maxIter=_MAX_ITERATIONS, predictionCol="cluster", seed=seed) for seed in range(starts)]
+    # The default block solver fails when all profiles are equal.
+    options = {"k": clusters, "maxIter": _MAX_ITERATIONS, "solver": "row", "predictionCol": "cluster"}
+    learners = [KMeans(seed=seed, **options) for seed in range(starts)]
     models = concurrently(profiles.sparkSession, [partial(learner.fit, points) for learner in learners])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -17,6 +17,8 @@ from tapmart.runtime import concurrently, materialize
 from tapmart.sources.inputs import publish_view
 from tapmart.sources.tables import Warehouse
 
+DIM_STOPS = "dim_stops"
+DIM_CORRIDORS = "dim_corridors"
 CHECK_RESULTS = "check_results"
 
 _LAYERS = ((STG_TRANSACTIONS, STG_STOPS, STG_CORRIDORS), (TRIPS_ENRICHED,), tuple(mart.name for mart in MARTS))
@@ -45,12 +47,12 @@ class Build:
 
 def load_stops(warehouse: Warehouse, stops: DataFrame) -> DataFrame:
     """Store the stop list and publish its staging view."""
-    return publish_view(stage_stops(warehouse.store("dim_stops", stops)), STG_STOPS)
+    return publish_view(stage_stops(warehouse.store(DIM_STOPS, stops)), STG_STOPS)
 
 
 def load_corridors(warehouse: Warehouse, corridors: DataFrame) -> DataFrame:
     """Store the corridor list and publish its staging view."""
-    return publish_view(stage_corridors(warehouse.store("dim_corridors", corridors)), STG_CORRIDORS)
+    return publish_view(stage_corridors(warehouse.store(DIM_CORRIDORS, corridors)), STG_CORRIDORS)
 
 
 def store_mart(warehouse: Warehouse, mart: Mart, trips: DataFrame) -> DataFrame:
@@ -104,3 +106,15 @@ def build_warehouse(
 
 def _models_with_errors(report: DataFrame) -> set[str]:
     return {row.model for row in report.where("status = 'error'").select("model").collect()}
+
+
+def publish_warehouse(warehouse: Warehouse, taps: DataFrame | None = None) -> None:
+    """Name a warehouse's tables and staging views in a new session, and the trip views if ``taps`` is given."""
+    tables = {name: publish_view(warehouse.read(name), name) for name in warehouse.table_names()}
+    if not tables:
+        raise FileNotFoundError(f"No tables at {warehouse.path}")
+    for name, stage, view in ((DIM_STOPS, stage_stops, STG_STOPS), (DIM_CORRIDORS, stage_corridors, STG_CORRIDORS)):
+        if name in tables:
+            publish_view(stage(tables[name]), view)
+    if taps is not None:
+        publish_view(enrich_trips(publish_view(stage_transactions(taps), STG_TRANSACTIONS)), TRIPS_ENRICHED)

@@ -48,7 +48,8 @@ def load_csv(warehouse: Warehouse, csv_path: str) -> CsvLoad:
     taps = lines.where("status = 'good'").select("file_name", *SOURCE_FIELDS, "file_order")
     quarantine = (
         lines.where("status <> 'good'")
-        .groupBy(*exprs("file_name", "line_text", "coalesce(reason, 'repeated header') AS reason"))
+        .groupBy("file_name", "line_text", "reason")
+        # Each file's own header is in order; only further copies of it are faults.
         .agg(*exprs("count(1) - count(DISTINCT if(status = 'header', file_order.path, NULL)) AS copies"))
         .where("copies > 0")
     )
@@ -57,16 +58,24 @@ def load_csv(warehouse: Warehouse, csv_path: str) -> CsvLoad:
 
 def write_stop_seed(warehouse: Warehouse, stops: DataFrame) -> DataFrame:
     """Replace the warehouse's stop CSV and return its rows as they read back."""
-    path = f"{warehouse.path}/seeds/stops"
-    write_seed(stops, path, "stop_id")
-    return read_seed(warehouse.spark, path, STOPS)
+    return read_seed(warehouse.spark, write_seed(stops, f"{warehouse.path}/seeds/stops", "stop_id"), STOPS)
 
 
 def write_corridor_seed(warehouse: Warehouse, corridors: DataFrame) -> DataFrame:
     """Replace the warehouse's corridor CSV and return its rows as they read back."""
-    path = f"{warehouse.path}/seeds/corridors"
-    write_seed(corridors, path, "corridor_id")
-    return read_seed(warehouse.spark, path, CORRIDORS)
+    folder = write_seed(corridors, f"{warehouse.path}/seeds/corridors", "corridor_id")
+    return read_seed(warehouse.spark, folder, CORRIDORS)
+
+
+def refresh_seeds(warehouse: Warehouse, taps: DataFrame, file_order: str = "line_no") -> list[DataFrame]:
+    """Derive the stops and the corridors from raw taps, write both as CSV, and return them as read back."""
+    return concurrently(
+        warehouse.spark,
+        [
+            lambda: write_stop_seed(warehouse, extract_stops(taps, file_order)),
+            lambda: write_corridor_seed(warehouse, extract_corridors(taps, file_order)),
+        ],
+    )
 
 
 def cold_start(warehouse: Warehouse, csv_path: str, strict: bool = False) -> ColdStart:
@@ -78,11 +87,5 @@ def cold_start(warehouse: Warehouse, csv_path: str, strict: bool = False) -> Col
     gate = warehouse.store(RAW_GATE_RESULTS, RAW_GATE.audit(taps))
     if strict and not gate.where("NOT passed").isEmpty():
         return ColdStart(gate, None)
-    stops, corridors = concurrently(
-        warehouse.spark,
-        [
-            lambda: write_stop_seed(warehouse, extract_stops(taps, "file_order")),
-            lambda: write_corridor_seed(warehouse, extract_corridors(taps, "file_order")),
-        ],
-    )
+    stops, corridors = refresh_seeds(warehouse, taps, "file_order")
     return ColdStart(gate, build_warehouse(warehouse, taps, stops, corridors, strict))

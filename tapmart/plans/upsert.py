@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapmart.operators.lookup import lookup
 from tapmart.operators.ranking import deduplicate
 from tapmart.runtime import concurrently, materialize
 from tapmart.sources.schemas import SOURCE_FIELDS
@@ -63,7 +64,7 @@ class CurrentTransactions:
             )
         )
         if dates := distinct_dates(changes, "trip_date", "earlier_date"):
-            unchanged = self.table.read(dates).join(changes.select("trans_id"), "trans_id", "left_anti")
+            unchanged = lookup(self.table.read(dates), changes.select("trans_id"), "trans_id", "left_anti")
             self.table.replace_dates(unchanged.unionByName(changes.drop("earlier_date")), dates)
 
     def _set_aside(self, deliveries: DataFrame) -> None:

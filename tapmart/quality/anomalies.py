@@ -56,7 +56,10 @@ def trend_outliers(
     trend = f"{in_order} ROWS BETWEEN {trend_periods} PRECEDING AND 1 PRECEDING"
     level = "if(total > 0, ln(total), 0D)" if take_logs else "coalesce(double(total), 0D)"
     change = f"level - lag(level, {lookback_periods}, 0D) OVER ({in_order})" if take_diffs else "level"
-    usual = Bounds(-sigmas if lowest_sigma is None else lowest_sigma, sigmas if highest_sigma is None else highest_sigma)
+    usual = Bounds(
+        low=-sigmas if lowest_sigma is None else lowest_sigma,
+        high=sigmas if highest_sigma is None else highest_sigma,
+    )
     current_period = period_number(wall_time(as_of, zone), unit)
     return (
         rows.groupBy(*groups, period_number(F.expr(time), unit).alias("period"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from tapmart.functions.expressions import Constant, Names, as_names, literal
 from tapmart.quality.rules import Bounds, RowRule
@@ -51,8 +52,9 @@ def pair_in_set(column: str, other_column: str, pairs: Sequence[Sequence[Constan
 def distinct_within_row(columns: Names, skip: str = "all_null") -> RowRule:
     """The columns hold different non-null values, except in the rows that ``skip`` leaves out."""
     columns = as_names(columns)
-    distinct_values = f"size(array_distinct(array_compact(array({', '.join(columns)}))))"
-    return RowRule(f"{distinct_values} = {len(columns)}").only_where(not_skipped(columns, skip))
+    differences = (f"({a}) <> ({b})" for a, b in combinations(columns, 2))
+    holds = " AND ".join([not_skipped(columns, "any_null"), *differences])
+    return RowRule(holds).only_where(not_skipped(columns, skip))
 
 
 def not_skipped(columns: Sequence[str], skip: str) -> str:

@@ -11,51 +11,51 @@ from tapmart.queries.layers import enriched_trips, stored_mart
 from tapmart.sources.tables import Warehouse
 
 
-def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total trips, revenue, corridors and riders."""
     trips = enriched_trips(spark, data_dir)
     daily, corridors = store_marts(Warehouse.scratch(spark), [DAILY_RIDERSHIP, CORRIDOR_STATS], trips)
     return dashboard.kpis(daily, corridors, trips)
 
 
-def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's trips and revenue per day."""
     return dashboard.daily_totals(stored_mart(spark, data_dir, DAILY_RIDERSHIP))
 
 
-def top_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_top_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 busiest corridors for the revenue chart, with the ten of the trips chart marked."""
     leaders = dashboard.top_corridors(stored_mart(spark, data_dir, CORRIDOR_STATS))
     return leaders.selectExpr("*", "position <= 10 AS in_top_ten")
 
 
-def corridor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_corridor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of corridor statistics."""
     return dashboard.corridor_table(stored_mart(spark, data_dir, CORRIDOR_STATS))
 
 
-def completion_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_completion_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corridors per five points of completion rate."""
     return dashboard.completion_histogram(stored_mart(spark, data_dir, CORRIDOR_STATS))
 
 
-def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops per four points of performance score."""
     return dashboard.score_histogram(stored_mart(spark, data_dir, STOP_PERFORMANCE))
 
 
-def top_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_top_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 best stops for the map, with the 20 of the table marked."""
     leaders = dashboard.top_stops(stored_mart(spark, data_dir, STOP_PERFORMANCE))
     return leaders.selectExpr("*", "position <= 20 AS in_top_twenty")
 
 
-def network_surge(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_network_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's demand index per weekday and hour."""
     return dashboard.network_surge(stored_mart(spark, data_dir, SURGE_ANALYSIS))
 
 
-def corridor_surge(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_corridor_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corridor's demand index per labelled weekday and hour."""
     return dashboard.corridor_surge(stored_mart(spark, data_dir, SURGE_ANALYSIS))
 
@@ -64,16 +64,16 @@ def _selector_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.selector_slots(stored_mart(spark, data_dir, SURGE_ANALYSIS))
 
 
-def surge_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_surge_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday-by-hour matrix of each corridor and of the network."""
     return dashboard.surge_heatmap(_selector_slots(spark, data_dir))
 
 
-def peak_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_peak_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest slots of each corridor and of the network."""
     return dashboard.peak_slots(_selector_slots(spark, data_dir))
 
 
-def hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per hour of the day for each corridor and for the network."""
     return dashboard.hourly_totals(_selector_slots(spark, data_dir))

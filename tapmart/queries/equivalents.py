@@ -12,6 +12,11 @@ _FOLDER = Path(__file__).with_name("sql")
 _USES = "-- uses:"
 
 
+def has_equivalent_sql(name: str) -> bool:
+    """Estimates and learnt models have no exact statement."""
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
 def equivalent_sql(name: str) -> str:
     """The named statement, made self-contained."""
     statements = _with_dependencies(name)

@@ -67,7 +67,9 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = union_all(
         measure(rows, {name: metrics.row_count(bounds)}, by) for name, (rows, bounds, by) in expectations.items()
     )
-    return counts.selectExpr("metric AS check_name", "corridor_id", "trip_date", "bigint(observed) AS row_count", "passed")
+    return counts.selectExpr(
+        "metric AS check_name", "corridor_id", "trip_date", "bigint(observed) AS row_count", "passed"
+    )
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,8 @@ def anomaly_group_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_moving_sigma(spark: SparkSession, data_dir: str, as_of: Moment = "2023-05-01") -> DataFrame:
     """Days of the last two weeks on which a corridor's change in revenue broke with its own trend."""
-    outliers = anomalies.trend_outliers(raw_trips(spark, data_dir), "pay_amount", "trip_date", "corridor_id", as_of=as_of)
+    trips = raw_trips(spark, data_dir)
+    outliers = anomalies.trend_outliers(trips, "pay_amount", "trip_date", "corridor_id", as_of=as_of)
     return outliers.selectExpr(
         "corridor_id", "date(period_start) AS trip_date", "total AS revenue", "tested_value AS log_change", "sigma"
     )

@@ -114,10 +114,12 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_card": keys.duplicate_keys(taps, ["trans_id", "pay_card_id"], skip="nothing"),
     }
     # The stricter variant reports a subset of the same keys, so one aggregation serves both.
-    variants = "if(pay_card_id IS NULL OR tap_in_time IS NULL, array('card_time'), array('card_time', 'card_time_filled'))"
-    by_moment = keys.duplicate_keys(taps, ["pay_card_id", "tap_in_time"])
-    found = [union_labelled("check_name", by_transaction), by_moment.selectExpr("*", f"explode({variants}) AS check_name")]
-    return union_all(found).select("check_name", "trans_id", "pay_card_id", "tap_in_time", "n_records")
+    is_filled = "pay_card_id IS NOT NULL AND tap_in_time IS NOT NULL"
+    by_moment = keys.duplicate_keys(taps, ["pay_card_id", "tap_in_time"]).selectExpr(
+        "*", f"explode(if({is_filled}, array('card_time', 'card_time_filled'), array('card_time'))) AS check_name"
+    )
+    found = union_all([union_labelled("check_name", by_transaction), by_moment])
+    return found.select("check_name", "trans_id", "pay_card_id", "tap_in_time", "n_records")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

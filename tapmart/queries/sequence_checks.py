@@ -42,7 +42,7 @@ def check_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def line_gaps() -> DataFrame:
         gaps = sequence_gaps(raw_taps(spark, data_dir), "line_no", key="line_no")
-        return gaps.selectExpr("string(NULL) AS corridor_id", "previous.line_no AS previous_no", "line_no AS current_no")
+        return gaps.selectExpr("previous.line_no AS previous_no", "line_no AS current_no")
 
     def day_gaps() -> DataFrame:
         days = materialize(raw_trips(spark, data_dir).select("corridor_id", "trip_date").distinct())
@@ -50,7 +50,8 @@ def check_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         return gaps.selectExpr("corridor_id", "previous.trip_date AS previous_day", "trip_date AS current_day")
 
     lines, days = concurrently(spark, [line_gaps, day_gaps])
-    return union_labelled("check_name", {"line_no": lines, "service_day": days})
+    found = union_labelled("check_name", {"line_no": lines, "service_day": days})
+    return found.select("check_name", "corridor_id", "previous_no", "current_no", "previous_day", "current_day")
 
 
 def check_overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +78,8 @@ def check_missing_periods(
     """Service hours without a tap, one corridor's days without a tap, and empty two-day spans overall."""
     taps = raw_taps(spark, data_dir)
     # The hours that have taps answer all three questions, so the taps are scanned once.
-    hours = materialize(
-        taps.select(period_number("tap_in_time", "hour").alias("number"), (taps.corridor_id == corridor_id).alias("chosen"))
-        .distinct()
-        .withColumn("hour", period_start("number", "hour"))
-    )
+    numbered = taps.select(period_number("tap_in_time", "hour"), taps.corridor_id == corridor_id).distinct()
+    hours = materialize(numbered.toDF("number", "chosen").withColumn("hour", period_start("number", "hour")))
     in_service = "hour(period_start) BETWEEN 5 AND 22"
     gaps = {
         "service_hour": missing_periods(hours, "hour", "hour", start=start, end=end, report_where=in_service),

@@ -8,7 +8,10 @@ SELECT
     100 * filled_rows >= 95 * n AS share_ok
 FROM (
     UNPIVOT (
-        SELECT corridor_id, count(*) AS n, count(COLUMNS(['corridor_name', 'tap_in_stops', 'tap_out_stops', 'pay_amount']))
+        SELECT
+            corridor_id,
+            count(*) AS n,
+            count(COLUMNS(['corridor_name', 'tap_in_stops', 'tap_out_stops', 'pay_amount']))
         FROM trips
         GROUP BY corridor_id
     )

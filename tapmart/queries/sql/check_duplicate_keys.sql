@@ -4,7 +4,9 @@ FROM (
     FROM taps
     WHERE trans_id IS NOT NULL
     UNION ALL
-    SELECT 'card_time', NULL, pay_card_id, tap_in_time FROM taps WHERE pay_card_id IS NOT NULL OR tap_in_time IS NOT NULL
+    SELECT 'card_time', NULL, pay_card_id, tap_in_time
+    FROM taps
+    WHERE pay_card_id IS NOT NULL OR tap_in_time IS NOT NULL
     UNION ALL
     SELECT 'card_time_filled', NULL, pay_card_id, tap_in_time
     FROM taps

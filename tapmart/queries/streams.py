@@ -25,22 +25,22 @@ def _caught_up(
     return warehouse
 
 
-def daily_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and exact riders per day and corridor, from the taps as a stream."""
     mart = _caught_up(spark, data_dir, "taps", start_daily_ridership).read(LIVE_DAILY_RIDERSHIP)
     return mart.select("trip_date", "corridor_id", "total_trips", "complete_trips", "total_revenue", "unique_riders")
 
 
-def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the feed exactly once."""
     return _caught_up(spark, data_dir, "taps_feed", start_feed_ingest).read(FEED_DELIVERIES)
 
 
-def load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null rates and late rows per upload hour."""
     return _caught_up(spark, data_dir, "taps", start_load_quality).read(LIVE_LOAD_QUALITY)
 
 
-def card_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_card_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's journeys: runs of trips that board at most 90 minutes apart."""
     return _caught_up(spark, data_dir, "taps", start_card_journeys).read(CARD_JOURNEYS).drop("start_date")

@@ -36,9 +36,14 @@ Dates = Collection[str | None]
 class _Commit:
     number: int = 0
     schema: dict = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     batches: list[int] = field(default_factory=list)
 
+    def accepts(self, schema: StructType, partition_by: list[str]) -> bool:
+        same_columns = StructType.fromJson(self.schema).simpleString() == schema.simpleString()
+        return same_columns and partition_by == self.partition_by
+
 
 class Table:
     """A Parquet table with one writer at a time and any number of readers."""
@@ -63,8 +68,14 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes. A write in progress is listed too."""
-        current = set(self._latest().folders)
-        return self._absolute(name for name in self._leaf_folders(f"{_VERSION}=*") if name not in current)
+        commit = self._latest()
+        versions_in_use = {name.partition("/")[0] for name in commit.folders}
+        written = {
+            name
+            for version in self._location.matches(f"{_VERSION}=*")
+            for name in self._leaf_folders(version, commit.partition_by if version in versions_in_use else [])
+        }
+        return self._absolute(sorted(written.difference(commit.folders)))
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The current rows, or only those of some date partitions. Later writes do not affect the result."""
@@ -103,12 +114,12 @@ class Table:
     def _commit(self, rows: DataFrame, latest: _Commit, kept: list[str], batch: int | None) -> None:
         if batch in latest.batches:
             return
-        if kept and rows.schema.simpleString() != StructType.fromJson(latest.schema).simpleString():
-            raise ValueError(f"The new rows do not have the columns of the table at {self._location.path}.")
+        if kept and not latest.accepts(rows.schema, self.partition_by):
+            raise ValueError(f"The table at {self._location.path} has other columns or partitions.")
         number = latest.number + 1
         written = self._write(rows, f"{_VERSION}=v{number}-{uuid.uuid4().hex[:12]}")
         batches = latest.batches if batch is None else [*latest.batches, batch]
-        commit = _Commit(number, rows.schema.jsonValue(), kept + written, batches)
+        commit = _Commit(number, rows.schema.jsonValue(), self.partition_by, kept + written, batches)
         self._location.create_text(f"_commits/{number:010d}.json", json.dumps(asdict(commit)))
 
     def _write(self, rows: DataFrame, version: str) -> list[str]:
@@ -117,10 +128,12 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by).options(**self._write_options())
         writer.save(f"{self._location.path}/{version}", self.file_format)
-        return self._leaf_folders(version)
+        return self._leaf_folders(version, self.partition_by)
 
-    def _leaf_folders(self, version: str) -> list[str]:
-        return self._location.matches("/".join([version, *(f"{name}=*" for name in self.partition_by)]))
+    def _leaf_folders(self, version: str, partition_by: list[str]) -> list[str]:
+        if not partition_by:
+            return [version]
+        return self._location.matches("/".join([version, *(f"{name}=*" for name in partition_by)]))
 
     def _latest(self) -> _Commit:
         name = self._location.last_match("_commits/*.json")

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tapmart.functions.expressions import exprs, literal
-from tapmart.limits import PIECE_ROWS
+from tapmart.limits import FILE_PART_LINES
 from tapmart.operators.lookup import lookup
 from tapmart.runtime import materialize
 from tapmart.sources.inputs import read_files
@@ -26,15 +26,14 @@ _VALUE_PATTERNS = {
 _FIELD_PATTERN = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 
 _ORIGIN = "origin_file"
-_PIECES_PER_FILE_PART = 10
 
 
 def scan_csv(spark: SparkSession, path: str, fields: Mapping[str, str] = SOURCE_FIELDS) -> DataFrame:
     """One row per non-empty line of the files at ``path``, typed as ``fields`` declares.
 
     Header names match ignoring case and underscores; extra columns are ignored and absent ones are null.
-    ``status`` is ``good``, ``bad`` or ``header`` (any line equal to its file's first). Bad lines carry a
-    ``reason``, and all but good ones their ``line_text``. ``file_order`` sorts lines as the files do.
+    ``status`` is ``good``, ``bad`` or ``header`` (any line equal to its file's first). All but good lines
+    carry a ``reason`` and their ``line_text``. ``file_order`` sorts lines as the files do.
     """
     lines = read_files(spark, path, "text").selectExpr(
         "_metadata.file_path AS path",
@@ -42,26 +41,32 @@ def scan_csv(spark: SparkSession, path: str, fields: Mapping[str, str] = SOURCE_
         "monotonically_increasing_id() AS ordinal",
         "value AS line_text",
     )
-    tokens = lookup(lines.where("line_text <> ''"), materialize(_layouts(lines, list(fields))), "path").selectExpr(
-        "file_name",
-        "struct(path, split_start, ordinal) AS file_order",
-        "line_text",
-        "line_text = header AS is_header",
-        "width",
-        "positions",
-        f"{_split_fields('line_text')} AS tokens",
-    )
-    texts = tokens.selectExpr(
-        "*", *(f"nullif(get(tokens, positions[{index}]), '') AS text_{name}" for index, name in enumerate(fields))
-    )
-    typed = texts.selectExpr("*", *(f"{_typed(f'text_{name}', kind)} AS {name}" for name, kind in fields.items()))
-    return typed.selectExpr("*", f"{_fault(fields)} AS reason").selectExpr(
-        "file_name",
-        *fields,
-        "file_order",
-        "CASE WHEN is_header OR reason IS NOT NULL THEN line_text END AS line_text",
-        "CASE WHEN NOT is_header THEN reason END AS reason",
-        "CASE WHEN is_header THEN 'header' WHEN reason IS NULL THEN 'good' ELSE 'bad' END AS status",
+    layouts = materialize(_layouts(lines, list(fields)))
+    texts = (f"get(tokens, positions[{index}]) AS text_{name}" for index, name in enumerate(fields))
+    values = (f"{_typed(f'text_{name}', kind)} AS {name}" for name, kind in fields.items())
+    return (
+        lookup(lines.where("line_text <> ''"), layouts, "path")
+        .selectExpr(
+            "file_name",
+            "struct(path, split_start, ordinal) AS file_order",
+            "line_text",
+            "line_text = header AS is_header",
+            "width",
+            "positions",
+            # Nulling empty fields here, not once per column, keeps the generated code small enough for the JIT.
+            f"transform({_split_fields('line_text')}, field -> if(field = '', NULL, field)) AS tokens",
+        )
+        .selectExpr("*", *texts)
+        .selectExpr("*", *values)
+        .selectExpr("*", f"{_fault(fields)} AS reason")
+        .selectExpr(
+            "file_name",
+            *fields,
+            "file_order",
+            "if(reason IS NULL, NULL, line_text) AS line_text",
+            "reason",
+            "CASE WHEN is_header THEN 'header' WHEN reason IS NULL THEN 'good' ELSE 'bad' END AS status",
+        )
     )
 
 
@@ -101,7 +106,8 @@ def _fault(fields: Mapping[str, str]) -> str:
         for name, kind in fields.items()
         if kind != "string"
     )
-    return f"""CASE WHEN tokens IS NULL THEN 'broken quoting'
+    return f"""CASE WHEN is_header THEN 'repeated header'
+                    WHEN tokens IS NULL THEN 'broken quoting'
                     WHEN NOT array_size(tokens) <=> width THEN 'wrong field count' {unreadable} END"""
 
 
@@ -151,7 +157,7 @@ def restore_csv_files(lines: DataFrame, folder: str) -> None:
     A long file becomes several consecutive parts that each repeat its header, so no task writes a whole
     large file. Folder names carry the original name in hex, and :func:`scan_csv` reports it again.
     """
-    part_lines = _PIECES_PER_FILE_PART * PIECE_ROWS.of(lines.sparkSession)
+    part_lines = FILE_PART_LINES.of(lines.sparkSession)
     # Line ids are unique, so a range of ids bounds the lines of a part. The offset keeps parts positive.
     numbered = lines.selectExpr("*", f"line_id DIV {part_lines} + {2**63 // part_lines} AS part")
     part_heads = numbered.groupBy("file_name", "part").agg(*exprs("min(struct(line_id, line_text)) AS head"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -33,7 +35,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert actual.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        types = (_SPARK_TYPES[str(kind)] for kind in expected.types)
+        assert actual.dtypes == list(zip(expected.columns, types))
         assert_rows(actual, expected.fetchall())
 
 
@@ -55,3 +58,9 @@ def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
