@@ -95,6 +95,11 @@ def periods_between(start: ColumnOrName, end: ColumnOrName, unit: str) -> Column
     return period_number(end, unit) - period_number(start, unit)
 
 
+def periods_since(time: ColumnOrName, unit: str = "day", as_of: Moment | None = None, zone: str = "UTC") -> Column:
+    """The age of a date or time in periods at ``as_of``, by default the present moment in ``zone``."""
+    return periods_between(time, wall_time(as_of, zone), unit)
+
+
 def nearest_midnight(time: ColumnOrName) -> Column:
     """The closest midnight; noon goes to the next one."""
     return add_periods(time, "hour", 12).cast("date").cast("timestamp_ntz")

@@ -19,9 +19,6 @@ class Limit:
 # An ordered group is never cut into pieces of fewer rows than this.
 PIECE_ROWS = Limit("spark.tapmart.pieceRows", 2_500)
 
-# The most lines in one part of a restored CSV file.
-FILE_PART_LINES = Limit("spark.tapmart.filePartLines", 250_000)
-
 # The largest measured size at which a lookup table is broadcast.
 BROADCAST_BYTES = Limit("spark.tapmart.broadcastBytes", 64 * 1024 * 1024)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from tapmart.functions.expressions import exprs
 from tapmart.runtime import concurrently, materialize
 
 _HOURS = range(24)
-_MAX_ITERATIONS = 100
+
+# Learning stops once no centre moves by a thousandth. The default solver fails when all profiles are equal.
+_KMEANS_OPTIONS = {"maxIter": 100, "tol": 1e-3, "solver": "row"}
 
 
 def hourly_profiles(trips: DataFrame, min_boardings: int = 10) -> DataFrame:
@@ -37,25 +40,27 @@ def demand_segments(trips: DataFrame, segments: int = 4, min_boardings: int = 10
     """
     profiles = materialize(hourly_profiles(trips, min_boardings))
     assigned = _with_cluster(profiles, segments, starts)
-    mean_hour = " + ".join(f"{hour} * centre[{hour}]" for hour in _HOURS)
+    mean_hour = _sum_of("transform(centre, (share, hour) -> share * hour)")
     # One row per segment, so this table is safe to number in one window and to broadcast.
     centres = (
         assigned.groupBy("cluster")
-        .agg(*exprs(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)}) AS centre"))
+        .agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
         .selectExpr("*", f"row_number() OVER (ORDER BY {mean_hour}, cluster) - 1 AS segment")
     )
-    squared_gaps = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in _HOURS)
+    squared_distance = _sum_of("zip_with(profile, centre, (own, usual) -> pow(own - usual, 2))")
     return assigned.join(F.broadcast(centres), "cluster").selectExpr(
-        "stop_id", "boardings", "segment", f"sqrt({squared_gaps}) AS centre_distance"
+        "stop_id", "boardings", "segment", f"sqrt({squared_distance}) AS centre_distance"
     )
 
 
+def _sum_of(array: str) -> str:
+    return f"aggregate({array}, 0D, (total, item) -> total + item)"
+
+
 def _with_cluster(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    # The default block solver fails when all profiles are equal.
-    options = {"k": clusters, "maxIter": _MAX_ITERATIONS, "solver": "row", "predictionCol": "cluster"}
-    learners = [KMeans(seed=seed, **options) for seed in range(starts)]
+    if profiles.isEmpty():
+        return points.withColumn("cluster", F.lit(0))
+    learners = [KMeans(k=clusters, seed=seed, predictionCol="cluster", **_KMEANS_OPTIONS) for seed in range(starts)]
     models = concurrently(profiles.sparkSession, [partial(learner.fit, points) for learner in learners])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)

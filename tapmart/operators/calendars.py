@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapmart.functions import dates
-from tapmart.functions.timestamps import Moment, periods_between, wall_time
+from tapmart.functions.timestamps import Moment, as_datetime, periods_since, wall_time
 
 # Fifty-two weeks back is the same weekday, which makes weeks comparable from year to year.
 _COMPARABLE_YEAR_DAYS = 364
@@ -48,22 +48,23 @@ def with_relative_periods(
 
     Weeks start on Monday, and ages count boundaries crossed. ``as_of`` defaults to now in ``zone``.
     """
-    day, moment = F.col(column).cast("date"), wall_time(as_of, zone)
-    month_tag = _period_tag(day, moment.cast("date"), dates.months_away)
+    moment = as_datetime(as_of, zone)
+    day, today = F.col(column).cast("date"), wall_time(moment).cast("date")
+    month_tag = _period_tag(day, today, dates.months_away)
     tagged_day = F.when(month_tag.isNotNull(), day)
     return rows.withColumns(
         {
             "day_before": F.date_sub(day, 1),
             "day_after": F.date_add(day, 1),
             "week_later": F.date_add(day, 7),
-            "week_tag": _period_tag(day, moment.cast("date"), dates.weeks_away),
+            "week_tag": _period_tag(day, today, dates.weeks_away),
             "month_tag": month_tag,
             "tagged_month_start": F.trunc(tagged_day, "month"),
             "tagged_month_number": F.month(tagged_day),
             "tagged_month_name": dates.month_name(tagged_day),
-            "age_hours": periods_between(column, moment, "hour"),
-            "age_days": periods_between(column, moment, "day"),
-            "age_months": periods_between(column, moment, "month"),
+            "age_hours": periods_since(column, "hour", moment),
+            "age_days": periods_since(column, "day", moment),
+            "age_months": periods_since(column, "month", moment),
         }
     )
 

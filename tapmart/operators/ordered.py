@@ -64,6 +64,12 @@ def _with_neighbour(
     )
 
 
+def with_piece(rows: DataFrame, by: Names, order_by: Names) -> DataFrame:
+    """Add ``piece``, a number that rises along each group's order and gives no piece too many rows."""
+    cuts = _choose_cuts(rows, as_names(by), as_names(order_by))
+    return rows.selectExpr("*", "0 AS piece") if cuts is None else cuts.assign(rows).withColumnRenamed(_PIECE, "piece")
+
+
 def with_running_total(rows: DataFrame, by: Names, order_by: Names, weight: str) -> DataFrame:
     """Add ``weight_before``, the non-null ``weight`` summed over a group's earlier rows, and ``weight_total``.
 

@@ -87,12 +87,13 @@ def dense_numbered_series(
 ) -> DataFrame:
     """As :func:`dense_series`, with the period starts given by their period numbers."""
     by = [quoted(name) for name in as_names(by)]
-    # One struct as the join key lets null keys match each other.
-    group = exprs(f"struct({', '.join(by)}) AS _group") if by else []
     slot = F.floor((period_number(F.expr(time), unit) - periods.start) / periods.step).alias("_slot")
-    observed = rows.groupBy(*group, slot).agg(*exprs(*(f"{sql} AS {quoted(name)}" for name, sql in measures.items())))
+    observed = rows.groupBy(*by, slot).agg(*exprs(*(f"{sql} AS {quoted(name)}" for name, sql in measures.items())))
     if by:
-        grid = _with_slots(rows.select(*group).distinct(), len(periods))
+        # One struct as the join key lets null keys match each other.
+        group = f"struct({', '.join(by)}) AS _group"
+        grid = _with_slots(rows.select(*by).distinct().selectExpr(group), len(periods))
+        observed = observed.selectExpr(group, "_slot", *map(quoted, measures))
     else:
         grid = rows.sparkSession.range(len(periods)).toDF("_slot")
     return grid.join(observed, grid.columns, "left").select(

@@ -21,7 +21,10 @@ DIM_STOPS = "dim_stops"
 DIM_CORRIDORS = "dim_corridors"
 CHECK_RESULTS = "check_results"
 
-_LAYERS = ((STG_TRANSACTIONS, STG_STOPS, STG_CORRIDORS), (TRIPS_ENRICHED,), tuple(mart.name for mart in MARTS))
+# Waves run one after the other, and the groups of models in a wave are built and checked side by side.
+_MART_GROUPS = [[mart.name] for mart in MARTS]
+_SINGLE_WAVE = [[[STG_STOPS], [STG_CORRIDORS], [STG_TRANSACTIONS, TRIPS_ENRICHED], *_MART_GROUPS]]
+_STRICT_WAVES = [[[STG_STOPS], [STG_CORRIDORS], [STG_TRANSACTIONS]], [[TRIPS_ENRICHED]], _MART_GROUPS]
 
 
 @dataclass(frozen=True)
@@ -86,18 +89,19 @@ def build_warehouse(
         **{mart.name: partial(store_mart, warehouse, mart, trips) for mart in MARTS},
     }
 
-    def build_and_check(name: str) -> tuple[DataFrame, DataFrame]:
-        rows = steps[name]()
-        return rows, materialize(check_models({name: rows}))
+    def build_and_check(names: Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame]:
+        built = {name: steps[name]() for name in names}
+        # Enriching only adds columns, so checking the staged ones on the enriched trips lets both share a scan.
+        checked = {name: trips if rows is transactions else rows for name, rows in built.items()}
+        return built, materialize(check_models(checked))
 
     models: dict[str, DataFrame] = {}
     reports: list[DataFrame] = []
-    for layer in _LAYERS if strict else [tuple(steps)]:
+    for wave in _STRICT_WAVES if strict else _SINGLE_WAVE:
         failing = _models_with_errors(union_all(reports)) if reports else set()
-        names = [name for name in layer if failing.isdisjoint(UPSTREAM[name])]
-        results = concurrently(warehouse.spark, [partial(build_and_check, name) for name in names])
-        for name, (rows, report) in zip(names, results):
-            models[name] = rows
+        groups = [group for group in wave if all(failing.isdisjoint(UPSTREAM[name]) for name in group)]
+        for built, report in concurrently(warehouse.spark, [partial(build_and_check, group) for group in groups]):
+            models |= built
             reports.append(report)
 
     checks = warehouse.store(CHECK_RESULTS, union_all(reports).coalesce(1))

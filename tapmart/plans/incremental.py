@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapmart.models.marts import daily_ridership
 from tapmart.models.staging import stage_transactions
 from tapmart.models.trips import with_time_slot
-from tapmart.sources.tables import Warehouse, distinct_dates
+from tapmart.sources.tables import Warehouse
 
 _MART_INPUTS = ("trip_date", "corridor_id", "corridor_name", "card_id", "has_tap_out", "pay_amount")
 
@@ -30,7 +30,7 @@ class IncrementalDailyMart:
             return
         trips = with_time_slot(stage_transactions(taps)).select(*_MART_INPUTS, F.lit(load_no).alias("last_load"))
         self.trips.append(trips, batch=load_no)
-        dates = distinct_dates(trips, "trip_date")
+        dates = self.trips.dates_of_batch(load_no)
         refreshed = daily_ridership(self.trips.read(dates), greatest=["last_load"])
         self.mart.replace_dates(refreshed, dates, batch=load_no)
 

@@ -53,7 +53,8 @@ class CurrentTransactions:
         offers = deduplicate(deliveries, "trans_id", [F.desc_nulls_last("revision"), F.desc("delivery_no")])
         stored = self.table.read().selectExpr("trans_id", "struct(revision, delivery_no, action, trip_date) AS stored")
         changes = materialize(
-            offers.join(stored, "trans_id", "left")
+            # The table grows, and its compressed key columns would look small enough to broadcast.
+            offers.join(stored.hint("merge"), "trans_id", "left")
             # Structs compare field by field with null lowest, and a row from the export has neither field.
             .where("(revision, delivery_no) > (stored.revision, stored.delivery_no)")
             .selectExpr(

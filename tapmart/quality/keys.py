@@ -1,6 +1,7 @@
 """Checks on keys and on the set of values that a column takes.
 
-Each reduces its input to one row per value before any join, so a frequent value costs no more than a rare one.
+Two sides are compared by counting them together, not by joining them, so a frequent value is reduced to one
+row per task before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -41,10 +42,15 @@ def set_differences(rows: DataFrame, column: str, expected: Sequence[Constant] |
 
 def orphan_keys(rows: DataFrame, parents: DataFrame, column: str, parent_column: str | None = None) -> DataFrame:
     """Each non-null ``missing_key`` that no parent has, with its ``row_count``."""
-    children = rows.groupBy(*exprs(f"{column} AS missing_key")).agg(*exprs("count(1) AS row_count"))
-    # The count keeps the aggregation in the plan; Spark would drop a bare DISTINCT under an anti join.
-    known = parents.groupBy(*exprs(f"{parent_column or column} AS missing_key")).count().where("count > 0")
-    return children.where("missing_key IS NOT NULL").join(known, "missing_key", "left_anti")
+    children = rows.selectExpr(f"{column} AS missing_key", "false AS is_parent")
+    return (
+        children.union(parents.selectExpr(parent_column or column, "true"))
+        .where("missing_key IS NOT NULL")
+        .groupBy("missing_key")
+        .agg(*exprs("count(1) AS row_count", "max(is_parent) AS has_parent"))
+        .where("NOT has_parent")
+        .drop("has_parent")
+    )
 
 
 def value_at_rank(rows: DataFrame, column: str, values: Sequence[Constant], rank: int = 1) -> DataFrame:

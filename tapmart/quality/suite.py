@@ -105,7 +105,7 @@ def _parse_yaml(text: str) -> Mapping:
 def run_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check, numbered by ``check_no`` from 1, with its ``failures`` and ``status``.
 
-    Every check runs whatever the others find. Checks share work: a table's row rules take one scan together,
+    Every check runs whatever the others find. Checks share work: a DataFrame's row rules take one scan,
     so do its value rules, and metric rules with the same filter and grouping share one aggregation.
     """
     if not checks:
@@ -134,30 +134,31 @@ def run_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
 
 def _failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Iterator[DataFrame]:
     """Tables of check numbers and failures, which add up to each check's result."""
-    row_rules: dict[str, dict[int, RowRule]] = defaultdict(dict)
-    value_rules: dict[str, dict[int, RowRule]] = defaultdict(dict)
+    row_rules: dict[DataFrame, dict[int, RowRule]] = defaultdict(dict)
+    value_rules: dict[DataFrame, dict[int, RowRule]] = defaultdict(dict)
     metric_rules: dict[tuple, dict[int, MetricRule]] = defaultdict(dict)
     known = dict.fromkeys(range(1, len(checks) + 1), "0")
     for number, check in enumerate(checks, 1):
+        rows = tables[check.table]
         match check.rule():
             case RowRule() as rule:
-                row_rules[check.table][number] = rule.only_where(check.where)
+                row_rules[rows][number] = rule.only_where(check.where)
             case ValueRule(rule):
-                value_rules[check.table][number] = rule.only_where(check.where)
+                value_rules[rows][number] = rule.only_where(check.where)
             case GroupRule(rule, by):
-                metric_rules[check.table, check.where, by][number] = rule
+                metric_rules[rows, check.where, by][number] = rule
             case SchemaRule(holds):
-                known[number] = "0" if holds(tables[check.table].schema) else "1"
+                known[number] = "0" if holds(rows.schema) else "1"
             case QueryRule() as rule:
                 yield rule.find(*_inputs(tables, check, rule)).selectExpr(str(number), rule.failures)
 
     yield tables[checks[0].table].sparkSession.range(0, 1, 1, 1).selectExpr(_numbered(known))
-    for table, rules in row_rules.items():
-        yield _count_rows(tables[table], rules)
-    for table, rules in value_rules.items():
-        yield _count_values(tables[table], rules)
-    for (table, where, by), rules in metric_rules.items():
-        yield _count_groups(tables[table].where(where or "true"), by, rules)
+    for rows, rules in row_rules.items():
+        yield _count_rows(rows, rules)
+    for rows, rules in value_rules.items():
+        yield _count_values(rows, rules)
+    for (rows, where, by), rules in metric_rules.items():
+        yield _count_groups(rows.where(where or "true"), by, rules)
 
 
 def _inputs(tables: Mapping[str, DataFrame], check: Check, rule: QueryRule) -> list[DataFrame]:

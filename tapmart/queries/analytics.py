@@ -1,4 +1,4 @@
-"""Analyses of riders, trip lengths, stops and flows, and the learnt models."""
+"""Analyses of riders, trip lengths, stops, corridors and flows, and the learnt models."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapmart.models import exits, flows, forecast, lengths, riders, segments, stops
-from tapmart.queries.layers import dated_trips, raw_taps, staged_trips, timed_trips
+from tapmart.models import corridors, exits, flows, forecast, lengths, riders, segments, stops
+from tapmart.models.marts import SURGE_ANALYSIS
+from tapmart.queries.layers import dated_trips, enriched_trips, raw_taps, staged_trips, stored_mart, timed_trips
 from tapmart.sources.inputs import read_table
 from tapmart.sources.tables import Warehouse
 
@@ -82,6 +83,16 @@ def corridor_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.corridor_transfers(staged_trips(spark, data_dir))
 
 
+def corridor_revenue_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each corridor earns per passenger-kilometre, with the free ones marked."""
+    return corridors.revenue_yield(enriched_trips(spark, data_dir))
+
+
+def corridor_surge_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corridor's weekday-hour slots ranked against those of the whole network."""
+    return corridors.surge_ranks(stored_mart(spark, data_dir, SURGE_ANALYSIS))
+
+
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corridor's hourly forecast for the month's last week, beside what really happened."""
     return forecast.forecast_demand(staged_trips(spark, data_dir), _TRAINING_START, _TEST_WEEK_START)

@@ -23,14 +23,19 @@ def required_input(path: str) -> Iterator[None]:
 
 
 def read_files(
-    spark: SparkSession, path: str, file_format: str = "parquet", fields: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    fields: Mapping[str, str] | None = None,
+    **options: str | bool,
 ) -> DataFrame:
     """Scan a file, folder or glob, with declared ``fields`` or else the layout found in the files.
 
     A location without files is an error: building from it would replace good tables with empty ones.
     """
     with required_input(path):
-        rows = spark.read.load(path, file_format, ddl(fields) if fields else None)
+        rows = spark.read.load(path, file_format, ddl(fields) if fields else None, **options)
+    # Counted in the JVM, because the public method would copy every file name to Python.
     if len(rows._jdf.inputFiles()) == 0:
         raise FileNotFoundError(f"No input at {path}")
     return rows

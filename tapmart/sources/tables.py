@@ -29,6 +29,7 @@ from tapmart.sources.locations import Location
 _VERSION = "table_version"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Date partitions as ISO text, with None for the rows that have no date.
 Dates = Collection[str | None]
 
 
@@ -38,7 +39,8 @@ class _Commit:
     schema: dict = field(default_factory=dict)
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    batches: list[int] = field(default_factory=list)
+    # The version that each numbered batch wrote. JSON keys are text.
+    batches: dict[str, str] = field(default_factory=dict)
 
     def accepts(self, schema: StructType, partition_by: list[str]) -> bool:
         same_columns = StructType.fromJson(self.schema).simpleString() == schema.simpleString()
@@ -60,7 +62,12 @@ class Table:
 
     def holds_batch(self, batch: int) -> bool:
         """Whether a write tagged with this batch number was committed."""
-        return batch in self._latest().batches
+        return str(batch) in self._latest().batches
+
+    def dates_of_batch(self, batch: int) -> set[str | None]:
+        """The date partitions that hold rows of a committed batch."""
+        commit = self._latest()
+        return {_date_of(name) for name in commit.folders if name.startswith(commit.batches[str(batch)])}
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
@@ -83,7 +90,7 @@ class Table:
         if not commit.number:
             raise FileNotFoundError(f"No table at {self._location.path}")
         schema = StructType.fromJson(commit.schema)
-        folders = commit.folders if dates is None else _of_dates(commit.folders, dates)
+        folders = [name for name in commit.folders if dates is None or _date_of(name) in dates]
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         reader = self.spark.read.options(basePath=self._location.path, **self._read_options())
@@ -102,8 +109,7 @@ class Table:
     def replace_dates(self, rows: DataFrame, dates: Dates, batch: int | None = None) -> None:
         """Make ``rows`` the content of these date partitions and leave all others untouched."""
         latest = self._latest()
-        replaced = set(_of_dates(latest.folders, dates))
-        self._commit(rows, latest, [name for name in latest.folders if name not in replaced], batch)
+        self._commit(rows, latest, [name for name in latest.folders if _date_of(name) not in dates], batch)
 
     def _read_options(self) -> dict[str, object]:
         return {}
@@ -112,13 +118,14 @@ class Table:
         return {}
 
     def _commit(self, rows: DataFrame, latest: _Commit, kept: list[str], batch: int | None) -> None:
-        if batch in latest.batches:
+        if batch is not None and str(batch) in latest.batches:
             return
         if kept and not latest.accepts(rows.schema, self.partition_by):
             raise ValueError(f"The table at {self._location.path} has other columns or partitions.")
         number = latest.number + 1
-        written = self._write(rows, f"{_VERSION}=v{number}-{uuid.uuid4().hex[:12]}")
-        batches = latest.batches if batch is None else [*latest.batches, batch]
+        version = f"{_VERSION}=v{number}-{uuid.uuid4().hex[:12]}"
+        written = self._write(rows, version)
+        batches = latest.batches if batch is None else latest.batches | {str(batch): version}
         commit = _Commit(number, rows.schema.jsonValue(), self.partition_by, kept + written, batches)
         self._location.create_text(f"_commits/{number:010d}.json", json.dumps(asdict(commit)))
 
@@ -143,9 +150,9 @@ class Table:
         return [f"{self._location.path}/{name}" for name in folders]
 
 
-def _of_dates(folders: list[str], dates: Dates) -> list[str]:
-    wanted = {date or _NULL_PARTITION for date in dates}
-    return [name for name in folders if name.rpartition("=")[2] in wanted]
+def _date_of(folder: str) -> str | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else value
 
 
 def distinct_dates(rows: DataFrame, *columns: str) -> set[str | None]:

@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tapmart.functions.expressions import exprs, literal
-from tapmart.limits import FILE_PART_LINES
 from tapmart.operators.lookup import lookup
+from tapmart.operators.ordered import with_piece
 from tapmart.runtime import materialize
 from tapmart.sources.inputs import read_files
 from tapmart.sources.schemas import SOURCE_FIELDS
@@ -29,13 +29,13 @@ _ORIGIN = "origin_file"
 
 
 def scan_csv(spark: SparkSession, path: str, fields: Mapping[str, str] = SOURCE_FIELDS) -> DataFrame:
-    """One row per non-empty line of the files at ``path``, typed as ``fields`` declares.
+    """One row per non-empty line of the files under ``path``, typed as ``fields`` declares.
 
     Header names match ignoring case and underscores; extra columns are ignored and absent ones are null.
     ``status`` is ``good``, ``bad`` or ``header`` (any line equal to its file's first). All but good lines
     carry a ``reason`` and their ``line_text``. ``file_order`` sorts lines as the files do.
     """
-    lines = read_files(spark, path, "text").selectExpr(
+    lines = read_files(spark, path, "text", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS ordinal",
@@ -157,18 +157,18 @@ def restore_csv_files(lines: DataFrame, folder: str) -> None:
     A long file becomes several consecutive parts that each repeat its header, so no task writes a whole
     large file. Folder names carry the original name in hex, and :func:`scan_csv` reports it again.
     """
-    part_lines = FILE_PART_LINES.of(lines.sparkSession)
-    # Line ids are unique, so a range of ids bounds the lines of a part. The offset keeps parts positive.
-    numbered = lines.selectExpr("*", f"line_id DIV {part_lines} + {2**63 // part_lines} AS part")
-    part_heads = numbered.groupBy("file_name", "part").agg(*exprs("min(struct(line_id, line_text)) AS head"))
+    parts = with_piece(lines, "file_name", "line_id")
     repeated_headers = (
-        part_heads.selectExpr("*", "min(head) OVER (PARTITION BY file_name) AS header")
+        parts.groupBy("file_name", "piece")
+        .agg(*exprs("min(struct(line_id, line_text)) AS head"))
+        .selectExpr("*", "min(head) OVER (PARTITION BY file_name) AS header")
         .where("head.line_id > header.line_id")
-        .selectExpr("header.*", "file_name", "part")
+        .select("header.*", "file_name", "piece")
     )
+    folders = (f"'x' || hex(file_name) AS {_ORIGIN}", "lpad(piece, 5, '0') AS part")
     (
-        numbered.unionByName(repeated_headers)
-        .selectExpr(f"'x' || hex(file_name) AS {_ORIGIN}", "'p' || lpad(part, 19, '0') AS part", "line_id", "line_text")
+        parts.unionByName(repeated_headers)
+        .selectExpr(*folders, "line_id", "line_text")
         .repartition(_ORIGIN, "part")
         .sortWithinPartitions(_ORIGIN, "part", "line_id")
         .drop("line_id")

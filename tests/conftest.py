@@ -92,12 +92,11 @@ def configure(spark):
 
 @pytest.fixture
 def tight_limits(configure):
-    """Makes a few hundred rows take the routes meant for huge inputs: cut groups, salted joins, many parts."""
+    """Makes a few hundred rows take the routes meant for huge inputs: cut groups and salted joins."""
     configure(
         {
             "spark.tapmart.pieceRows": 10,
             "spark.tapmart.broadcastBytes": 0,
-            "spark.tapmart.filePartLines": 25,
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )

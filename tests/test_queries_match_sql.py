@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tapmart.queries.equivalents import equivalent_sql, has_equivalent_sql
 from tapmart.queries.listing import ready_made_queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 QUERIES = ready_made_queries()
 EXACT = [name for name in QUERIES if has_equivalent_sql(name)]
@@ -26,7 +28,9 @@ def test_only_estimates_lack_sql():
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_a_month_of_taps(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), equivalent_sql(name), small_dir)
+    result = QUERIES[name](spark, small_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    assert_matches_sql(result, equivalent_sql(name), small_dir)
 
 
 @pytest.mark.parametrize("name", EXACT)
