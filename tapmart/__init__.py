@@ -1,3 +1 @@
 """Fare-card analytics and data-quality checks on PySpark."""
-
-__version__ = "0.1.0"

@@ -20,11 +20,11 @@ from tapmart.plans.ingest import cold_start, load_csv, refresh_seeds
 from tapmart.plans.publish import publish_validated
 from tapmart.plans.serve import PANELS, serve_panel
 from tapmart.plans.upsert import CurrentTransactions
+from tapmart.quality.suite import load_suite, run_suite, tables_of, violations
 from tapmart.queries.listing import ready_made_queries
-from tapmart.queries.row_checks import declared_check_suite
 from tapmart.runtime import materialize
 from tapmart.session import create_session
-from tapmart.sources.inputs import read_files
+from tapmart.sources.inputs import read_as_found, read_files
 from tapmart.sources.schemas import CORRIDORS, STOPS, TAPS, TAPS_FEED
 from tapmart.sources.seeds import read_seed
 from tapmart.sources.tables import Warehouse
@@ -110,8 +110,14 @@ def reconcile(spark: SparkSession, args: Namespace) -> int:
 
 def check(spark: SparkSession, args: Namespace) -> int:
     """Run a suite of checks, and fail on errors but not on warnings."""
-    report = declared_check_suite(spark, args.data_dir, args.suite)
-    return _verdict(report.orderBy("check_no"), "status = 'error'", args)
+    checks = load_suite(args.suite)
+    tables = {name: read_as_found(spark, args.data_dir, name) for name in tables_of(checks)}
+    report = materialize(run_suite(tables, checks)).orderBy("check_no")
+    if args.details:
+        for result in report.where("status <> 'pass'").collect():
+            print(result.check_name)
+            _print(violations(tables, checks[result.check_no - 1]), args)
+    return _verdict(report, "status = 'error'", args)
 
 
 def increment(spark: SparkSession, args: Namespace) -> int:
@@ -223,7 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     add(rebuild, "csv", "warehouse", "--strict")
     add(gate, "taps", "warehouse", "--stops", "--corridors")
     add(reconcile, "taps", "warehouse")
-    add(check, "data_dir", suite={"help": "a .toml, .json or .yaml file of checks"})
+    command = add(check, "data_dir", suite={"help": "a .toml, .json or .yaml file of checks"})
+    command.add_argument("--details", action="store_true", help="also show what each failed check found")
     command = add(increment, "taps", "warehouse")
     command.add_argument("--load-no", type=int, required=True, help="a load's number is applied only once")
     command = add(upsert, "warehouse", feed={"help": "Parquet file, folder or glob of deliveries"})
@@ -240,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     try:
         return args.run(SparkSession.getActiveSession() or create_session(), args)

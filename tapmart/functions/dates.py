@@ -39,10 +39,12 @@ def weekday_label(iso_number: ColumnOrName, short: bool = True) -> Column:
 
 
 def day_name(day: ColumnOrName, short: bool = True) -> Column:
+    """``Mon`` or ``Monday``."""
     return weekday_label(iso_weekday(day), short)
 
 
 def month_name(day: ColumnOrName, short: bool = True) -> Column:
+    """``Apr`` or ``April``."""
     return _label(F.month(day), MONTH_NAMES, short)
 
 
@@ -57,6 +59,7 @@ def week_start(day: ColumnOrName, first_day: int = SUNDAY) -> Column:
 
 
 def week_end(day: ColumnOrName, first_day: int = SUNDAY) -> Column:
+    """The last day of the week that :func:`week_start` begins."""
     return F.date_add(week_start(day, first_day), 6)
 
 
@@ -66,10 +69,12 @@ def week_of_year(day: ColumnOrName) -> Column:
 
 
 def quarter_end(day: ColumnOrName) -> Column:
+    """The last day of the calendar quarter."""
     return F.last_day(F.add_months(F.trunc(day, "quarter"), 2))
 
 
 def year_end(day: ColumnOrName) -> Column:
+    """The last day of the calendar year."""
     return F.last_day(F.add_months(F.trunc(day, "year"), 11))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
+    """A whole-number session setting and the value that applies while it is unset."""
+
     setting: str
     default: int
 

@@ -69,10 +69,12 @@ def corridor_table(corridors: DataFrame) -> DataFrame:
 
 
 def completion_histogram(corridors: DataFrame, bins: int = 20) -> DataFrame:
+    """Corridors per equal bin of completion rate, from 0 to 100."""
     return histogram(corridors, "completion_rate_pct", 0, 100, bins, "corridor_count")
 
 
 def score_histogram(stops: DataFrame, bins: int = 25) -> DataFrame:
+    """Stops per equal bin of performance score. Scores outside 0 to 100 count nowhere."""
     return histogram(stops, "performance_score", 0, 100, bins, "stop_count")
 
 

@@ -52,8 +52,10 @@ def _nearest_int(column: str) -> str:
 
 
 def stage_stops(stops: DataFrame) -> DataFrame:
+    """The listed stops that have an id."""
     return stops.where("stop_id IS NOT NULL").select("stop_id", "stop_name", "lat", "lon")
 
 
 def stage_corridors(corridors: DataFrame) -> DataFrame:
+    """The listed corridors that have an id."""
     return corridors.where("corridor_id IS NOT NULL").select("corridor_id", "corridor_name")

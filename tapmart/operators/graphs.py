@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tapmart.functions.expressions import exprs, literal
 from tapmart.limits import SHUFFLE_PARTITIONS, TASK_EDGES
 from tapmart.operators.lookup import lookup
-from tapmart.runtime import materialize
+from tapmart.runtime import materialize, materialize_as_table
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
@@ -95,7 +95,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while edges.count() > limit:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contracted(edges, merges[-1]))
+        edges = materialize_as_table(_contracted(edges, merges[-1]))
 
     labels = materialize(_label_small_graph(edges))
     for merged in reversed(merges):

@@ -35,4 +35,5 @@ class IncrementalDailyMart:
         self.mart.replace_dates(refreshed, dates, batch=load_no)
 
     def read(self) -> DataFrame:
+        """The mart as of the last complete load."""
         return self.mart.read()

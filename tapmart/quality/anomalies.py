@@ -52,32 +52,35 @@ def trend_outliers(
     The windows run over one row per period, however many rows a group has.
     """
     groups = [quoted(name) for name in as_names(by)]
-    in_order = f"{'PARTITION BY ' + ', '.join(groups) if groups else ''} ORDER BY period"
-    trend = f"{in_order} ROWS BETWEEN {trend_periods} PRECEDING AND 1 PRECEDING"
-    level = "if(total > 0, ln(total), 0D)" if take_logs else "coalesce(double(total), 0D)"
-    change = f"level - lag(level, {lookback_periods}, 0D) OVER ({in_order})" if take_diffs else "level"
+    current_period = period_number(wall_time(as_of, zone), unit)
+    levels = (
+        rows.groupBy(*groups, period_number(F.expr(time), unit).alias("period"))
+        .agg(*exprs(f"sum({column}) AS total"))
+        .where(F.col("period") < current_period)
+        .selectExpr("*", f"{'if(total > 0, ln(total), 0D)' if take_logs else 'coalesce(total, 0D)'} AS level")
+    )
     usual = Bounds(
         low=-sigmas if lowest_sigma is None else lowest_sigma,
         high=sigmas if highest_sigma is None else highest_sigma,
     )
-    current_period = period_number(wall_time(as_of, zone), unit)
     return (
-        rows.groupBy(*groups, period_number(F.expr(time), unit).alias("period"))
-        .agg(*exprs(f"sum({column}) AS total"))
-        .where(F.col("period") < current_period)
-        .selectExpr("*", f"{level} AS level")
-        .selectExpr("*", f"{change} AS tested_value")
+        _with_trend_sigma(levels, groups, lookback_periods if take_diffs else None, trend_periods)
+        .where(F.col("period") >= current_period - test_periods)
+        .where(f"NOT ({usual('sigma')})")
+        .select(*groups, period_start("period", unit).alias("period_start"), "total", "tested_value", "sigma")
+    )
+
+
+def _with_trend_sigma(levels: DataFrame, groups: list[str], lookback: int | None, trend_periods: int) -> DataFrame:
+    in_order = f"{'PARTITION BY ' + ', '.join(groups) if groups else ''} ORDER BY period"
+    trend = f"{in_order} ROWS BETWEEN {trend_periods} PRECEDING AND 1 PRECEDING"
+    tested = "level" if lookback is None else f"level - lag(level, {lookback}, 0D) OVER ({in_order})"
+    return (
+        levels.selectExpr("*", f"{tested} AS tested_value")
         .selectExpr(
             "*",
             f"tested_value - avg(tested_value) OVER ({trend}) AS departure",
             f"stddev_samp(tested_value) OVER ({trend}) AS deviation",
         )
-        .where(F.col("period") >= current_period - test_periods)
-        .where(f"deviation >= {literal(_SMALLEST_TREND_DEVIATION)}")
-        .select(
-            *groups,
-            period_start("period", unit).alias("period_start"),
-            *exprs("total", "tested_value", "try_divide(departure, deviation) AS sigma"),
-        )
-        .where(f"NOT ({usual('sigma')})")
+        .selectExpr("*", f"if(deviation < {literal(_SMALLEST_TREND_DEVIATION)}, NULL, departure / deviation) AS sigma")
     )

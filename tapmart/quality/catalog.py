@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from tapmart.functions.expressions import Constant, Names, as_names
 from tapmart.quality import anomalies, keys, layout, metrics, reconcile, sequences, text, values
 from tapmart.quality.freshness import freshness
-from tapmart.quality.layout import SchemaRule
 from tapmart.quality.rules import Bounds, MetricRule, RowRule
 
 
@@ -33,18 +32,19 @@ class GroupRule:
 
 @dataclass(frozen=True)
 class QueryRule:
-    """A query over one table or two, and the aggregate of its result that counts the failures.
+    """A query over one table or two, the rows of it that are ``failing``, and how those add up to ``failures``.
 
     With ``shares_filter``, the other table takes the checked table's row filter unless it has its own.
     """
 
     find: Callable[..., DataFrame]
+    failing: str
     failures: str
     tables: int
     shares_filter: bool
 
 
-Rule = RowRule | ValueRule | GroupRule | QueryRule | SchemaRule
+Rule = RowRule | ValueRule | GroupRule | QueryRule
 RuleFactory = Callable[..., Rule]
 
 
@@ -70,16 +70,24 @@ def _bounded(make: RuleFactory) -> RuleFactory:
 
 
 def _query(
-    find: Callable[..., DataFrame], failures: str = "count(1)", tables: int = 1, shares_filter: bool = False
+    find: Callable[..., DataFrame],
+    failing: str = "true",
+    failures: str = "count(1)",
+    tables: int = 1,
+    shares_filter: bool = False,
 ) -> RuleFactory:
     def declare(**options) -> QueryRule:
         # Binding reports a misspelt or missing option when the suite is read, not when it runs.
         inspect.signature(find).bind(*[None] * tables, **options)
-        return QueryRule(partial(find, **options), failures, tables, shares_filter)
+        return QueryRule(partial(find, **options), failing, failures, tables, shares_filter)
 
     return declare
 
 
+def _layout(make: Callable[..., layout.SchemaRule]) -> RuleFactory:
+    return lambda **options: _query(layout.broken_layout)(rule=make(**options))
+
+
 def _expression(holds: str, column: str = "NULL") -> RowRule:
     return RowRule(holds, column)
 
@@ -117,11 +125,14 @@ def _distinct_count_gap(a: DataFrame, b: DataFrame, column: str, other_column: s
     return reconcile.aggregate_differences(a, b, count, other_aggregate=other_count)
 
 
+def _row_surplus(a: DataFrame, b: DataFrame, by: Names = ()) -> DataFrame:
+    return reconcile.compare_counts(b, a, by, sides=("b", "a"))
+
+
 def _column_count_gap(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.sparkSession.range(0 if layout.column_count_as(b).holds(a.schema) else 1)
+    return layout.broken_layout(a, layout.column_count_as(b))
 
 
-_NOT_PASSED = "count_if(NOT passed)"
 _OCCURRENCES = "sum(occurrences)"
 # A changed row shows up once on each side, so a row that only one side has is weighted to count twice too.
 _DIFFERING_ROWS = "count(1) + abs(sum(if(which_diff = 'a_minus_b', 1, -1)))"
@@ -154,15 +165,15 @@ CHECK_KINDS: dict[str, RuleFactory] = {
     "unique_combination": _query(keys.duplicate_keys),
     "consistent_casing": _query(_mixed_case_values),
     "casing_summary": _query(text.casing_summary),
-    "values_within_set": _query(_set_differences, "count_if(problem = 'unexpected')"),
-    "values_cover_set": _query(_set_differences, "count_if(problem = 'missing')"),
+    "values_within_set": _query(_set_differences, "problem = 'unexpected'"),
+    "values_cover_set": _query(_set_differences, "problem = 'missing'"),
     "values_equal_set": _query(_set_differences),
-    "value_at_rank": _query(keys.value_at_rank, _NOT_PASSED),
-    "relationship": _query(keys.orphan_keys, "sum(row_count)", tables=2),
+    "value_at_rank": _query(keys.value_at_rank, "NOT passed"),
+    "relationship": _query(keys.orphan_keys, failures="sum(row_count)", tables=2),
     # Aggregates: failures are groups.
     **{name: _bounded(_per_group(partial(metrics.statistic, name))) for name in metrics.STATISTICS},
-    "median": _bounded(_query(partial(_quantile, fraction=0.5), _NOT_PASSED)),
-    "quantile": _bounded(_query(_quantile, _NOT_PASSED)),
+    "median": _bounded(_query(partial(_quantile, fraction=0.5), "NOT passed")),
+    "quantile": _bounded(_query(_quantile, "NOT passed")),
     "row_count": _bounded(_per_group(metrics.row_count)),
     "at_least_one": _per_group(metrics.at_least_one),
     "not_constant": _per_group(metrics.not_constant),
@@ -170,28 +181,28 @@ CHECK_KINDS: dict[str, RuleFactory] = {
     "aggregate": _bounded(_per_group(_aggregate)),
     "custom_group": _per_group(_group_expression),
     # Against another table.
-    "same_rows": _query(reconcile.row_differences, _DIFFERING_ROWS, tables=2),
+    "same_rows": _query(reconcile.row_differences, failures=_DIFFERING_ROWS, tables=2),
     "same_value_counts": _query(reconcile.value_count_differences, tables=2),
     "same_aggregate": _query(reconcile.aggregate_differences, tables=2, shares_filter=True),
-    "same_row_count": _query(reconcile.compare_counts, "count_if(NOT rows_equal)", tables=2, shares_filter=True),
+    "same_row_count": _query(reconcile.compare_counts, "NOT rows_equal", tables=2, shares_filter=True),
     "same_distinct_count": _query(_distinct_count_gap, tables=2, shares_filter=True),
-    "row_count_gap": _query(reconcile.compare_counts, "sum(row_gap)", tables=2),
-    "fewer_rows": _query(lambda a, b, by=(): reconcile.compare_counts(b, a, by), "sum(b_excess)", tables=2),
+    "row_count_gap": _query(reconcile.compare_counts, "row_gap > 0", "sum(row_gap)", tables=2),
+    "fewer_rows": _query(_row_surplus, "a_excess > 0", "sum(a_excess)", tables=2),
     "same_column_count": _query(_column_count_gap, tables=2),
     # Order and time.
-    "increasing": _query(sequences.order_breaks, _OCCURRENCES),
-    "decreasing": _query(partial(sequences.order_breaks, rising=False), _OCCURRENCES),
-    "sequential": _query(sequences.sequence_gaps, _OCCURRENCES),
-    "exclusive_ranges": _query(sequences.range_conflicts, _OCCURRENCES),
+    "increasing": _query(sequences.order_breaks, failures=_OCCURRENCES),
+    "decreasing": _query(partial(sequences.order_breaks, rising=False), failures=_OCCURRENCES),
+    "sequential": _query(sequences.sequence_gaps, failures=_OCCURRENCES),
+    "exclusive_ranges": _query(sequences.range_conflicts, failures=_OCCURRENCES),
     "no_missing_periods": _query(sequences.missing_periods),
     "within_sigmas": _query(anomalies.group_outliers),
     "within_moving_sigmas": _query(anomalies.trend_outliers),
-    "fresh": _query(freshness, "count_if(stale)"),
+    "fresh": _query(freshness, "stale"),
     # Layout: one failure at most.
-    "column_exists": layout.column_exists,
-    "has_columns": layout.has_columns,
-    "lacks_columns": layout.lacks_columns,
-    "columns_match": layout.columns_match,
-    "column_count": layout.column_count,
-    "column_type": layout.column_type,
+    "column_exists": _layout(layout.column_exists),
+    "has_columns": _layout(layout.has_columns),
+    "lacks_columns": _layout(layout.lacks_columns),
+    "columns_match": _layout(layout.columns_match),
+    "column_count": _layout(layout.column_count),
+    "column_type": _layout(layout.column_type),
 }

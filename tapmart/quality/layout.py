@@ -29,10 +29,12 @@ def column_exists(column: str, position: int | None = None) -> SchemaRule:
 
 
 def has_columns(columns: Names) -> SchemaRule:
+    """All of these columns are there."""
     return SchemaRule(lambda schema: set(_folded(schema.names)).issuperset(_folded(as_names(columns))))
 
 
 def lacks_columns(columns: Names) -> SchemaRule:
+    """None of these columns is there."""
     return SchemaRule(lambda schema: set(_folded(schema.names)).isdisjoint(_folded(as_names(columns))))
 
 
@@ -43,10 +45,12 @@ def columns_match(columns: Names, ordered: bool = False) -> SchemaRule:
 
 
 def column_count(low: int = 0, high: int | None = None) -> SchemaRule:
+    """The number of columns is within bounds, ends included."""
     return SchemaRule(lambda schema: low <= len(schema) and (high is None or len(schema) <= high))
 
 
 def column_count_as(other: DataFrame) -> SchemaRule:
+    """There are as many columns as in another table."""
     return column_count(len(other.columns), len(other.columns))
 
 
@@ -60,6 +64,12 @@ def column_type(column: str, types: Names) -> SchemaRule:
     return SchemaRule(holds)
 
 
+def broken_layout(rows: DataFrame, rule: SchemaRule) -> DataFrame:
+    """One row with the table's ``layout`` if that breaks the rule, else none."""
+    found = rows.sparkSession.range(0 if rule.holds(rows.schema) else 1, numPartitions=1)
+    return found.selectExpr(f"{literal(rows.schema.simpleString())} AS layout")
+
+
 def audit_schema(rows: DataFrame, rules: Mapping[str, SchemaRule]) -> DataFrame:
     """Per ``rule_name``: whether it ``passed``, beside the table's ``row_count``."""
     outcomes = ", ".join(

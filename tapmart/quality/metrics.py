@@ -33,6 +33,7 @@ def statistic(name: str, column: str, bounds: Bounds) -> MetricRule:
 
 
 def row_count(bounds: Bounds) -> MetricRule:
+    """The number of rows is within bounds."""
     return MetricRule("count(1)", bounds)
 
 
@@ -58,7 +59,7 @@ def broken_groups(
 ) -> DataFrame:
     """The groups that break a rule, with the ``observed`` metric and any named aggregates to ``show``."""
     shown = (f"{sql} AS {quoted(name)}" for name, sql in (show or {}).items())
-    groups = rows.groupBy(*as_names(by)).agg(*exprs(*shown, f"{rule.metric} AS observed"))
+    groups = rows.groupBy(*exprs(*as_names(by))).agg(*exprs(*shown, f"{rule.metric} AS observed"))
     return groups.where(f"NOT ({rule.holds('observed')})")
 
 

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from tapmart.functions.expressions import exprs, literal
 from tapmart.operators.union import union_all
 from tapmart.quality.catalog import CHECK_KINDS, GroupRule, QueryRule, Rule, ValueRule
-from tapmart.quality.layout import SchemaRule
-from tapmart.quality.rules import MetricRule, RowRule, offending_values
+from tapmart.quality.metrics import broken_groups
+from tapmart.quality.rules import MetricRule, RowRule, broken_rows, offending_values
 
 SEVERITIES = ("error", "warn")
 _COMMON_FIELDS = ("name", "column", "where", "other", "other_where", "severity", "tolerated")
@@ -67,6 +67,7 @@ class Check:
         return self.name or ".".join(filter(None, (self.table, self.column, self.kind)))
 
     def rule(self) -> Rule:
+        """What the declared kind and options amount to."""
         column = {} if self.column is None else {"column": self.column}
         return CHECK_KINDS[self.kind](**column, **self.options)
 
@@ -110,7 +111,7 @@ def run_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
     """
     if not checks:
         raise ValueError("The suite has no checks.")
-    if unknown := {name for check in checks for name in (check.table, check.other) if name} - tables.keys():
+    if unknown := tables_of(checks) - tables.keys():
         raise ValueError(f"The suite names tables that were not given: {', '.join(sorted(unknown))}.")
     descriptions = ", ".join(
         f"struct({literal(c.label)} AS check_name, {literal(c.table)} AS table_name,"
@@ -132,12 +133,30 @@ def run_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
     )
 
 
+def violations(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
+    """The rows, values or groups behind a check's failures; empty exactly if it has none."""
+    rows = tables[check.table].where(check.where or "true")
+    match check.rule():
+        case RowRule() as rule:
+            return broken_rows(rows, rule)
+        case ValueRule(rule):
+            return offending_values(rows, {check.label: rule}).drop("check_name")
+        case GroupRule(rule, by):
+            return broken_groups(rows, rule, by)
+        case rule:
+            return rule.find(*_inputs(tables, check, rule)).where(rule.failing)
+
+
+def tables_of(checks: Sequence[Check]) -> set[str]:
+    """The names of all tables that the checks read."""
+    return {name for check in checks for name in (check.table, check.other) if name}
+
+
 def _failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Iterator[DataFrame]:
     """Tables of check numbers and failures, which add up to each check's result."""
     row_rules: dict[DataFrame, dict[int, RowRule]] = defaultdict(dict)
     value_rules: dict[DataFrame, dict[int, RowRule]] = defaultdict(dict)
     metric_rules: dict[tuple, dict[int, MetricRule]] = defaultdict(dict)
-    known = dict.fromkeys(range(1, len(checks) + 1), "0")
     for number, check in enumerate(checks, 1):
         rows = tables[check.table]
         match check.rule():
@@ -147,12 +166,12 @@ def _failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
                 value_rules[rows][number] = rule.only_where(check.where)
             case GroupRule(rule, by):
                 metric_rules[rows, check.where, by][number] = rule
-            case SchemaRule(holds):
-                known[number] = "0" if holds(rows.schema) else "1"
             case QueryRule() as rule:
-                yield rule.find(*_inputs(tables, check, rule)).selectExpr(str(number), rule.failures)
+                yield violations(tables, check).selectExpr(str(number), rule.failures)
 
-    yield tables[checks[0].table].sparkSession.range(0, 1, 1, 1).selectExpr(_numbered(known))
+    # Some shapes give no row for a check that passes, so every check starts from zero.
+    zeros = tables[checks[0].table].sparkSession.range(1, len(checks) + 1, numPartitions=1)
+    yield zeros.selectExpr("int(id)", "0L")
     for rows, rules in row_rules.items():
         yield _count_rows(rows, rules)
     for rows, rules in value_rules.items():

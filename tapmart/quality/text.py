@@ -31,6 +31,7 @@ def length_in_range(column: str, low: int | None = None, high: int | None = None
 
 
 def length_equals(column: str, length: int) -> RowRule:
+    """The text has exactly this many characters."""
     return length_in_range(column, length, length)
 
 
@@ -40,6 +41,7 @@ def like(column: str, patterns: Names, match_on: str = "any") -> RowRule:
 
 
 def not_like(column: str, patterns: Names, match_on: str = "any") -> RowRule:
+    """The text does not match, with the wildcards of :func:`like`."""
     return _combined(column, _like_tests(column, "NOT LIKE", patterns), match_on)
 
 
@@ -49,6 +51,7 @@ def regex(column: str, patterns: Names, match_on: str = "any", flags: str = "")
 
 
 def not_regex(column: str, patterns: Names, match_on: str = "any", flags: str = "") -> RowRule:
+    """The expression matches nowhere in the text, with the syntax of :func:`regex`."""
     return _combined(column, _regex_tests(column, "NOT RLIKE", patterns, flags), match_on)
 
 

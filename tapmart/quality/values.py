@@ -10,14 +10,17 @@ from tapmart.quality.rules import Bounds, RowRule
 
 
 def not_null(column: str) -> RowRule:
+    """There is a value. Empty text is one."""
     return RowRule(f"({column}) IS NOT NULL")
 
 
 def is_null(column: str) -> RowRule:
+    """There is no value."""
     return RowRule(f"({column}) IS NULL")
 
 
 def in_range(column: str, low: Constant = None, high: Constant = None, strict: bool = False) -> RowRule:
+    """The value is within bounds, which it may equal unless ``strict``."""
     return RowRule(Bounds(low, high, strict)(column), column)
 
 
@@ -27,6 +30,7 @@ def in_set(column: str, values: Sequence[Constant], null_passes: bool = False) -
 
 
 def not_in_set(column: str, values: Sequence[Constant]) -> RowRule:
+    """The value is none of ``values``."""
     return RowRule(f"NOT {_is_among(column, values)}", column)
 
 
@@ -36,10 +40,12 @@ def _is_among(column: str, values: Sequence[Constant]) -> str:
 
 
 def greater_than(column: str, other_column: str, or_equal: bool = False) -> RowRule:
+    """The first value is above the second, or equal to it if that is allowed."""
     return RowRule(f"({column}) {'>=' if or_equal else '>'} ({other_column})", column)
 
 
 def columns_equal(column: str, other_column: str) -> RowRule:
+    """The two values are the same."""
     return RowRule(f"({column}) = ({other_column})", column)
 
 

@@ -13,6 +13,7 @@ from tapmart.sources.tables import Warehouse
 
 
 def raw_taps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export as it is."""
     return read_table(spark, data_dir, "taps")
 
 
@@ -22,18 +23,22 @@ def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taps that have a corridor, under their staged names and types."""
     return stage_transactions(raw_taps(spark, data_dir))
 
 
 def dated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips with their date, hour and weekday."""
     return with_time_slot(staged_trips(spark, data_dir))
 
 
 def timed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips with their duration."""
     return with_duration(staged_trips(spark, data_dir))
 
 
 def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips with every derived column."""
     return enrich_trips(staged_trips(spark, data_dir))
 
 

@@ -10,9 +10,9 @@ from tapmart.models.staging import CARD_BANKS, CARD_SEXES
 from tapmart.operators.union import union_all, union_labelled
 from tapmart.quality import keys, text, values
 from tapmart.quality.rules import RowRule, list_violations, offending_values
-from tapmart.quality.suite import load_suite, run_suite
+from tapmart.quality.suite import load_suite, run_suite, tables_of
 from tapmart.queries.layers import raw_taps
-from tapmart.sources.inputs import read_table
+from tapmart.sources.inputs import read_as_found, read_table
 
 EXPORT_SUITE = Path(__file__).with_name("export_suite.toml")
 
@@ -152,5 +152,4 @@ def check_most_common_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_check_suite(spark: SparkSession, data_dir: str, suite: str | Path = EXPORT_SUITE) -> DataFrame:
     """Run a suite file on the tables of a data folder that it names; by default the monthly export suite."""
     checks = load_suite(suite)
-    names = {name for check in checks for name in (check.table, check.other) if name}
-    return run_suite({name: read_table(spark, data_dir, name) for name in names}, checks)
+    return run_suite({name: read_as_found(spark, data_dir, name) for name in tables_of(checks)}, checks)

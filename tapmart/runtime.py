@@ -55,6 +55,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but in Parquet: slower to start, yet readable by column and of known size.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop that joins a
+    result to itself the number soon has millions of digits and planning stalls.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one job's tail overlaps with the others.
 

@@ -42,6 +42,7 @@ def read_files(
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as one Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

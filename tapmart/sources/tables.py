@@ -58,6 +58,7 @@ class Table:
         self._location = Location(spark, path)
 
     def exists(self) -> bool:
+        """Whether any write was committed."""
         return self._latest().number > 0
 
     def holds_batch(self, batch: int) -> bool:
@@ -175,9 +176,11 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, name: str, partition_by: Names = ()) -> Table:
+        """A table of this warehouse. ``partition_by`` matters only for writing."""
         return Table(self.spark, f"{self.path}/{name}", partition_by)
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
         return self.table(name).read()
 
     def store(self, name: str, rows: DataFrame, partition_by: Names = ()) -> DataFrame:
@@ -187,5 +190,6 @@ class Warehouse:
         return publish_view(table.read(), name)
 
     def table_names(self) -> list[str]:
+        """The tables that have been committed."""
         first_commits = Location(self.spark, self.path).matches(f"*/_commits/{1:010d}.json")
         return [name.partition("/")[0] for name in first_commits]

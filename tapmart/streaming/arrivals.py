@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tapmart.sources.schemas import ddl
 from tapmart.sources.tables import Warehouse
 
+# PySpark sets up its batch callbacks on first use, which is not safe from two threads at once.
+_callback_lock = threading.Lock()
+
 
 def read_arrivals(
     spark: SparkSession, path: str, fields: Mapping[str, str], batch_bytes: int | None = None
@@ -18,12 +22,11 @@ def read_arrivals(
 
     A backlog is worked off in batches of ``batch_bytes``, by default a gigabyte for each core.
     """
-    folder, separator, name = str(path).rstrip("/").rpartition("/")
-    limit = batch_bytes or spark.sparkContext.defaultParallelism << 30
     # The file source accepts a single file, or a folder that does not exist yet, only as a glob.
-    return spark.readStream.schema(ddl(fields)).option("maxBytesPerTrigger", limit).parquet(
-        f"{folder}{separator}{{{name}}}"
-    )
+    folder, separator, name = str(path).rstrip("/").rpartition("/")
+    glob = folder + separator + "{" + name + "}"
+    limit = batch_bytes or spark.sparkContext.defaultParallelism * 2**30
+    return spark.readStream.schema(ddl(fields)).option("maxBytesPerTrigger", limit).parquet(glob)
 
 
 def start_stream(
@@ -40,10 +43,6 @@ def start_stream(
     that it keeps, so a restart goes on where it stopped.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.path}/{name}/_progress")
-        .trigger(**trigger)
-        .foreachBatch(apply_batch)
-        .start()
-    )
+    with _callback_lock:
+        writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+    return writer.start(outputMode=output_mode, checkpointLocation=f"{warehouse.path}/{name}/_progress")

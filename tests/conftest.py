@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from functools import partial
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from tapmart.session import create_session
 from tapmart.sources.tables import Warehouse
 from tests import builders, odd_tables
+from tests.settings import TIGHT_LIMITS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -75,28 +77,10 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    earlier = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield apply
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def tight_limits(configure):
-    """Makes a few hundred rows take the routes meant for huge inputs: cut groups and salted joins."""
-    configure(
-        {
-            "spark.tapmart.pieceRows": 10,
-            "spark.tapmart.broadcastBytes": 0,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(TIGHT_LIMITS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tapmart.quality.catalog import CHECK_KINDS
-from tapmart.quality.suite import parse_suite, run_suite
+from tapmart.quality.suite import parse_suite, run_suite, violations
 from tests import builders
 
 TREND = {"column": "v", "time": "d", "as_of": "2023-04-13"}
@@ -199,3 +199,4 @@ def test_failures(tables, kind):
     assert min(expected) == 0 < max(expected)
     checks = [check for name, _, options, _ in cases for check in parse_suite({name: [{"check": kind, **options}]})]
     assert [row.failures for row in sorted(run_suite(tables, checks).collect())] == expected
+    assert not violations(tables, checks[0]).isEmpty() and violations(tables, checks[-1]).isEmpty()

@@ -106,10 +106,11 @@ def test_sql_sees_tables_and_views(export, built, capsys):
 
 
 @pytest.mark.parametrize("severity, status", [("warn", OK), ("error", CHECK_FAILED)])
-def test_check_fails_on_errors_only(spark, tiny_dir, tmp_path, severity, status):
+def test_check_fails_on_errors_only(spark, tiny_dir, tmp_path, capsys, severity, status):
     suite = tmp_path / "suite.toml"
     suite.write_text(f'taps = [{{ check = "is_null", column = "line_no", severity = "{severity}" }}]')
-    assert main(["check", str(suite), tiny_dir]) == status
+    assert main(["check", str(suite), tiny_dir, "--details"]) == status
+    assert "pay_card_bank" in capsys.readouterr().out
 
 
 def test_commands_that_keep_tables(export, warehouse, tmp_path):

@@ -90,6 +90,12 @@ def test_components_of_a_long_chain_a_star_and_loose_ends(table, configure, task
     assert lowest == lowest_reachable({node for link in links for node in link}, links)
 
 
+def test_a_chain_that_takes_many_passes_is_one_component(spark, configure):
+    configure({"spark.tapmart.taskEdges": 1})
+    labels = connected_components(spark.range(20_000).selectExpr("id AS source", "id + 1 AS target"))
+    assert_rows(labels.groupBy("component").count().drop("component"), [(20_001,)])
+
+
 def test_clusters_at_the_pole_the_date_line_and_with_unusable_coordinates(table):
     draw = random.Random(4)
     polar = [(90 - draw.random() / 70, draw.uniform(-180, 180)) for _ in range(60)]

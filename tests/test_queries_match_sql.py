@@ -3,47 +3,72 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tapmart.queries.equivalents import equivalent_sql, has_equivalent_sql
 from tapmart.queries.listing import ready_made_queries
 from tests.comparison import assert_matches_sql, physical_plan
+from tests.settings import TIGHT_LIMITS, session_settings
 
 QUERIES = ready_made_queries()
 EXACT = [name for name in QUERIES if has_equivalent_sql(name)]
 CSV_LOADS = ["raw_csv_load", "raw_csv_quarantine", "csv_to_marts_rebuild"]
 
 
-def test_only_estimates_lack_sql():
-    assert QUERIES.keys() - set(EXACT) == {
-        "approx_duration_quantiles",
-        "approx_unique_riders",
-        "demand_forecast",
-        "exit_stop_estimate",
-        "stop_demand_segments",
-        "stop_flow_rank",
-    }
+def compare(spark, name: str, data_dir: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    assert_matches_sql(result, equivalent_sql(name), data_dir)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_a_month_of_taps(spark, small_dir, name):
-    result = QUERIES[name](spark, small_dir)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
-    assert_matches_sql(result, equivalent_sql(name), small_dir)
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """Runs a class's selected comparisons side by side, since each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.cls.folder)
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with session_settings(spark, request.cls.settings), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, spark, name, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnAMonthOfTaps:
+    folder, settings = "small_dir", {}
+
+    @pytest.mark.parametrize("name", EXACT)
+    def test_matches_sql(self, comparisons, name):
+        comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows_with_hot_keys_split(spark, odd_dir, tight_limits, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), equivalent_sql(name), odd_dir)
+class TestOnOddRowsWithHotKeysSplit:
+    folder, settings = "odd_dir", TIGHT_LIMITS
 
+    @pytest.mark.parametrize("name", EXACT)
+    def test_matches_sql(self, comparisons, name):
+        comparisons[name].result()
 
-@pytest.mark.parametrize("name", [name for name in EXACT if name not in CSV_LOADS])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), equivalent_sql(name), empty_dir)
+
+class TestOnEmptyTables:
+    folder, settings = "empty_dir", {}
+
+    @pytest.mark.parametrize("name", [name for name in EXACT if name not in CSV_LOADS])
+    def test_matches_sql(self, comparisons, name):
+        comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", CSV_LOADS)
 def test_an_archive_without_files_is_missing_input(spark, empty_dir, name):
     with pytest.raises(FileNotFoundError):
         QUERIES[name](spark, empty_dir)
+
+
+def test_only_estimates_lack_sql():
+    assert QUERIES.keys() - set(EXACT) == {
+        "approx_duration_quantiles",
+        "approx_unique_riders",
+        "demand_forecast",
+        "exit_stop_estimate",
+        "stop_demand_segments",
+        "stop_flow_rank",
+    }
