@@ -97,7 +97,7 @@ def rebuild(spark: SparkSession, args: Namespace) -> int:
 def gate(spark: SparkSession, args: Namespace) -> int:
     """Build the warehouse, report every declared check, and fail on errors but not on warnings."""
     checks = _build(spark, args, strict=False).checks
-    _print(checks, args)
+    _print(checks.orderBy("model", "column_name"), args)
     return _verdict(gate_summary(checks), "failed > 0", args)
 
 
@@ -184,7 +184,7 @@ def _build(spark: SparkSession, args: Namespace, strict: bool) -> Build:
 
 def _report_build(result: Build, args: Namespace) -> int:
     _print(result.summary(), args)
-    _print(result.checks.where("status <> 'pass'"), args)
+    _print(result.checks.where("status <> 'pass'").orderBy("model", "column_name"), args)
     if result.skipped:
         print("Skipped:", ", ".join(result.skipped))
     return CHECK_FAILED if args.strict and result.has_errors() else OK
@@ -242,7 +242,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--corridor", help="show this corridor instead of the network")
     command = add(sql, "warehouse", "--output", "--format", statement={})
     command.add_argument("--taps", help="also offer the trip views over this export")
-    add(query, "data_dir", "--output", "--format", name={"choices": ready_made_queries(), "metavar": "name"})
+    queries = ready_made_queries()
+    command = add(query, "data_dir", "--output", "--format", name={"choices": queries, "metavar": "name"})
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in queries.items())
     return parser
 
 

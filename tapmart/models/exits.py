@@ -1,7 +1,9 @@
 """Estimating where riders leave, to fill in missed tap-outs.
 
-The estimate is the commonest exit in the most telling context that was seen in training: the card's own
-habit on that corridor and direction, else what riders boarding at that stop do, else the corridor as a whole.
+Three contexts each propose their commonest exit: the card's own habit on that corridor and direction, the
+riders who board at that stop, and the corridor as a whole. The proposal that was right most often in training
+wins, so a commuter's habit beats the crowd while a card shared by thousands does not.
+
 Only what is known at boarding is used, and every estimate is an exit seen on the trip's own corridor.
 """
 
@@ -12,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapmart.functions.expressions import exprs
+from tapmart.functions.expressions import exprs, literal
 from tapmart.functions.timestamps import Moment, wall_time
 from tapmart.operators.lookup import lookup
 from tapmart.runtime import concurrently, materialize
@@ -24,9 +26,12 @@ CONTEXTS = (
     ("corridor_id",),
 )
 
+# Added to a context's trips, so that one lone trip counts for less than a long habit.
+_DOUBT_IN_TRIPS = 0.5
+
 
 def learn_exits(trips: DataFrame) -> list[DataFrame]:
-    """One table per context with its commonest ``exit_stop_id``; ties go to the lowest id."""
+    """One table per context with its commonest ``exit_stop_id`` (the lowest of equals) and its ``confidence``."""
     return concurrently(trips.sparkSession, [partial(_commonest_exits, trips, context) for context in CONTEXTS])
 
 
@@ -34,16 +39,18 @@ def _commonest_exits(trips: DataFrame, context: tuple[str, ...]) -> DataFrame:
     columns = [*context, "tap_out_stop_id"]
     counts = trips.where(" AND ".join(f"{name} IS NOT NULL" for name in columns)).groupBy(*columns).count()
     commonest = "min_by(tap_out_stop_id, (-count, tap_out_stop_id)) AS exit_stop_id"
-    return materialize(counts.groupBy(*context).agg(*exprs(commonest)))
+    confidence = f"max(count) / (sum(count) + {literal(_DOUBT_IN_TRIPS)}) AS confidence"
+    return materialize(counts.groupBy(*context).agg(*exprs(commonest, confidence)))
 
 
 def with_predicted_exit(trips: DataFrame, model: list[DataFrame]) -> DataFrame:
     """Add ``predicted_stop_id``, which is null only on a corridor that the model has not seen."""
-    guesses = [f"_guess_{level}" for level in range(len(CONTEXTS))]
-    guessed = trips
-    for context, exits, guess in zip(CONTEXTS, model, guesses, strict=True):
-        guessed = lookup(guessed, exits.withColumnRenamed("exit_stop_id", guess), context)
-    return guessed.select(*trips.columns, F.coalesce(*guesses).alias("predicted_stop_id"))
+    proposed = trips
+    for level, (context, exits) in enumerate(zip(CONTEXTS, model, strict=True)):
+        proposal = f"struct(confidence, {-level} AS precedence, exit_stop_id) AS _proposal_{level}"
+        proposed = lookup(proposed, exits.selectExpr(*context, proposal), context)
+    best = F.greatest(*(f"_proposal_{level}" for level in range(len(CONTEXTS))))
+    return proposed.select(*trips.columns, best["exit_stop_id"].alias("predicted_stop_id"))
 
 
 def backtest_exits(trips: DataFrame, train_before: Moment) -> DataFrame:

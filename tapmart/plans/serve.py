@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,37 +12,45 @@ from tapmart.models import dashboard
 from tapmart.models.marts import CORRIDOR_STATS, DAILY_RIDERSHIP, STOP_PERFORMANCE, SURGE_ANALYSIS, Mart
 from tapmart.sources.tables import Warehouse
 
-# Panels that show the whole network, with the marts that each is drawn from.
-_NETWORK_PANELS: dict[str, tuple[Callable[..., DataFrame], tuple[Mart, ...]]] = {
-    "kpis": (dashboard.kpis, (DAILY_RIDERSHIP, CORRIDOR_STATS)),
-    "daily-totals": (dashboard.daily_totals, (DAILY_RIDERSHIP,)),
-    "top-corridors": (dashboard.top_corridors, (CORRIDOR_STATS,)),
-    "corridor-table": (dashboard.corridor_table, (CORRIDOR_STATS,)),
-    "completion-histogram": (dashboard.completion_histogram, (CORRIDOR_STATS,)),
-    "top-stops": (dashboard.top_stops, (STOP_PERFORMANCE,)),
-    "score-histogram": (dashboard.score_histogram, (STOP_PERFORMANCE,)),
-    "corridor-ids": (dashboard.corridor_ids, (SURGE_ANALYSIS,)),
-}
 
-# Panels that follow the corridor selector, each a function of the chosen slots.
-_SELECTOR_PANELS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "slots": lambda slots: slots,
-    "heatmap": dashboard.surge_heatmap,
-    "peak-slots": dashboard.peak_slots,
-    "hourly-totals": dashboard.hourly_totals,
-}
+@dataclass(frozen=True)
+class Panel:
+    """How a panel is drawn, the SQL expression that orders it, and its marts.
+
+    A panel without marts follows the corridor selector and is drawn from the chosen slots.
+    """
 
-PANELS = (*_NETWORK_PANELS, *_SELECTOR_PANELS)
+    draw: Callable[..., DataFrame]
+    order: str
+    marts: tuple[Mart, ...] = ()
+
+
+PANELS = {
+    "kpis": Panel(dashboard.kpis, "total_trips", (DAILY_RIDERSHIP, CORRIDOR_STATS)),
+    "daily-totals": Panel(dashboard.daily_totals, "trip_date", (DAILY_RIDERSHIP,)),
+    "top-corridors": Panel(dashboard.top_corridors, "position", (CORRIDOR_STATS,)),
+    "corridor-table": Panel(dashboard.corridor_table, "(-trips, id)", (CORRIDOR_STATS,)),
+    "completion-histogram": Panel(dashboard.completion_histogram, "bin", (CORRIDOR_STATS,)),
+    "top-stops": Panel(dashboard.top_stops, "position", (STOP_PERFORMANCE,)),
+    "score-histogram": Panel(dashboard.score_histogram, "bin", (STOP_PERFORMANCE,)),
+    "corridor-ids": Panel(dashboard.corridor_ids, "corridor_id", (SURGE_ANALYSIS,)),
+    "slots": Panel(lambda slots: slots, "(day_of_week, hour_of_day)"),
+    "heatmap": Panel(dashboard.surge_heatmap, "find_in_set(day_label, 'Mon,Tue,Wed,Thu,Fri,Sat,Sun')"),
+    "peak-slots": Panel(dashboard.peak_slots, "position"),
+    "hourly-totals": Panel(dashboard.hourly_totals, "hour_of_day"),
+}
 
 
 def serve_panel(warehouse: Warehouse, name: str, corridor_id: str | None = None) -> DataFrame:
-    """One of :data:`PANELS` from the stored marts. Without a corridor, a selector panel shows the network."""
+    """One of :data:`PANELS` in display order. Without a corridor, a selector panel shows the network."""
     if name not in PANELS:
         raise ValueError(f"Unknown panel {name!r}; choose from {', '.join(PANELS)}.")
-    if name in _SELECTOR_PANELS:
+    panel = PANELS[name]
+    if not panel.marts:
         slots = dashboard.selector_slots(warehouse.read(SURGE_ANALYSIS.name))
-        return _SELECTOR_PANELS[name](slots.where(F.col("corridor_id").eqNullSafe(corridor_id)))
-    if corridor_id is not None:
+        inputs = [slots.where(F.col("corridor_id").eqNullSafe(corridor_id))]
+    elif corridor_id is None:
+        inputs = [warehouse.read(mart.name) for mart in panel.marts]
+    else:
         raise ValueError(f"The {name} panel always shows the whole network.")
-    panel, marts = _NETWORK_PANELS[name]
-    return panel(*(warehouse.read(mart.name) for mart in marts))
+    return panel.draw(*inputs).orderBy(F.expr(panel.order))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapmart.models.marts import Mart
+from tapmart.models.marts import CORRIDOR_STATS, Mart
 from tapmart.models.staging import stage_transactions
 from tapmart.models.trips import enrich_trips, with_duration, with_time_slot
 from tapmart.plans.build import store_mart
@@ -44,4 +44,6 @@ def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_mart(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     """Build one mart into a scratch warehouse and read it back."""
-    return store_mart(Warehouse.scratch(spark), mart, enriched_trips(spark, data_dir))
+    # Spark would prune the durations and distances that the other marts ignore, but only after planning them.
+    trips = enriched_trips if mart is CORRIDOR_STATS else dated_trips
+    return store_mart(Warehouse.scratch(spark), mart, trips(spark, data_dir))

@@ -39,8 +39,8 @@ class _Commit:
     schema: dict = field(default_factory=dict)
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    # The version that each numbered batch wrote. JSON keys are text.
-    batches: dict[str, str] = field(default_factory=dict)
+    # The partitions that each numbered batch wrote. JSON keys are text.
+    batches: dict[str, list[str | None]] = field(default_factory=dict)
 
     def accepts(self, schema: StructType, partition_by: list[str]) -> bool:
         same_columns = StructType.fromJson(self.schema).simpleString() == schema.simpleString()
@@ -66,9 +66,8 @@ class Table:
         return str(batch) in self._latest().batches
 
     def dates_of_batch(self, batch: int) -> set[str | None]:
-        """The date partitions that hold rows of a committed batch."""
-        commit = self._latest()
-        return {_date_of(name) for name in commit.folders if name.startswith(commit.batches[str(batch)])}
+        """The date partitions that a committed batch wrote."""
+        return set(self._latest().batches[str(batch)])
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
@@ -126,7 +125,8 @@ class Table:
         number = latest.number + 1
         version = f"{_VERSION}=v{number}-{uuid.uuid4().hex[:12]}"
         written = self._write(rows, version)
-        batches = latest.batches if batch is None else latest.batches | {str(batch): version}
+        partitions = [_date_of(name) for name in written] if self.partition_by else []
+        batches = latest.batches if batch is None else latest.batches | {str(batch): partitions}
         commit = _Commit(number, rows.schema.jsonValue(), self.partition_by, kept + written, batches)
         self._location.create_text(f"_commits/{number:010d}.json", json.dumps(asdict(commit)))
 

@@ -107,6 +107,12 @@ def test_exit_estimates_beat_each_corridors_commonest_exit(spark, data_dir):
         assert hit_rate >= np.mean([commonest.get(row.corridor_id) == row.actual_stop_id for row in scored]) + 0.3
 
 
+def test_a_shared_card_follows_its_boarding_stop(taps):
+    history = stage_transactions(taps(*({"tap_in_stops_name": name, "tap_out_stops": name} for name in "AABC")))
+    predicted = exits.with_predicted_exit(history, exits.learn_exits(history))
+    assert_rows(predicted.select("line_no", "predicted_stop_id"), enumerate("AABC", 1))
+
+
 def test_exit_estimates_back_off_from_card_to_stop_to_corridor(taps, table):
     history = taps(
         {"pay_card_id": "own", "tap_out_stops": "HABIT"},

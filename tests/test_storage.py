@@ -94,7 +94,7 @@ def test_seeds_are_sorted_replaced_and_exact(spark, table, tmp_path):
         ("041", "", None, math.nan),
         ("", None, 5e-324, 1e21),
         ("stop_id", "stop_name", None, None),
-        ("é", '""', 1.0, 1.0),
+        ("é", '\0""', 1.0, 1.0),
     ]
     write_seed(table(schema, ("old", "old", 0.0, 0.0)), path, "stop_id")
     folder = write_seed(table(schema, *rows), path, "stop_id")
