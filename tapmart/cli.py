@@ -5,16 +5,18 @@ from __future__ import annotations
 import argparse
 import sys
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapmart.models.checks import RAW_GATE, gate_summary, raw_profile
+from tapmart.models.dimensions import extract_corridors, extract_stops
 from tapmart.models.marts import CORRIDOR_MARTS, reconcile_trip_totals
 from tapmart.models.staging import stage_transactions
 from tapmart.operators.union import union_labelled
 from tapmart.plans.build import Build, build_warehouse, publish_warehouse
+from tapmart.plans.gate import run_gate
 from tapmart.plans.incremental import IncrementalDailyMart
 from tapmart.plans.ingest import cold_start, load_csv, refresh_seeds
 from tapmart.plans.publish import publish_validated
@@ -48,8 +50,8 @@ _ARGUMENTS = {
     "csv": {"help": "file, folder or glob of headed CSV exports"},
     "data_dir": {"help": "folder that holds each table as <name>.parquet"},
     "warehouse": {"help": "folder of stored tables"},
-    "--stops": {"help": "stop list as .csv or Parquet; derived from the taps if left out"},
-    "--corridors": {"help": "corridor list as .csv or Parquet; derived from the taps if left out"},
+    "--stops": {"help": "stop list as a seed, CSV or .parquet; derived from the taps if left out"},
+    "--corridors": {"help": "corridor list as a seed, CSV or .parquet; derived from the taps if left out"},
     "--strict": {"action": "store_true", "help": "build nothing on top of a failed check"},
     "--output": {"help": "write the whole result to this new folder instead of printing its first rows"},
     "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet", "help": "format of the output"},
@@ -84,7 +86,8 @@ def seeds(spark: SparkSession, args: Namespace) -> int:
 
 def build(spark: SparkSession, args: Namespace) -> int:
     """Build and check the warehouse. Failed checks fail the command only if it is strict."""
-    return _report_build(_build(spark, args, args.strict), args)
+    result = build_warehouse(Warehouse(spark, args.warehouse), *_build_inputs(spark, args), strict=args.strict)
+    return _report_build(result, args)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> int:
@@ -95,8 +98,8 @@ def rebuild(spark: SparkSession, args: Namespace) -> int:
 
 
 def gate(spark: SparkSession, args: Namespace) -> int:
-    """Build the warehouse, report every declared check, and fail on errors but not on warnings."""
-    checks = _build(spark, args, strict=False).checks
+    """Report every declared check without replacing any model, and fail on errors but not on warnings."""
+    checks = run_gate(Warehouse(spark, args.warehouse), *_build_inputs(spark, args))
     _print(checks.orderBy("model", "column_name"), args)
     return _verdict(gate_summary(checks), "failed > 0", args)
 
@@ -168,18 +171,15 @@ def _taps(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_files(spark, args.taps, fields=TAPS)
 
 
-def _build(spark: SparkSession, args: Namespace, strict: bool) -> Build:
-    warehouse, taps = Warehouse(spark, args.warehouse), _taps(spark, args)
-    if bool(args.stops) != bool(args.corridors):
-        raise ValueError("Give both --stops and --corridors, or neither.")
-    if args.stops:
-        dimensions = [
-            read_seed(spark, path, fields) if path.endswith(".csv") else read_files(spark, path, fields=fields)
-            for path, fields in ((args.stops, STOPS), (args.corridors, CORRIDORS))
-        ]
-    else:
-        dimensions = refresh_seeds(warehouse, taps)
-    return build_warehouse(warehouse, taps, *dimensions, strict=strict)
+def _build_inputs(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    taps = _taps(spark, args)
+
+    def dimension(path: str | None, fields: Mapping[str, str], extract: Callable[..., DataFrame]) -> DataFrame:
+        if path is None:
+            return materialize(extract(taps))
+        return read_files(spark, path, fields=fields) if path.endswith(".parquet") else read_seed(spark, path, fields)
+
+    return [taps, dimension(args.stops, STOPS, extract_stops), dimension(args.corridors, CORRIDORS, extract_corridors)]
 
 
 def _report_build(result: Build, args: Namespace) -> int:

@@ -5,16 +5,17 @@ the window runs per piece, and the pieces are stitched together exactly. As in S
 only chooses where to cut: every row is processed, and the result is the same wherever the cuts fall.
 The cuts are constants in the plan, so retried tasks agree on them.
 
-All orders are ascending with nulls last. Each call reads the ordering columns up to two extra times.
+All orders are ascending with nulls last. Each call reads the ordering columns up to two extra times, so the
+input must give the same rows whenever it is read.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from tapmart.functions.expressions import Names, as_names, exprs, quoted
 from tapmart.limits import PIECE_ROWS, SHUFFLE_PARTITIONS
@@ -55,7 +56,7 @@ def _with_neighbour(
 
     # Each cut is a real row. A copy of it is lent to the adjoining piece and dropped after the window.
     pieces = cuts.assign(rows, cut_opens_piece=look_ahead)
-    borrowed = cuts.as_rows(rows, first_piece=0 if look_ahead else 1).withColumn(_BORROWED, F.lit(True))
+    borrowed = cuts.as_rows(rows.sparkSession, 0 if look_ahead else 1).withColumn(_BORROWED, F.lit(True))
     return (
         pieces.unionByName(borrowed, allowMissingColumns=True)
         .selectExpr("*", f"{neighbour} OVER ({_window([*by, _PIECE], order)}) AS {name}")
@@ -136,28 +137,38 @@ def _sort_key(columns: list[str]) -> str:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sort keys of the rows at which groups are cut, as one constant sorted array."""
+    """The sort keys, in order, of the rows at which groups are cut.
+
+    They are held as JSON, since Python's own types cannot hold every Spark value.
+    """
 
     columns: list[str]
-    keys: Column
-    count: int
+    key_type: DataType
+    keys: list[str]
 
     def assign(self, rows: DataFrame, cut_opens_piece: bool = False) -> DataFrame:
-        """Add each row's piece number: the cuts that it has passed, found by binary search."""
+        """Add each row's piece number, the count of cuts that it has passed.
+
+        This is a binary search that finds one bit of the number per step. A step embeds only the cuts that it
+        can probe, so the plan holds each cut once.
+        """
         key, piece = F.col("_key"), F.col(_PIECE)
         rows = rows.selectExpr("*", f"{_sort_key(self.columns)} AS _key", f"0 AS {_PIECE}")
-        for bit in reversed(range(self.count.bit_length())):
-            probe = F.get(self.keys, piece + (2**bit - 1))
+        for bit in reversed(range(len(self.keys).bit_length())):
+            probe = F.get(self._constant(self.keys[2**bit - 1 :: 2 ** (bit + 1)]), piece)
             passed = probe <= key if cut_opens_piece else probe < key
-            rows = rows.withColumn(_PIECE, F.when(passed, piece + 2**bit).otherwise(piece))
+            rows = rows.withColumn(_PIECE, piece * 2 + F.when(passed, 1).otherwise(0))
         return rows.drop("_key")
 
-    def as_rows(self, like: DataFrame, first_piece: int) -> DataFrame:
+    def as_rows(self, spark: SparkSession, first_piece: int) -> DataFrame:
         """The cuts as rows, given to consecutive pieces."""
-        numbered = like.sparkSession.range(0, 1, 1, 1).select(F.posexplode(self.keys))
+        numbered = spark.range(1, numPartitions=1).select(F.posexplode(self._constant(self.keys)))
         values = (f"col.v{i} AS {quoted(name)}" for i, name in enumerate(self.columns))
         return numbered.selectExpr(*values, f"pos + {first_piece} AS {_PIECE}")
 
+    def _constant(self, keys: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self.key_type), _EXACT_JSON)
+
 
 def _choose_cuts(rows: DataFrame, by: list[str], order: list[str]) -> _Cuts | None:
     """Evenly spaced rows inside the large groups; ``None`` if every group fits one task."""
@@ -172,10 +183,10 @@ def _choose_cuts(rows: DataFrame, by: list[str], order: list[str]) -> _Cuts | No
     group = f"xxhash64({_sort_key(by)})" if by else "0"
     keyed = rows.selectExpr(f"{group} AS group_hash", f"{_sort_key([*by, *order])} AS key")
     key_type = keyed.schema["key"].dataType
-    # Keys travel as JSON, since Python's own types cannot hold every Spark value.
     sample = (
         keyed.sample(fraction=min(sample_size / row_count, 1.0), seed=1)
         .withColumn("text", F.to_json("key", _EXACT_JSON))
+        # A key that JSON would alter, such as invalid UTF-8, must not become a cut.
         .where(F.from_json("text", key_type, _EXACT_JSON) == F.col("key"))
         .orderBy("key")
         .limit(2 * sample_size)
@@ -186,7 +197,4 @@ def _choose_cuts(rows: DataFrame, by: list[str], order: list[str]) -> _Cuts | No
     half = _SAMPLES_PER_PIECE // 2
     candidates = zip(sample[half::_SAMPLES_PER_PIECE], sample[_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE])
     texts = dict.fromkeys(cut.text for earlier, cut in candidates if earlier.group_hash == cut.group_hash)
-    if not texts:
-        return None
-    keys = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(key_type), _EXACT_JSON)
-    return _Cuts([*by, *order], keys, len(texts))
+    return _Cuts([*by, *order], key_type, list(texts)) if texts else None

@@ -17,6 +17,11 @@ def raw_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "taps")
 
 
+def build_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The taps, stops and corridors that a warehouse is built from."""
+    return [read_table(spark, data_dir, name) for name in ("taps", "stops", "corridors")]
+
+
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taps that have a corridor, with their values as exported and a ``trip_date``."""
     return raw_taps(spark, data_dir).where("corridor_id IS NOT NULL").selectExpr("*", "date(tap_in_time) AS trip_date")

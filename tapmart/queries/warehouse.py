@@ -14,8 +14,9 @@ from tapmart.models.checks import (
     gate_summary,
 )
 from tapmart.models.staging import stage_corridors, stage_stops
-from tapmart.plans.build import Build, build_warehouse, store_marts
-from tapmart.queries.layers import enriched_trips, staged_trips, stored_mart
+from tapmart.plans.build import build_warehouse, store_marts
+from tapmart.plans.gate import check_unstored_marts, run_gate
+from tapmart.queries.layers import build_inputs, enriched_trips, staged_trips, stored_mart
 from tapmart.sources.inputs import publish_view, read_table
 from tapmart.sources.tables import Warehouse
 
@@ -54,15 +55,9 @@ def mart_surge_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _served(spark, data_dir, marts.SURGE_ANALYSIS)
 
 
-def build_from_folder(warehouse: Warehouse, data_dir: str, strict: bool = False) -> Build:
-    """Build ``warehouse`` from the taps, stops and corridors of a data folder."""
-    taps, stops, corridors = (read_table(warehouse.spark, data_dir, name) for name in ("taps", "stops", "corridors"))
-    return build_warehouse(warehouse, taps, stops, corridors, strict)
-
-
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full build and report the size of each relation."""
-    return build_from_folder(Warehouse.scratch(spark), data_dir).summary()
+    return build_warehouse(Warehouse.scratch(spark), *build_inputs(spark, data_dir)).summary()
 
 
 def checks_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +77,13 @@ def checks_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checks_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared checks of the four stored marts."""
-    stored = store_marts(Warehouse.scratch(spark), marts.MARTS, enriched_trips(spark, data_dir))
-    return check_models({mart.name: rows for mart, rows in zip(marts.MARTS, stored)})
+    """The declared checks of the four marts."""
+    return check_unstored_marts(enriched_trips(spark, data_dir))
 
 
 def quality_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run and store all declared checks, and tell which models a strict build would skip."""
-    return gate_summary(build_from_folder(Warehouse.scratch(spark), data_dir).checks)
+    """Store the report of all declared checks, and tell which models a strict build would skip."""
+    return gate_summary(run_gate(Warehouse.scratch(spark), *build_inputs(spark, data_dir)))
 
 
 def mart_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ def start_load_quality(taps: DataFrame, warehouse: Warehouse, interval: str | No
     table = warehouse.table(LIVE_LOAD_QUALITY)
 
     def store_report(report: DataFrame, _batch: int) -> None:
+        # One row per hour fits one file, where the state's partitions would each write their own.
         table.replace(report.repartition(1))
 
     return start_stream(load_quality(taps), warehouse, LIVE_LOAD_QUALITY, store_report, interval, "complete")

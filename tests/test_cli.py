@@ -32,7 +32,8 @@ def export(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def built(export, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("built"))
-    assert main(["gate", export, path]) == OK
+    assert main(["seeds", export, path]) == OK
+    assert main(["build", export, path, "--stops", f"{path}/seeds/stops", "--strict"]) == OK
     return path
 
 
@@ -53,6 +54,12 @@ def test_verify_names_missing_columns(export, tiny_dir, capsys):
     assert "pay_card_birth_date, corridor_name" in capsys.readouterr().out
 
 
+def test_the_gate_passes_warnings_and_stores_only_its_report(export, warehouse):
+    assert main(["gate", export, warehouse.path]) == OK
+    assert warehouse.table_names() == ["gate_results"]
+    assert sorted(values(warehouse.read("gate_results"), "status")) == ["pass"] * 61 + ["warn"]
+
+
 def test_errors_fail_the_gate_and_a_strict_build_but_not_a_plain_one(spark, tiny_dir, tmp_path, capsys):
     faulty = write_taps(tmp_path / "taps.parquet", CLEAN_TAPS * 2)
     lists = ["--stops", table_path(tiny_dir, "stops"), "--corridors", table_path(tiny_dir, "corridors")]
@@ -116,7 +123,6 @@ def test_check_fails_on_errors_only(spark, tiny_dir, tmp_path, capsys, severity,
 def test_commands_that_keep_tables(export, warehouse, tmp_path):
     corrections = write_taps(tmp_path / "feed.parquet", [{"delivery_no": 1, "trans_id": "new"}], TAPS_FEED)
     for command in (
-        ["seeds", export, warehouse.path],
         ["increment", export, warehouse.path, "--load-no", "1"],
         ["upsert", corrections, warehouse.path, "--taps", export],
         ["publish", export, warehouse.path],
