@@ -8,6 +8,7 @@ from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tapmart.models.checks import RAW_GATE, gate_summary, raw_profile
@@ -15,12 +16,12 @@ from tapmart.models.dimensions import extract_corridors, extract_stops
 from tapmart.models.marts import CORRIDOR_MARTS, reconcile_trip_totals
 from tapmart.models.staging import stage_transactions
 from tapmart.operators.union import union_labelled
-from tapmart.plans.build import Build, build_warehouse, publish_warehouse
+from tapmart.plans.build import Build, build_warehouse
 from tapmart.plans.gate import run_gate
 from tapmart.plans.incremental import IncrementalDailyMart
-from tapmart.plans.ingest import cold_start, load_csv, refresh_seeds
+from tapmart.plans.ingest import RAW_LINES, cold_start, load_csv, open_csv_load, refresh_seeds
 from tapmart.plans.publish import publish_validated
-from tapmart.plans.serve import PANELS, serve_panel
+from tapmart.plans.serve import PANELS, publish_warehouse, serve_panel
 from tapmart.plans.upsert import CurrentTransactions
 from tapmart.quality.suite import load_suite, run_suite, tables_of, violations
 from tapmart.queries.listing import ready_made_queries
@@ -46,7 +47,8 @@ _STREAMS = {
 }
 
 _ARGUMENTS = {
-    "taps": {"help": "Parquet file, folder or glob of raw taps"},
+    "taps": {"help": "Parquet file, folder or glob of raw taps, or a warehouse that holds a CSV load"},
+    "export": {"help": "Parquet file, folder or glob of raw taps with line numbers"},
     "csv": {"help": "file, folder or glob of headed CSV exports"},
     "data_dir": {"help": "folder that holds each table as <name>.parquet"},
     "warehouse": {"help": "folder of stored tables"},
@@ -60,13 +62,13 @@ _ARGUMENTS = {
 
 def profile(spark: SparkSession, args: Namespace) -> int:
     """Report the size and time span of a raw export."""
-    return _print(raw_profile(read_files(spark, args.taps)), args)
+    return _print(raw_profile(_taps(spark, args.taps)), args)
 
 
 def verify(spark: SparkSession, args: Namespace) -> int:
     """Gate raw exports on their volume, columns and null rates."""
     raw_gate = replace(RAW_GATE, min_rows=args.min_rows)
-    audits = {path: raw_gate.audit(read_files(spark, path)) for path in args.exports}
+    audits = {path: raw_gate.audit(_taps(spark, path)) for path in args.exports}
     return _verdict(union_labelled("export", audits), "NOT passed", args)
 
 
@@ -79,7 +81,7 @@ def load(spark: SparkSession, args: Namespace) -> int:
 
 def seeds(spark: SparkSession, args: Namespace) -> int:
     """Derive the stop and corridor lists from the taps and write them as CSV."""
-    for seed in refresh_seeds(Warehouse(spark, args.warehouse), _taps(spark, args)):
+    for seed in refresh_seeds(Warehouse(spark, args.warehouse), _taps(spark, args.taps)):
         print(*sorted(seed.inputFiles()), sep="\n")
     return OK
 
@@ -107,7 +109,7 @@ def gate(spark: SparkSession, args: Namespace) -> int:
 def reconcile(spark: SparkSession, args: Namespace) -> int:
     """Verify that the stored marts hold exactly the trips of an export, and list the corridors that differ."""
     marts = (Warehouse(spark, args.warehouse).read(mart.name) for mart in CORRIDOR_MARTS)
-    totals = reconcile_trip_totals(stage_transactions(_taps(spark, args)), *marts)
+    totals = reconcile_trip_totals(stage_transactions(_taps(spark, args.taps)), *marts)
     return _verdict(totals.where("NOT matches"), "true", args)
 
 
@@ -125,7 +127,7 @@ def check(spark: SparkSession, args: Namespace) -> int:
 
 def increment(spark: SparkSession, args: Namespace) -> int:
     """Add one load of taps to the incremental daily mart."""
-    IncrementalDailyMart(Warehouse(spark, args.warehouse)).apply_load(_taps(spark, args), args.load_no)
+    IncrementalDailyMart(Warehouse(spark, args.warehouse)).apply_load(_taps(spark, args.taps), args.load_no)
     return OK
 
 
@@ -133,15 +135,16 @@ def upsert(spark: SparkSession, args: Namespace) -> int:
     """Merge a feed of corrections into the current transactions."""
     transactions = CurrentTransactions(Warehouse(spark, args.warehouse))
     feed = read_files(spark, args.feed, fields=TAPS_FEED)
-    if args.taps:
-        transactions.initialize(_taps(spark, args))
+    if args.export:
+        transactions.initialize(read_files(spark, args.export))
     transactions.merge(feed)
     return _print(transactions.read().groupBy("action").count(), args)
 
 
 def publish(spark: SparkSession, args: Namespace) -> int:
     """Publish the valid taps and quarantine the rest."""
-    return _print(publish_validated(Warehouse(spark, args.warehouse), _taps(spark, args)).summary(), args)
+    publication = publish_validated(Warehouse(spark, args.warehouse), read_files(spark, args.export))
+    return _print(publication.summary(), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> int:
@@ -158,7 +161,7 @@ def panel(spark: SparkSession, args: Namespace) -> int:
 
 def sql(spark: SparkSession, args: Namespace) -> int:
     """Run SQL on the warehouse's tables."""
-    publish_warehouse(Warehouse(spark, args.warehouse), _taps(spark, args) if args.taps else None)
+    publish_warehouse(Warehouse(spark, args.warehouse), _taps(spark, args.taps) if args.taps else None)
     return _deliver(spark.sql(args.statement), args)
 
 
@@ -167,12 +170,14 @@ def query(spark: SparkSession, args: Namespace) -> int:
     return _deliver(ready_made_queries()[args.name](spark, args.data_dir), args)
 
 
-def _taps(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_files(spark, args.taps, fields=TAPS)
+def _taps(spark: SparkSession, path: str) -> DataFrame:
+    """Raw taps with the columns that they really have, so that a missing one is noticed, not read as null."""
+    warehouse = Warehouse(spark, path)
+    return open_csv_load(warehouse).taps if warehouse.table(RAW_LINES).exists() else read_files(spark, path)
 
 
 def _build_inputs(spark: SparkSession, args: Namespace) -> list[DataFrame]:
-    taps = _taps(spark, args)
+    taps = _taps(spark, args.taps)
 
     def dimension(path: str | None, fields: Mapping[str, str], extract: Callable[..., DataFrame]) -> DataFrame:
         if path is None:
@@ -234,8 +239,8 @@ def _parser() -> argparse.ArgumentParser:
     command = add(increment, "taps", "warehouse")
     command.add_argument("--load-no", type=int, required=True, help="a load's number is applied only once")
     command = add(upsert, "warehouse", feed={"help": "Parquet file, folder or glob of deliveries"})
-    command.add_argument("--taps", help="first start the table over from this export")
-    add(publish, "taps", "warehouse")
+    command.add_argument("--export", help="first start the table over from this export")
+    add(publish, "export", "warehouse")
     command = add(stream, "warehouse", job={"choices": _STREAMS}, arrivals={"help": "folder in which files arrive"})
     command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command = add(panel, "warehouse", "--output", "--format", name={"choices": PANELS})
@@ -254,6 +259,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return args.run(SparkSession.getActiveSession() or create_session(), args)
-    except (FileNotFoundError, ValueError) as error:
-        print(f"tapmart: {error}", file=sys.stderr)
+    except (FileNotFoundError, ValueError, AnalysisException) as error:
+        # Spark follows its message with the whole query plan.
+        print("tapmart:", str(error).strip().partition("\n")[0], file=sys.stderr)
         return BAD_INPUT

@@ -11,21 +11,27 @@ from tapmart.operators.lookup import lookup
 from tapmart.operators.ranking import deduplicate
 
 
-def extract_stops(taps: DataFrame, file_order: str = "line_no") -> DataFrame:
+def extract_stops(taps: DataFrame, order_by: str | None = None) -> DataFrame:
     """Each boarding stop as the first fully filled tap describes it."""
     sightings = taps.selectExpr(
         "tap_in_stops AS stop_id",
         "tap_in_stops_name AS stop_name",
         "tap_in_stops_lat AS lat",
         "tap_in_stops_lon AS lon",
-        f"{file_order} AS seen_at",
+        _seen_at(taps, order_by),
     )
     return _first_sightings(sightings, "stop_id")
 
 
-def extract_corridors(taps: DataFrame, file_order: str = "line_no") -> DataFrame:
+def extract_corridors(taps: DataFrame, order_by: str | None = None) -> DataFrame:
     """Each corridor under the first name that a tap gives it."""
-    return _first_sightings(taps.selectExpr("corridor_id", "corridor_name", f"{file_order} AS seen_at"), "corridor_id")
+    return _first_sightings(taps.selectExpr("corridor_id", "corridor_name", _seen_at(taps, order_by)), "corridor_id")
+
+
+def _seen_at(taps: DataFrame, order_by: str | None) -> str:
+    """By default "first" means file order, which an export gives as ``line_no`` and a CSV load as ``file_order``."""
+    file_order = "file_order" if "file_order" in taps.columns else "line_no"
+    return f"{order_by or file_order} AS seen_at"
 
 
 def _first_sightings(sightings: DataFrame, key: str) -> DataFrame:

@@ -110,15 +110,3 @@ def build_warehouse(
 
 def _models_with_errors(report: DataFrame) -> set[str]:
     return {row.model for row in report.where("status = 'error'").select("model").collect()}
-
-
-def publish_warehouse(warehouse: Warehouse, taps: DataFrame | None = None) -> None:
-    """Name a warehouse's tables and staging views in a new session, and the trip views if ``taps`` is given."""
-    tables = {name: publish_view(warehouse.read(name), name) for name in warehouse.table_names()}
-    if not tables:
-        raise FileNotFoundError(f"No tables at {warehouse.path}")
-    for name, stage, view in ((DIM_STOPS, stage_stops, STG_STOPS), (DIM_CORRIDORS, stage_corridors, STG_CORRIDORS)):
-        if name in tables:
-            publish_view(stage(tables[name]), view)
-    if taps is not None:
-        publish_view(enrich_trips(publish_view(stage_transactions(taps), STG_TRANSACTIONS)), TRIPS_ENRICHED)

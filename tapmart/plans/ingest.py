@@ -44,7 +44,13 @@ def load_csv(warehouse: Warehouse, csv_path: str) -> CsvLoad:
 
     Good and bad lines are partitions of one table, so they are written in one pass and replaced together.
     """
-    lines = warehouse.store(RAW_LINES, scan_csv(warehouse.spark, csv_path), partition_by="status")
+    warehouse.table(RAW_LINES, partition_by="status").replace(scan_csv(warehouse.spark, csv_path))
+    return open_csv_load(warehouse)
+
+
+def open_csv_load(warehouse: Warehouse) -> CsvLoad:
+    """The warehouse's last CSV load, with its two views published."""
+    lines = warehouse.read(RAW_LINES)
     taps = lines.where("status = 'good'").select("file_name", *SOURCE_FIELDS, "file_order")
     quarantine = (
         lines.where("status <> 'good'")
@@ -67,13 +73,13 @@ def write_corridor_seed(warehouse: Warehouse, corridors: DataFrame) -> DataFrame
     return read_seed(warehouse.spark, folder, CORRIDORS)
 
 
-def refresh_seeds(warehouse: Warehouse, taps: DataFrame, file_order: str = "line_no") -> list[DataFrame]:
+def refresh_seeds(warehouse: Warehouse, taps: DataFrame) -> list[DataFrame]:
     """Derive the stops and the corridors from raw taps, write both as CSV, and return them as read back."""
     return concurrently(
         warehouse.spark,
         [
-            lambda: write_stop_seed(warehouse, extract_stops(taps, file_order)),
-            lambda: write_corridor_seed(warehouse, extract_corridors(taps, file_order)),
+            lambda: write_stop_seed(warehouse, extract_stops(taps)),
+            lambda: write_corridor_seed(warehouse, extract_corridors(taps)),
         ],
     )
 
@@ -87,5 +93,5 @@ def cold_start(warehouse: Warehouse, csv_path: str, strict: bool = False) -> Col
     gate = warehouse.store(RAW_GATE_RESULTS, RAW_GATE.audit(taps))
     if strict and not gate.where("NOT passed").isEmpty():
         return ColdStart(gate, None)
-    stops, corridors = refresh_seeds(warehouse, taps, "file_order")
+    stops, corridors = refresh_seeds(warehouse, taps)
     return ColdStart(gate, build_warehouse(warehouse, taps, stops, corridors, strict))

@@ -1,4 +1,4 @@
-"""Serving dashboard panels from a built warehouse."""
+"""Serving a built warehouse: dashboard panels, and names for SQL users."""
 
 from __future__ import annotations
 
@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapmart.models import dashboard
+from tapmart.models.checks import STG_CORRIDORS, STG_STOPS, STG_TRANSACTIONS, TRIPS_ENRICHED
 from tapmart.models.marts import CORRIDOR_STATS, DAILY_RIDERSHIP, STOP_PERFORMANCE, SURGE_ANALYSIS, Mart
+from tapmart.models.staging import stage_corridors, stage_stops, stage_transactions
+from tapmart.models.trips import enrich_trips
+from tapmart.plans.build import DIM_CORRIDORS, DIM_STOPS
+from tapmart.plans.ingest import RAW_LINES, open_csv_load
+from tapmart.sources.inputs import publish_view
 from tapmart.sources.tables import Warehouse
 
 
@@ -54,3 +60,19 @@ def serve_panel(warehouse: Warehouse, name: str, corridor_id: str | None = None)
     else:
         raise ValueError(f"The {name} panel always shows the whole network.")
     return panel.draw(*inputs).orderBy(F.expr(panel.order))
+
+
+def publish_warehouse(warehouse: Warehouse, taps: DataFrame | None = None) -> None:
+    """Name a warehouse's tables and views in a new session. The trip views need ``taps`` or a CSV load."""
+    tables = {name: publish_view(warehouse.read(name), name) for name in warehouse.table_names()}
+    if not tables:
+        raise FileNotFoundError(f"No tables at {warehouse.path}")
+    if DIM_STOPS in tables:
+        publish_view(stage_stops(tables[DIM_STOPS]), STG_STOPS)
+    if DIM_CORRIDORS in tables:
+        publish_view(stage_corridors(tables[DIM_CORRIDORS]), STG_CORRIDORS)
+    if taps is None and RAW_LINES in tables:
+        taps = open_csv_load(warehouse).taps
+    if taps is not None:
+        transactions = publish_view(stage_transactions(taps), STG_TRANSACTIONS)
+        publish_view(enrich_trips(transactions), TRIPS_ENRICHED)

@@ -8,9 +8,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tapmart.sources.locations import Location
 from tapmart.sources.schemas import ddl
 from tapmart.sources.tables import Warehouse
 
+_PROGRESS = "_progress"
+
 # PySpark sets up its batch callbacks on first use, which is not safe from two threads at once.
 _callback_lock = threading.Lock()
 
@@ -42,7 +45,11 @@ def start_stream(
     The stream runs every ``interval``, or else until it has caught up. Its progress is saved beside the table
     that it keeps, so a restart goes on where it stopped.
     """
+    folder = Location(warehouse.spark, f"{warehouse.path}/{name}")
+    if warehouse.table(name).exists() and not folder.matches(_PROGRESS):
+        # Batch numbers would start again, and the table would take new batches for ones that it has seen.
+        raise ValueError(f"The table at {folder.path} has no saved progress; stream into a new warehouse instead.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _callback_lock:
         writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
-    return writer.start(outputMode=output_mode, checkpointLocation=f"{warehouse.path}/{name}/_progress")
+    return writer.start(outputMode=output_mode, checkpointLocation=f"{folder.path}/{_PROGRESS}")

@@ -42,6 +42,11 @@ def test_missing_input_gives_a_plain_message(spark, tmp_path, capsys):
     assert "No input at" in capsys.readouterr().err
 
 
+def test_a_missing_column_stops_a_build(spark, tiny_dir, tmp_path, capsys):
+    assert main(["build", table_path(tiny_dir, "taps_prior"), str(tmp_path)]) == BAD_INPUT
+    assert "tap_in_stops_name" in capsys.readouterr().err
+
+
 def test_profile(export, capsys):
     assert main(["profile", export]) == OK
     assert "2023-04-03 08:00:00" in capsys.readouterr().out
@@ -81,6 +86,8 @@ def test_rebuilding_from_csv_twice_doubles_nothing(warehouse, tmp_path):
         writer.writeheader()
         writer.writerows(CLEAN_TAPS)
     assert main(["load", str(export), warehouse.path]) == OK
+    assert main(["verify", warehouse.path, "--min-rows", "4"]) == OK
+    assert main(["sql", "SELECT count(*) FROM raw_taps", warehouse.path]) == OK
     assert main(["rebuild", str(export), warehouse.path, "--strict"]) == CHECK_FAILED
     assert not warehouse.table("mart_daily_ridership").exists()
     for _ in range(2):
@@ -124,7 +131,7 @@ def test_commands_that_keep_tables(export, warehouse, tmp_path):
     corrections = write_taps(tmp_path / "feed.parquet", [{"delivery_no": 1, "trans_id": "new"}], TAPS_FEED)
     for command in (
         ["increment", export, warehouse.path, "--load-no", "1"],
-        ["upsert", corrections, warehouse.path, "--taps", export],
+        ["upsert", corrections, warehouse.path, "--export", export],
         ["publish", export, warehouse.path],
         ["stream", "card-journeys", export, warehouse.path],
     ):

@@ -65,3 +65,10 @@ def test_a_late_tap_bridges_journeys_across_midnight(warehouse, taps):
         [(at("2023-04-03 22:30"), at("2023-04-04 03:00"), 4), (at("2023-04-09 08:00"), at("2023-04-09 08:00"), 1)],
     )
     assert [folder[-10:] for folder in journeys.folders() if "=v1-" in folder] == ["2023-04-09"]
+
+
+def test_a_table_without_saved_progress_is_refused(spark, warehouse, odd_dir):
+    warehouse.store(CARD_JOURNEYS, spark.range(1))
+    arrivals = read_arrivals(spark, table_path(odd_dir, "taps"), DECLARED_TABLES["taps"])
+    with pytest.raises(ValueError, match="no saved progress"):
+        start_card_journeys(arrivals, warehouse)
