@@ -1,13 +1,26 @@
-"""Choosing, renaming and cleaning many columns at once."""
+"""Choosing, deriving, renaming and cleaning many columns at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql.types import StringType
 
 from tapmart.functions.expressions import Names, as_names, quoted
 
 
+def with_expressions(rows: DataFrame, names: Names) -> DataFrame:
+    """Let SQL expressions stand for column names: each that is not a column becomes one, named by its text."""
+    known = {name.lower() for name in rows.columns}
+    derived = [f"{text} AS {quoted(text)}" for text in as_names(names) if text.lower() not in known]
+    return rows.selectExpr("*", *derived) if derived else rows
+
+
+def grouped(rows: DataFrame, by: Names, *more: Column) -> GroupedData:
+    """Group by column names or SQL expressions, which keep their text as their name, and by ``more``."""
+    by = as_names(by)
+    return with_expressions(rows, by).groupBy(*map(quoted, by), *more)
+
+
 def columns_except(rows: DataFrame, excluded: Names = ()) -> list[str]:
     """The column names in table order, without those listed, ignoring case."""
     unwanted = {name.lower() for name in as_names(excluded)}

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapmart.functions.expressions import Names, as_names, exprs, literal, quoted
+from tapmart.functions.expressions import Names, exprs, literal, quoted
 from tapmart.functions.numeric import equal_width_band
+from tapmart.operators.columns import grouped
 from tapmart.operators.ordered import with_running_total
 
 
@@ -18,8 +19,7 @@ def quantiles(rows: DataFrame, column: str, fractions: Mapping[str, float], by:
     Spark's ``percentile`` holds all distinct values of a group in one task's memory. This counts the
     values instead and finds the quantiles from running totals, which works for a group of any size.
     """
-    by = as_names(by)
-    counts = rows.groupBy(*by, *exprs(f"{column} AS value")).agg(*exprs("count(1) AS frequency"))
+    counts = grouped(rows, by, *exprs(f"{column} AS value")).agg(*exprs("count(1) AS frequency"))
     return quantiles_of_counts(counts, fractions, by)
 
 
@@ -29,7 +29,7 @@ def quantiles_of_counts(counts: DataFrame, fractions: Mapping[str, float], by: N
         raise ValueError("Quantile fractions must lie between 0 and 1.")
     ranked = with_running_total(counts, by, "value", "if(value IS NULL, 0, frequency)")
     estimates = (f"{_interpolated(fraction)} AS {quoted(name)}" for name, fraction in fractions.items())
-    return ranked.groupBy(*as_names(by)).agg(*exprs("coalesce(max(weight_total), 0) AS value_count", *estimates))
+    return grouped(ranked, by).agg(*exprs("coalesce(max(weight_total), 0) AS value_count", *estimates))
 
 
 def _interpolated(fraction: float) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapmart.functions.expressions import ColumnOrName, Constant, Names, as_names, exprs, literal, quoted
+from tapmart.operators.columns import grouped
 from tapmart.operators.ordered import with_position, with_running_total
 
 
@@ -17,13 +18,13 @@ def deduplicate(rows: DataFrame, by: Names, order_by: Sequence[ColumnOrName]) ->
     Spark applies the "first row" filter before the shuffle as well, so each input task sends at most one
     row per key, however many copies the key has.
     """
-    place = F.row_number().over(Window.partitionBy(*as_names(by)).orderBy(*order_by))
+    place = F.row_number().over(Window.partitionBy(*map(quoted, as_names(by))).orderBy(*order_by))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def top_rows(rows: DataFrame, order_by: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows with their ``position`` from 1. Each task keeps only its own best."""
-    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order_by))
+    """The first ``count`` rows with their ``position`` from 1. Only they reach the numbering window."""
+    position = F.row_number().over(Window.orderBy(*order_by))
     return rows.orderBy(*order_by).limit(count).select(position.alias("position"), "*")
 
 
@@ -44,7 +45,7 @@ def ranked_values(
         return rows.sparkSession.sql(
             f"SELECT pos + 1L AS position, col AS {quoted(column)}, 0L AS measure FROM {listed}"
         )
-    measured = rows.groupBy(quoted(column)).agg(*exprs(f"{measure} AS measure"))
+    measured = grouped(rows, column).agg(*exprs(f"{measure} AS measure"))
     keyed = measured.selectExpr("*", f"{'-' if descending else '+'}measure AS _sort")
     if max_records is None:
         ranked = with_position(keyed, ["_sort", column])
@@ -55,7 +56,7 @@ def ranked_values(
 
 def percentile_ranks(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Per distinct value of ``column``: the percentage of the other rows that are strictly lower."""
-    counts = rows.groupBy(quoted(column)).agg(*exprs("count(1) AS _rows"))
+    counts = grouped(rows, column).agg(*exprs("count(1) AS _rows"))
     return with_running_total(counts, (), column, "_rows").selectExpr(
         quoted(column), f"coalesce(try_divide(100D * weight_before, weight_total - 1), 0) AS {quoted(name)}"
     )

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tapmart.functions.expressions import Constant, Names, as_names, exprs, literal, quoted
-from tapmart.operators.columns import columns_except
+from tapmart.operators.columns import columns_except, grouped
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ def _plain_name(name: str) -> str:
 def pivot(rows: DataFrame, by: Names, *spreads: Spread) -> DataFrame:
     """One row per group with the columns of every spread, computed in a single aggregation."""
     cells = (spread.cell(value) for spread in spreads for value in spread.values)
-    return rows.groupBy(*as_names(by)).agg(*exprs(*cells))
+    return grouped(rows, by).agg(*exprs(*cells))
 
 
 def unpivot(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapmart.functions.expressions import Names, as_names, exprs, literal, quoted
 from tapmart.functions.numeric import sample_stdev_sql
 from tapmart.functions.timestamps import Moment, period_number, period_start, wall_time
+from tapmart.operators.columns import grouped
 from tapmart.quality.rules import Bounds
 from tapmart.runtime import materialize
 
@@ -17,7 +18,7 @@ _SMALLEST_TREND_DEVIATION = 1e-6
 
 def group_outliers(rows: DataFrame, column: str, by: Names = (), sigmas: float = 3) -> DataFrame:
     """The groups whose ``total`` is more than ``sigmas`` standard deviations from the ``mean`` of all totals."""
-    totals = rows.groupBy(*as_names(by)).agg(*exprs(f"sum({column}) AS total"))
+    totals = grouped(rows, by).agg(*exprs(f"sum({column}) AS total"))
     totals = materialize(totals.where("total IS NOT NULL"))
     spread = totals.selectExpr(f"struct(avg(total) AS mean, {sample_stdev_sql('total')} AS stdev)").scalar()
     return (
@@ -54,7 +55,7 @@ def trend_outliers(
     groups = [quoted(name) for name in as_names(by)]
     current_period = period_number(wall_time(as_of, zone), unit)
     levels = (
-        rows.groupBy(*groups, period_number(F.expr(time), unit).alias("period"))
+        grouped(rows, by, period_number(F.expr(time), unit).alias("period"))
         .agg(*exprs(f"sum({column}) AS total"))
         .where(F.col("period") < current_period)
         .selectExpr("*", f"{'if(total > 0, ln(total), 0D)' if take_logs else 'coalesce(total, 0D)'} AS level")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapmart.functions.expressions import Names, as_names
+from tapmart.functions.expressions import Names
 from tapmart.functions.timestamps import Moment, add_periods, wall_time
+from tapmart.operators.columns import grouped
 
 
 def freshness(
@@ -32,5 +33,5 @@ def freshness(
         rows = rows.where(time <= moment)
     if whole_days:
         time, cutoff = time.cast("date"), cutoff.cast("date")
-    latest = rows.groupBy(*as_names(by)).agg(F.max(time).alias("most_recent"))
+    latest = grouped(rows, by).agg(F.max(time).alias("most_recent"))
     return latest.withColumn("stale", F.coalesce(F.col("most_recent") < cutoff, F.lit(ignore_future)))

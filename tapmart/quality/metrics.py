@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tapmart.functions.expressions import Names, as_names, exprs, literal, quoted
 from tapmart.functions.numeric import sample_stdev_sql
+from tapmart.operators.columns import grouped
 from tapmart.operators.distributions import quantiles
 from tapmart.quality.rules import Bounds, MetricRule, judge
 
@@ -59,7 +60,7 @@ def broken_groups(
 ) -> DataFrame:
     """The groups that break a rule, with the ``observed`` metric and any named aggregates to ``show``."""
     shown = (f"{sql} AS {quoted(name)}" for name, sql in (show or {}).items())
-    groups = rows.groupBy(*exprs(*as_names(by))).agg(*exprs(*shown, f"{rule.metric} AS observed"))
+    groups = grouped(rows, by).agg(*exprs(*shown, f"{rule.metric} AS observed"))
     return groups.where(f"NOT ({rule.holds('observed')})")
 
 
@@ -73,14 +74,14 @@ def measure_quantiles(
 
 def completeness(rows: DataFrame, columns: Names, share: Bounds, by: Names = ()) -> DataFrame:
     """Per group and ``column_name``: how many rows are filled, and whether their share is within bounds."""
-    by = [quoted(name) for name in as_names(by)]
+    keys = [quoted(name) for name in as_names(by)]
     counts = ", ".join(f"struct({literal(c)} AS column_name, count({c}) AS filled_rows)" for c in as_names(columns))
     return (
-        rows.groupBy(*by)
+        grouped(rows, by)
         .agg(*exprs(f"array({counts}) AS counts", "count(1) AS all_rows"))
-        .selectExpr(*by, "all_rows", "inline(counts)")
+        .selectExpr(*keys, "all_rows", "inline(counts)")
         .selectExpr(
-            *by,
+            *keys,
             "column_name",
             "filled_rows",
             "try_divide(filled_rows, all_rows) AS filled_share",

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from tapmart.functions.expressions import Constant, Names, as_names, exprs, literal, quoted
+from tapmart.operators.columns import grouped
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ def offending_values(rows: DataFrame, rules: Mapping[str, RowRule]) -> DataFrame
 def measure(rows: DataFrame, rules: Mapping[str, MetricRule], by: Names = ()) -> DataFrame:
     """One row per group and numeric ``metric`` with its ``observed`` value and whether it ``passed``."""
     metrics = exprs(*(f"{rule.metric} AS {quoted(name)}" for name, rule in rules.items()))
-    return judge(rows.groupBy(*as_names(by)).agg(*metrics), {name: rule.holds for name, rule in rules.items()}, by)
+    return judge(grouped(rows, by).agg(*metrics), {name: rule.holds for name, rule in rules.items()}, by)
 
 
 def judge(groups: DataFrame, conditions: Mapping[str, Callable[[str], str]], by: Names = ()) -> DataFrame:

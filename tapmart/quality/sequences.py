@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tapmart.functions.expressions import Constant, Names, as_names, literal, quoted
 from tapmart.functions.timestamps import Moment, add_periods, period_number, wall_time
+from tapmart.operators.columns import grouped, with_expressions
 from tapmart.operators.ordered import with_next, with_previous
 from tapmart.operators.spines import dense_numbered_series, dense_series
 from tapmart.runtime import materialize
@@ -52,7 +53,8 @@ def sequence_gaps(
     """
     own, previous = F.col(quoted(column)), F.col("previous")[column]
     expected = add_periods(previous, unit, interval) if unit else F.try_add(previous, F.lit(interval))
-    pairs = _with_neighbours(rows.where(own.isNotNull()), "previous", by, [column], [column], key)
+    filled = with_expressions(rows, column).where(own.isNotNull())
+    pairs = _with_neighbours(filled, "previous", by, [column], [column], key)
     return pairs.where(previous.isNotNull() & ~own.eqNullSafe(expected))
 
 
@@ -92,10 +94,12 @@ def _with_neighbours(
 ) -> DataFrame:
     attach = with_previous if side == "previous" else with_next
     order, carry = [*order_by, *as_names(key)], as_names([*values, *as_names(key)])
-    columns = [quoted(name) for name in as_names([*as_names(by), *order, *values])]
+    names = as_names([*as_names(by), *order, *values])
+    columns = [quoted(name) for name in names]
     if key:
-        return attach(rows.select(*columns), by, order, carry).selectExpr("*", "1L AS occurrences")
-    folded = attach(materialize(rows.groupBy(*columns).agg(F.count("*").alias("_copies"))), by, order, carry)
+        narrow = with_expressions(rows, names).select(*columns)
+        return attach(narrow, by, order, carry).selectExpr("*", "1L AS occurrences")
+    folded = attach(materialize(grouped(rows, names).agg(F.count("*").alias("_copies"))), by, order, carry)
     # One copy of a row meets the true neighbour, and each other copy meets its twin.
     twin = f"struct({', '.join(map(quoted, carry))})"
     both = f"stack(2, {side}, 1L, {twin}, _copies - 1) AS ({side}, occurrences)"

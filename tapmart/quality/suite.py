@@ -24,6 +24,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tapmart.functions.expressions import exprs, literal
+from tapmart.operators.columns import grouped
 from tapmart.operators.union import union_all
 from tapmart.quality.catalog import CHECK_KINDS, GroupRule, QueryRule, Rule, ValueRule
 from tapmart.quality.metrics import broken_groups
@@ -199,7 +200,7 @@ def _count_values(rows: DataFrame, rules: Mapping[int, RowRule]) -> DataFrame:
 def _count_groups(rows: DataFrame, by: Sequence[str], rules: Mapping[int, MetricRule]) -> DataFrame:
     metrics = exprs(*(f"{rule.metric} AS _m{number}" for number, rule in rules.items()))
     broken = {number: f"NOT ({rule.holds(f'_m{number}')})" for number, rule in rules.items()}
-    return rows.groupBy(*exprs(*by)).agg(*metrics).selectExpr(_numbered(broken))
+    return grouped(rows, by).agg(*metrics).selectExpr(_numbered(broken))
 
 
 def _numbered(failures: Mapping[int, str]) -> str:

@@ -11,7 +11,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tapmart.functions.expressions import Names, as_names, exprs, literal
+from tapmart.functions.expressions import Names, as_names, exprs, literal, quoted
+from tapmart.operators.columns import with_expressions
 from tapmart.operators.reshape import unpivot
 from tapmart.quality.rules import Bounds, RowRule
 
@@ -83,7 +84,8 @@ def _combined(column: str, tests: Iterable[str], match_on: str) -> RowRule:
 
 def inconsistent_casing(rows: DataFrame, columns: Names) -> DataFrame:
     """Per ``column_name`` and ``lower_value`` that is written in several ways: the number of ``spellings``."""
-    spellings = unpivot(rows.select(*as_names(columns)), keep=(), field_name="column_name").distinct()
+    chosen = with_expressions(rows, columns).select(*map(quoted, as_names(columns)))
+    spellings = unpivot(chosen, keep=(), field_name="column_name").distinct()
     return (
         spellings.groupBy(*exprs("column_name", "lower(value) AS lower_value"))
         .agg(*exprs("count(value) AS spellings"))

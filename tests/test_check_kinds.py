@@ -6,6 +6,7 @@ import pytest
 
 from tapmart.quality.catalog import CHECK_KINDS
 from tapmart.quality.suite import parse_suite, run_suite, violations
+from tapmart.runtime import concurrently
 from tests import builders
 
 TREND = {"column": "v", "time": "d", "as_of": "2023-04-13"}
@@ -193,10 +194,12 @@ def tables(spark):
 
 
 @pytest.mark.parametrize("kind", CHECK_KINDS)
-def test_failures(tables, kind):
+def test_failures(spark, tables, kind):
     cases = [case for case in CASES if case[1] == kind]
     expected = [failures for *_, failures in cases]
     assert min(expected) == 0 < max(expected)
     checks = [check for name, _, options, _ in cases for check in parse_suite({name: [{"check": kind, **options}]})]
-    assert [row.failures for row in sorted(run_suite(tables, checks).collect())] == expected
-    assert not violations(tables, checks[0]).isEmpty() and violations(tables, checks[-1]).isEmpty()
+    results = run_suite(tables, checks), violations(tables, checks[0]), violations(tables, checks[-1])
+    report, of_failing_case, of_passing_case = concurrently(spark, [rows.collect for rows in results])
+    assert [row.failures for row in sorted(report)] == expected
+    assert of_failing_case and not of_passing_case

@@ -59,6 +59,28 @@ def test_faulty_declarations_are_refused_before_anything_runs(entry):
         parse_suite({"t": [entry]})
 
 
+def test_expressions_may_stand_for_columns(table):
+    rows = table(
+        "the.line string, t timestamp_ntz, n int",
+        ("a", "2023-04-01 08:00", 1),
+        ("A ", "2023-04-03 09:00", 2),
+        ("b", "2023-04-09 07:00", 9),
+    )
+    line = "trim(lower(`the.line`))"
+    declared = [
+        {"check": "sum", "column": "n * 2", "by": line, "high": 6},
+        {"check": "median", "column": "n * 2", "by": line, "high": 3},
+        {"check": "sequential", "column": "date(t)", "unit": "day", "by": line},
+        {"check": "increasing", "column": "hour(t)", "order_by": "date(t)", "key": "n + 1"},
+        {"check": "exclusive_ranges", "lower": "n", "upper": "n + 2", "by": line},
+        {"check": "within_sigmas", "column": "-n", "by": "the.line", "sigmas": 1},
+        {"check": "fresh", "column": "date(t)", "unit": "day", "interval": 2, "as_of": "2023-04-10", "by": line},
+        {"check": "consistent_casing", "column": "trim(`the.line`)"},
+        {"check": "same_row_count", "by": line, "other_where": "n > 1"},
+    ]
+    assert values(run_suite({"t": rows}, parse_suite({"t": declared})), "failures") == [1] * len(declared)
+
+
 def test_unknown_tables_are_named(table):
     with pytest.raises(ValueError, match="parents"):
         run_suite({"t": table("x int")}, [Check("t", "relationship", "x", other="parents")])
