@@ -16,18 +16,21 @@ from tapmart.operators.union import union_all
 _SLOT_COLUMNS = ("day_of_week", "hour_of_day", "day_label", "trip_count", "demand_index")
 
 
-def kpis(daily: DataFrame, corridors: DataFrame, trips: DataFrame | None = None) -> DataFrame:
+def kpis(daily: DataFrame, trips: DataFrame | None = None) -> DataFrame:
     """The headline row.
 
     ``summed_daily_riders`` counts a card once per corridor and day. Pass ``trips`` to also get
     ``distinct_riders``, which counts it once and is the only figure that the marts cannot give.
     """
-    from_daily = ("total_trips", "total_revenue", "0L AS active_corridors", "unique_riders AS summed_daily_riders")
-    figures = [daily.selectExpr(*from_daily), corridors.selectExpr("1L AS active_corridors")]
-    if trips is not None:
-        figures.append(trips.where("card_id IS NOT NULL").groupBy("card_id").agg(*exprs("1L AS distinct_riders")))
-    stacked = union_all(figures).drop("card_id")
-    return stacked.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in stacked.columns))
+    headline = daily.selectExpr(
+        "coalesce(sum(total_trips), 0) AS total_trips",
+        "coalesce(sum(total_revenue), 0) AS total_revenue",
+        "count(DISTINCT corridor_id) AS active_corridors",
+        "coalesce(sum(unique_riders), 0) AS summed_daily_riders",
+    )
+    if trips is None:
+        return headline
+    return headline.withColumn("distinct_riders", trips.selectExpr("count(DISTINCT card_id)").scalar())
 
 
 def daily_totals(daily: DataFrame) -> DataFrame:

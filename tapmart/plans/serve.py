@@ -21,25 +21,25 @@ from tapmart.sources.tables import Warehouse
 
 @dataclass(frozen=True)
 class Panel:
-    """How a panel is drawn, the SQL expression that orders it, and its marts.
+    """How a panel is drawn, the SQL expression that orders it, and its mart.
 
-    A panel without marts follows the corridor selector and is drawn from the chosen slots.
+    A panel without a mart follows the corridor selector and is drawn from the chosen slots.
     """
 
     draw: Callable[..., DataFrame]
     order: str
-    marts: tuple[Mart, ...] = ()
+    mart: Mart | None = None
 
 
 PANELS = {
-    "kpis": Panel(dashboard.kpis, "total_trips", (DAILY_RIDERSHIP, CORRIDOR_STATS)),
-    "daily-totals": Panel(dashboard.daily_totals, "trip_date", (DAILY_RIDERSHIP,)),
-    "top-corridors": Panel(dashboard.top_corridors, "position", (CORRIDOR_STATS,)),
-    "corridor-table": Panel(dashboard.corridor_table, "(-trips, id)", (CORRIDOR_STATS,)),
-    "completion-histogram": Panel(dashboard.completion_histogram, "bin", (CORRIDOR_STATS,)),
-    "top-stops": Panel(dashboard.top_stops, "position", (STOP_PERFORMANCE,)),
-    "score-histogram": Panel(dashboard.score_histogram, "bin", (STOP_PERFORMANCE,)),
-    "corridor-ids": Panel(dashboard.corridor_ids, "corridor_id", (SURGE_ANALYSIS,)),
+    "kpis": Panel(dashboard.kpis, "total_trips", DAILY_RIDERSHIP),
+    "daily-totals": Panel(dashboard.daily_totals, "trip_date", DAILY_RIDERSHIP),
+    "top-corridors": Panel(dashboard.top_corridors, "position", CORRIDOR_STATS),
+    "corridor-table": Panel(dashboard.corridor_table, "(-trips, id)", CORRIDOR_STATS),
+    "completion-histogram": Panel(dashboard.completion_histogram, "bin", CORRIDOR_STATS),
+    "top-stops": Panel(dashboard.top_stops, "position", STOP_PERFORMANCE),
+    "score-histogram": Panel(dashboard.score_histogram, "bin", STOP_PERFORMANCE),
+    "corridor-ids": Panel(dashboard.corridor_ids, "corridor_id", SURGE_ANALYSIS),
     "slots": Panel(lambda slots: slots, "(day_of_week, hour_of_day)"),
     "heatmap": Panel(dashboard.surge_heatmap, "find_in_set(day_label, 'Mon,Tue,Wed,Thu,Fri,Sat,Sun')"),
     "peak-slots": Panel(dashboard.peak_slots, "position"),
@@ -52,14 +52,14 @@ def serve_panel(warehouse: Warehouse, name: str, corridor_id: str | None = None)
     if name not in PANELS:
         raise ValueError(f"Unknown panel {name!r}; choose from {', '.join(PANELS)}.")
     panel = PANELS[name]
-    if not panel.marts:
+    if panel.mart is None:
         slots = dashboard.selector_slots(warehouse.read(SURGE_ANALYSIS.name))
-        inputs = [slots.where(F.col("corridor_id").eqNullSafe(corridor_id))]
+        rows = slots.where(F.col("corridor_id").eqNullSafe(corridor_id))
     elif corridor_id is None:
-        inputs = [warehouse.read(mart.name) for mart in panel.marts]
+        rows = warehouse.read(panel.mart.name)
     else:
         raise ValueError(f"The {name} panel always shows the whole network.")
-    return panel.draw(*inputs).orderBy(F.expr(panel.order))
+    return panel.draw(rows).orderBy(F.expr(panel.order))
 
 
 def publish_warehouse(warehouse: Warehouse, taps: DataFrame | None = None) -> None:

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapmart.models import dashboard
 from tapmart.models.marts import CORRIDOR_STATS, DAILY_RIDERSHIP, STOP_PERFORMANCE, SURGE_ANALYSIS
-from tapmart.plans.build import store_marts
-from tapmart.queries.layers import enriched_trips, stored_mart
-from tapmart.sources.tables import Warehouse
+from tapmart.queries.layers import staged_trips, stored_mart
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total trips, revenue, corridors and riders."""
-    trips = enriched_trips(spark, data_dir)
-    daily, corridors = store_marts(Warehouse.scratch(spark), [DAILY_RIDERSHIP, CORRIDOR_STATS], trips)
-    return dashboard.kpis(daily, corridors, trips)
+    return dashboard.kpis(stored_mart(spark, data_dir, DAILY_RIDERSHIP), staged_trips(spark, data_dir))
 
 
 def dashboard_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _local_folder(context.master)
-        if in_use is None:
+        if in_use is None or urlsplit(folder).path.strip("./") not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

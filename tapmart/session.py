@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Sketches fall back to sorting their input beyond 128 groups, which is fewer than there are corridors.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Listing a month of date partitions is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # A warehouse build compiles more than the 100 generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -100,9 +100,9 @@ def test_reconciliation_notices_lost_and_invented_trips(trips):
 
 def test_summed_daily_riders_count_a_card_once_per_day(trips):
     rows = trips({}, {"tap_in_time": "2023-04-04 08:00"})
-    daily, corridors = marts.daily_ridership(rows), marts.corridor_stats(rows)
-    assert_rows(dashboard.kpis(daily, corridors), [(2, 7000.0, 1, 2)])
-    assert_rows(dashboard.kpis(daily, corridors, rows), [(2, 7000.0, 1, 2, 1)])
+    daily = marts.daily_ridership(rows)
+    assert_rows(dashboard.kpis(daily), [(2, 7000.0, 1, 2)])
+    assert_rows(dashboard.kpis(daily, rows), [(2, 7000.0, 1, 2, 1)])
 
 
 def test_corridors_can_be_ranked_by_trips_or_by_revenue(trips):
