@@ -5,41 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapmart.functions.expressions import exprs
+from tapmart.functions.expressions import Names, as_names, exprs, quoted
 from tapmart.models.trips import with_listed_coordinates
+from tapmart.operators.columns import grouped
 from tapmart.operators.lookup import lookup
 from tapmart.operators.ranking import deduplicate
+from tapmart.sources.schemas import STOPS
 
-
-def extract_stops(taps: DataFrame, order_by: str | None = None) -> DataFrame:
-    """Each boarding stop as the first fully filled tap describes it."""
-    sightings = taps.selectExpr(
-        "tap_in_stops AS stop_id",
-        "tap_in_stops_name AS stop_name",
-        "tap_in_stops_lat AS lat",
-        "tap_in_stops_lon AS lon",
-        _seen_at(taps, order_by),
-    )
-    return _first_sightings(sightings, "stop_id")
+# File order, as a Parquet export and as a CSV load give it.
+_EXPORT_ORDER = ("line_no",)
+_CSV_ORDER = ("file_order.path", "file_order.split_start", "file_order.ordinal")
 
 
-def extract_corridors(taps: DataFrame, order_by: str | None = None) -> DataFrame:
-    """Each corridor under the first name that a tap gives it."""
-    return _first_sightings(taps.selectExpr("corridor_id", "corridor_name", _seen_at(taps, order_by)), "corridor_id")
+def extract_stops(taps: DataFrame, order_by: Names = ()) -> DataFrame:
+    """Each boarding stop as its first fully filled tap describes it, by default in file order."""
+    fields = ["tap_in_stops", "tap_in_stops_name", "tap_in_stops_lat", "tap_in_stops_lon"]
+    return _first_sightings(taps, fields, order_by).toDF(*STOPS)
 
 
-def _seen_at(taps: DataFrame, order_by: str | None) -> str:
-    """By default "first" means file order, which an export gives as ``line_no`` and a CSV load as ``file_order``."""
-    file_order = "file_order" if "file_order" in taps.columns else "line_no"
-    return f"{order_by or file_order} AS seen_at"
+def extract_corridors(taps: DataFrame, order_by: Names = ()) -> DataFrame:
+    """Each corridor under the first name that a tap gives it, by default in file order."""
+    return _first_sightings(taps, ["corridor_id", "corridor_name"], order_by)
 
 
-def _first_sightings(sightings: DataFrame, key: str) -> DataFrame:
-    fields = [name for name in sightings.columns if name != "seen_at"]
-    filled = sightings.where(" AND ".join(f"{name} IS NOT NULL" for name in fields))
+def _first_sightings(taps: DataFrame, fields: list[str], order_by: Names) -> DataFrame:
+    """For each value of the first field, all fields of the first tap in which none is null."""
+    *coarse, fine = order = as_names(order_by or (_CSV_ORDER if "file_order" in taps.columns else _EXPORT_ORDER))
+    filled = taps.where(" AND ".join(f"{name} IS NOT NULL" for name in fields))
     # A key has only a few variants, so hashing them first spares a sort of all taps.
-    variants = filled.groupBy(*fields).agg(F.min("seen_at").alias("seen_at"))
-    return deduplicate(variants, key, ["seen_at"]).drop("seen_at")
+    variants = grouped(filled, [*fields, *coarse]).agg(*exprs(f"min({fine}) AS {quoted(fine)}"))
+    return deduplicate(variants, fields[0], [F.asc_nulls_last(quoted(name)) for name in order]).select(*fields)
 
 
 def backfill_trips(transactions: DataFrame, stops: DataFrame, corridors: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def cold_start(warehouse: Warehouse, csv_path: str, strict: bool = False) -> Col
     Every step replaces its output, so a run that was stopped is completed by running it again.
     """
     taps = load_csv(warehouse, csv_path).taps
-    gate = warehouse.store(RAW_GATE_RESULTS, RAW_GATE.audit(taps))
+    gate = warehouse.store(RAW_GATE_RESULTS, RAW_GATE.audit(taps, empty_is_missing=True))
     if strict and not gate.where("NOT passed").isEmpty():
         return ColdStart(gate, None)
     stops, corridors = refresh_seeds(warehouse, taps)

@@ -86,17 +86,23 @@ class IngestGate:
     required_columns: Sequence[str]
     max_null_shares: Mapping[str, float]
 
-    def audit(self, rows: DataFrame) -> DataFrame:
+    def audit(self, rows: DataFrame, empty_is_missing: bool = False) -> DataFrame:
         """Every check's ``observed`` value, ``threshold`` and whether it ``passed``, from one scan.
 
         ``detail`` names the missing columns. An absent column counts as all null, and an empty table has no
-        null shares, which passes.
+        null shares, which passes. ``empty_is_missing`` suits input whose absent columns were filled with null.
         """
         present = set(_folded(rows.columns))
-        missing = [name for name in self.required_columns if name.lower() not in present]
+
+        def name_if_missing(name: str) -> str:
+            if name.lower() not in present:
+                return literal(name)
+            return f"if(count({quoted(name)}) = 0, {literal(name)}, NULL)" if empty_is_missing else "NULL"
+
+        missing = f"array_compact(array({', '.join(map(name_if_missing, self.required_columns))}))"
         outcomes = [
             _outcome("row_count", "count(1)", ">=", self.min_rows),
-            _outcome("required_columns", str(len(missing)), "<=", 0, ", ".join(missing) or None),
+            _outcome("required_columns", f"size({missing})", "<=", 0, f"nullif(concat_ws(', ', {missing}), '')"),
         ]
         for name, limit in self.max_null_shares.items():
             nulls = f"count_if({quoted(name)} IS NULL)" if name.lower() in present else "count(1)"
@@ -104,9 +110,9 @@ class IngestGate:
         return rows.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").selectExpr("inline(outcomes)")
 
 
-def _outcome(name: str, observed: str, comparison: str, threshold: float, detail: str | None = None) -> str:
+def _outcome(name: str, observed: str, comparison: str, threshold: float, detail: str = "NULL") -> str:
     limit = literal(float(threshold))
     return (
         f"struct({literal(name)} AS check_name, double({observed}) AS observed, {limit} AS threshold,"
-        f" coalesce({observed} {comparison} {limit}, true) AS passed, string({literal(detail)}) AS detail)"
+        f" coalesce({observed} {comparison} {limit}, true) AS passed, string({detail}) AS detail)"
     )

@@ -11,6 +11,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from tapmart.models.dimensions import extract_corridors
 from tapmart.plans.ingest import load_csv
 from tapmart.runtime import concurrently, materialize, shared_folder
 from tapmart.sources.inputs import read_files
@@ -152,6 +153,13 @@ def test_a_large_csv_file_is_read_in_splits_and_keeps_its_order(spark, configure
     assert values(lines.orderBy("file_order"), "pay_amount") == list(range(2000))
 
 
+def test_dimensions_from_csv_follow_the_order_of_files_and_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("corridorID,corridorName\n1,\n1,First\n1,A later line\n")
+    (tmp_path / "b.csv").write_text("corridorName,corridorID\n" + "A later file,1\nSecond,2\n" * 20)
+    taps = scan_csv(spark, str(tmp_path)).where("status = 'good'")
+    assert_rows(extract_corridors(taps), [("1", "First"), ("2", "Second")])
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(configured).glob("*/rdd-*"))
