@@ -10,7 +10,11 @@ from tapmart.models.staging import stage_transactions
 from tapmart.models.trips import with_time_slot
 from tapmart.sources.tables import Warehouse
 
-_MART_INPUTS = ("trip_date", "corridor_id", "corridor_name", "card_id", "has_tap_out", "pay_amount")
+
+def mart_inputs(taps: DataFrame) -> DataFrame:
+    """The trips of a table or stream of raw taps, with only the columns that the daily mart needs."""
+    trips = with_time_slot(stage_transactions(taps))
+    return trips.select("trip_date", "corridor_id", "corridor_name", "card_id", "has_tap_out", "pay_amount")
 
 
 class IncrementalDailyMart:
@@ -26,10 +30,13 @@ class IncrementalDailyMart:
 
     def apply_load(self, taps: DataFrame, load_no: int) -> None:
         """Add a load of raw taps. Applying a number again changes nothing, or finishes a load cut short."""
+        self.apply_trips(mart_inputs(taps), load_no)
+
+    def apply_trips(self, trips: DataFrame, load_no: int) -> None:
+        """As :meth:`apply_load`, for a load that has been through :func:`mart_inputs`."""
         if self.mart.holds_batch(load_no):
             return
-        trips = with_time_slot(stage_transactions(taps)).select(*_MART_INPUTS, F.lit(load_no).alias("last_load"))
-        self.trips.append(trips, batch=load_no)
+        self.trips.append(trips.withColumn("last_load", F.lit(load_no)), batch=load_no)
         dates = self.trips.dates_of_batch(load_no)
         refreshed = daily_ridership(self.trips.read(dates), greatest=["last_load"])
         self.mart.replace_dates(refreshed, dates, batch=load_no)

@@ -43,7 +43,8 @@ def start_stream(
     """Hand each batch to ``apply_batch``, which must be safe to repeat for the same batch number.
 
     The stream runs every ``interval``, or else until it has caught up. Its progress is saved beside the table
-    that it keeps, so a restart goes on where it stopped.
+    that it keeps, so a restart goes on where it stopped. Choose rows and columns on ``stream`` itself, because
+    nothing that ``apply_batch`` does is pushed down to the files.
     """
     folder = Location(warehouse.spark, f"{warehouse.path}/{name}")
     if warehouse.table(name).exists() and not folder.matches(_PROGRESS):

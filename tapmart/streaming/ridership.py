@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tapmart.plans.incremental import IncrementalDailyMart
+from tapmart.plans.incremental import IncrementalDailyMart, mart_inputs
 from tapmart.sources.tables import Warehouse
 from tapmart.streaming.arrivals import start_stream
 
@@ -19,4 +19,4 @@ def start_daily_ridership(taps: DataFrame, warehouse: Warehouse, interval: str |
     state. The history therefore lives in date partitions, of which a batch reads only those that it touches.
     """
     mart = IncrementalDailyMart(warehouse, LIVE_DAILY_RIDERSHIP)
-    return start_stream(taps, warehouse, LIVE_DAILY_RIDERSHIP, mart.apply_load, interval)
+    return start_stream(mart_inputs(taps), warehouse, LIVE_DAILY_RIDERSHIP, mart.apply_trips, interval)

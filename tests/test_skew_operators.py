@@ -20,7 +20,7 @@ from tests.comparison import assert_rows, physical_plan
 def skewed(table):
     """Half of the rows share a group, and the sort keys are full of ties and special values."""
     draw = random.Random(3)
-    groups, keys = ["hot"] * 6 + [None, None, "", "é", "🚌", "z"], [None, math.nan, -math.inf, 0.0, 0.1, 1e300]
+    groups, keys = ["hot"] * 6 + [None, None, "", "é", "🚌", "z"], [None, math.nan, -math.inf, 0.0, -0.0, 1e300]
     times = [None, "2023-03-12 02:30:00.000001", "0001-01-01 00:00:00", "9999-12-31 23:59:59.999999"]
     rows = [(n, draw.choice(groups), draw.choice(keys), draw.choice(times), draw.randint(-3, 9)) for n in range(900)]
     return table("id bigint, g string, k double, t timestamp_ntz, w int", *rows)
@@ -31,10 +31,10 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("by", [["g"], []])
+@pytest.mark.parametrize("by", [["g"], ["k"], ["g", "t"], []])
 @pytest.mark.parametrize("attach, function", [(with_previous, "lag"), (with_next, "lead")])
 def test_neighbours_equal_a_plain_window(skewed, tight_limits, by, attach, function):
-    window = f"{'PARTITION BY g' if by else ''} ORDER BY k NULLS LAST, t NULLS LAST, id"
+    window = f"{'PARTITION BY ' + ', '.join(by) if by else ''} ORDER BY k NULLS LAST, t NULLS LAST, id"
     expected = skewed.selectExpr("id", f"{function}(struct(id, w)) OVER ({window})")
     found = attach(skewed, by, ["k", "t", "id"], ["id", "w"])
     assert "_piece" in physical_plan(found)
