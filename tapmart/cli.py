@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +16,7 @@ from tapmart.models.checks import RAW_GATE, gate_summary, raw_profile
 from tapmart.models.dimensions import extract_corridors, extract_stops
 from tapmart.models.marts import CORRIDOR_MARTS, reconcile_trip_totals
 from tapmart.models.staging import stage_transactions
+from tapmart.models.trips import with_time_slot
 from tapmart.operators.union import union_labelled
 from tapmart.plans.build import Build, build_warehouse
 from tapmart.plans.gate import run_gate
@@ -22,6 +24,7 @@ from tapmart.plans.incremental import IncrementalDailyMart
 from tapmart.plans.ingest import RAW_LINES, cold_start, load_csv, open_csv_load, refresh_seeds
 from tapmart.plans.publish import publish_validated
 from tapmart.plans.serve import PANELS, publish_warehouse, serve_panel
+from tapmart.plans.snapshots import update_name_history
 from tapmart.plans.upsert import CurrentTransactions
 from tapmart.quality.suite import load_suite, run_suite, tables_of, violations
 from tapmart.queries.listing import ready_made_queries
@@ -147,6 +150,13 @@ def publish(spark: SparkSession, args: Namespace) -> int:
     return _print(publication.summary(), args)
 
 
+def snapshot(spark: SparkSession, args: Namespace) -> int:
+    """Add an export to the history of corridor names and show the renamings."""
+    trips = with_time_slot(stage_transactions(read_files(spark, args.export)))
+    history = update_name_history(Warehouse(spark, args.warehouse), trips)
+    return _print(history.where("version_no > 1").orderBy("valid_from", "corridor_id"), args)
+
+
 def stream(spark: SparkSession, args: Namespace) -> int:
     """Keep a table current from arriving Parquet files."""
     start, fields = _STREAMS[args.job]
@@ -167,7 +177,8 @@ def sql(spark: SparkSession, args: Namespace) -> int:
 
 def query(spark: SparkSession, args: Namespace) -> int:
     """Run a ready-made query on a data folder."""
-    return _deliver(ready_made_queries()[args.name](spark, args.data_dir), args)
+    rows = ready_made_queries()[args.name](spark, args.data_dir)
+    return _deliver(Warehouse(spark, args.store).store(args.name, rows) if args.store else rows, args)
 
 
 def _taps(spark: SparkSession, path: str) -> DataFrame:
@@ -241,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(upsert, "warehouse", feed={"help": "Parquet file, folder or glob of deliveries"})
     command.add_argument("--export", help="first start the table over from this export")
     add(publish, "export", "warehouse")
+    add(snapshot, "export", "warehouse")
     command = add(stream, "warehouse", job={"choices": _STREAMS}, arrivals={"help": "folder in which files arrive"})
     command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command = add(panel, "warehouse", "--output", "--format", name={"choices": PANELS})
@@ -249,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--taps", help="also offer the trip views over this export")
     queries = ready_made_queries()
     command = add(query, "data_dir", "--output", "--format", name={"choices": queries, "metavar": "name"})
+    command.add_argument("--store", metavar="WAREHOUSE", help="keep the result there as a table of the query's name")
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in queries.items())
     return parser
@@ -257,6 +270,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tapmart").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or create_session(), args)
     except (FileNotFoundError, ValueError, AnalysisException) as error:

@@ -60,23 +60,29 @@ def backfill_trips(transactions: DataFrame, stops: DataFrame, corridors: DataFra
     return with_listed_coordinates(repaired, stops, "stop_id")
 
 
-def corridor_name_history(trips: DataFrame) -> DataFrame:
-    """One row per run of days on which a corridor had the same name, valid up to but not including ``valid_to``.
-
-    The day's last line decides its name, and days without trips change nothing.
-    """
-    by_day = "PARTITION BY corridor_id ORDER BY valid_from"
+def daily_corridor_names(trips: DataFrame) -> DataFrame:
+    """Each corridor's name on each day with a named trip, which the day's last line decides."""
     return (
         trips.where("corridor_name IS NOT NULL AND trip_date IS NOT NULL")
         .groupBy("corridor_id", "trip_date", "corridor_name")
         .agg(*exprs("max(line_no) AS last_line"))
-        .repartition("corridor_id")
-        .groupBy(*exprs("corridor_id", "trip_date AS valid_from"))
+        .groupBy("corridor_id", "trip_date")
         .agg(*exprs("max_by(corridor_name, last_line) AS corridor_name"))
-        .selectExpr("*", f"corridor_name <=> lag(corridor_name) OVER ({by_day}) AS is_unchanged")
+    )
+
+
+def corridor_name_history(daily_names: DataFrame) -> DataFrame:
+    """One row per run of observed days with the same name, valid up to but not including ``valid_to``."""
+    by_day = "PARTITION BY corridor_id ORDER BY trip_date"
+    return (
+        daily_names.selectExpr("*", f"corridor_name <=> lag(corridor_name) OVER ({by_day}) AS is_unchanged")
         .where("NOT is_unchanged")
-        .selectExpr("*", f"row_number() OVER ({by_day}) AS version_no", f"lead(valid_from) OVER ({by_day}) AS valid_to")
         .selectExpr(
-            "corridor_id", "version_no", "corridor_name", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
+            "corridor_id",
+            f"row_number() OVER ({by_day}) AS version_no",
+            "corridor_name",
+            "trip_date AS valid_from",
+            f"lead(trip_date) OVER ({by_day}) AS valid_to",
         )
+        .selectExpr("*", "valid_to IS NULL AS is_current")
     )

@@ -36,8 +36,8 @@ def rank_scores(trips: DataFrame) -> DataFrame:
     )
     spread = stops.selectExpr(f"struct(avg(total_boardings) AS mean, {sample_stdev_sql('total_boardings')} AS stdev)")
     return (
-        stops.join(by_volume, "total_boardings")
-        .join(by_revenue, "total_revenue")
+        # Many stops share a total, such as a revenue of 0.
+        lookup(lookup(stops, by_volume, "total_boardings"), by_revenue, "total_revenue")
         .withColumn("spread", spread.scalar())
         .selectExpr(
             *stops.columns,

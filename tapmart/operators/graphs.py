@@ -76,7 +76,7 @@ def _hand_over(nodes: DataFrame, crossing: DataFrame, damping: float) -> DataFra
     """Make each node's ``pending`` what reaches it from other blocks."""
     senders = nodes.where("weight_out > 0").selectExpr("node AS source", "pending / weight_out AS per_weight")
     arriving = (
-        crossing.join(senders, "source")
+        lookup(crossing, senders, "source", "inner")
         .groupBy(F.col("target").alias("node"))
         .agg(*exprs(f"{literal(float(damping))} * sum(weight * per_weight) AS pending"))
     )

@@ -87,8 +87,13 @@ def dense_numbered_series(
 ) -> DataFrame:
     """As :func:`dense_series`, with the period starts given by their period numbers."""
     by = [quoted(name) for name in as_names(by)]
-    slot = F.floor((period_number(F.expr(time), unit) - periods.start) / periods.step).alias("_slot")
-    observed = rows.groupBy(*by, slot).agg(*exprs(*(f"{sql} AS {quoted(name)}" for name, sql in measures.items())))
+    moment = F.expr(time)
+    begins, ends = (period_start(F.lit(periods.start + n * periods.step), unit) for n in (0, len(periods)))
+    observed = (
+        rows.where((moment >= begins) & (moment < ends))
+        .groupBy(*by, F.floor((period_number(moment, unit) - periods.start) / periods.step).alias("_slot"))
+        .agg(*exprs(*(f"{sql} AS {quoted(name)}" for name, sql in measures.items())))
+    )
     if by:
         # One struct as the join key lets null keys match each other.
         group = f"struct({', '.join(by)}) AS _group"

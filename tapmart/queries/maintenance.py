@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tapmart.functions.timestamps import Moment, wall_time
-from tapmart.models.dimensions import backfill_trips, corridor_name_history
+from tapmart.models.dimensions import backfill_trips
 from tapmart.plans.incremental import IncrementalDailyMart
 from tapmart.plans.publish import publish_validated
+from tapmart.plans.snapshots import update_name_history
 from tapmart.plans.upsert import CurrentTransactions
 from tapmart.queries.layers import dated_trips, raw_taps, staged_trips
 from tapmart.sources.inputs import read_table
@@ -40,7 +41,7 @@ def taps_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corridor_name_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of each corridor's names."""
-    return Warehouse.scratch(spark).store("corridor_name_history", corridor_name_history(dated_trips(spark, data_dir)))
+    return update_name_history(Warehouse.scratch(spark), dated_trips(spark, data_dir))
 
 
 def trips_dimension_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ Nothing is deleted. :meth:`Table.superseded_folders` tells a retention job what
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
@@ -26,6 +27,8 @@ from tapmart.runtime import scratch_folder
 from tapmart.sources.inputs import publish_view
 from tapmart.sources.locations import Location
 
+_log = logging.getLogger(__name__)
+
 _VERSION = "table_version"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -119,6 +122,7 @@ class Table:
 
     def _commit(self, rows: DataFrame, latest: _Commit, kept: list[str], batch: int | None) -> None:
         if batch is not None and str(batch) in latest.batches:
+            _log.info("Batch %s is already in %s", batch, self._location.path)
             return
         if kept and not latest.accepts(rows.schema, self.partition_by):
             raise ValueError(f"The table at {self._location.path} has other columns or partitions.")
@@ -129,6 +133,7 @@ class Table:
         batches = latest.batches if batch is None else latest.batches | {str(batch): partitions}
         commit = _Commit(number, rows.schema.jsonValue(), self.partition_by, kept + written, batches)
         self._location.create_text(f"_commits/{number:010d}.json", json.dumps(asdict(commit)))
+        _log.info("Committed version %d of %s", number, self._location.path)
 
     def _write(self, rows: DataFrame, version: str) -> list[str]:
         if any(isinstance(rows.schema[name].dataType, DateType) for name in self.partition_by):

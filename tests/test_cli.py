@@ -133,13 +133,21 @@ def test_commands_that_keep_tables(export, warehouse, tmp_path):
         ["increment", export, warehouse.path, "--load-no", "1"],
         ["upsert", corrections, warehouse.path, "--export", export],
         ["publish", export, warehouse.path],
+        ["snapshot", export, warehouse.path],
         ["stream", "card-journeys", export, warehouse.path],
     ):
         assert main(command) == OK
-    sizes = {"mart_daily_incremental": 1, "current_transactions": 5, "validated_taps": 4, "card_journeys": 1}
+    sizes = {
+        "mart_daily_incremental": 1,
+        "current_transactions": 5,
+        "validated_taps": 4,
+        "corridor_name_history": 1,
+        "card_journeys": 1,
+    }
     assert {name: warehouse.read(name).count() for name in sizes} == sizes
 
 
-def test_a_ready_made_query(spark, tiny_dir, capsys):
-    assert main(["query", "distance_bands", tiny_dir]) == OK
+def test_a_ready_made_query(warehouse, tiny_dir, capsys):
+    assert main(["query", "distance_bands", tiny_dir, "--store", warehouse.path]) == OK
+    assert warehouse.table_names() == ["distance_bands"]
     assert "avg_miles" in capsys.readouterr().out

@@ -10,8 +10,9 @@ from tapmart.models.trips import enrich_trips
 from tapmart.plans.build import build_warehouse
 from tapmart.plans.incremental import IncrementalDailyMart
 from tapmart.plans.publish import publish_validated
+from tapmart.plans.snapshots import update_name_history
 from tapmart.plans.upsert import CurrentTransactions
-from tests.builders import feed, values
+from tests.builders import day, feed, values
 from tests.comparison import assert_rows
 from tests.faults import stopped_at_commit
 
@@ -119,3 +120,15 @@ def test_publishing_again_replaces_both_outputs(warehouse, taps):
     assert values(result.published, "line_no") == [1]
     assert_rows(result.quarantine, export.where("line_no = 2").selectExpr("*", "'bad_fare'"))
     assert any(name.endswith("published/trip_date=2023-04-03") for name in warehouse.table("validated_taps").folders())
+
+
+def test_name_history_outlives_its_export_and_reruns_add_nothing(warehouse, taps):
+    april = [("2023-04-01", "Old"), ("2023-04-30", "Typo")]
+    may = [("2023-04-30", "Old"), ("2023-05-01", "Old"), ("2023-05-09", "New")]
+    for export in (april, may, may):
+        rows = taps(*({"tap_in_time": date, "corridor_name": name} for date, name in export))
+        history = update_name_history(warehouse, enrich_trips(stage_transactions(rows)))
+    assert_rows(
+        history.select("version_no", "corridor_name", "valid_from", "valid_to"),
+        [(1, "Old", day("2023-04-01"), day("2023-05-09")), (2, "New", day("2023-05-09"), None)],
+    )

@@ -124,7 +124,7 @@ def test_a_name_that_returns_starts_a_new_version(trips):
     names = [(1, "A"), (2, "X"), (2, "A"), (5, "B"), (6, None), (9, "A")]
     rows = trips(*({"tap_in_time": f"2023-04-0{n} 08:00", "corridor_name": name} for n, name in names))
     assert_rows(
-        dimensions.corridor_name_history(rows),
+        dimensions.corridor_name_history(dimensions.daily_corridor_names(rows)),
         [
             ("41", 1, "A", day("2023-04-01"), day("2023-04-05"), False),
             ("41", 2, "B", day("2023-04-05"), day("2023-04-09"), False),

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tapmart.models import marts
-from tapmart.queries import row_checks, sequence_checks
+from tapmart.queries import calendars, row_checks, sequence_checks
 from tapmart.queries.layers import enriched_trips
 from tests.comparison import physical_plan
 
@@ -34,6 +34,11 @@ def test_a_mart_reads_only_its_columns_and_never_sorts_the_trips(spark, small_di
     assert "Sort" not in plan[plan.index("Union") :]
 
 
+def test_a_dense_series_reads_only_its_time_range(spark, small_dir):
+    plan = physical_plan(calendars.dense_hourly_ridership(spark, small_dir))
+    assert "GreaterThanOrEqual(tap_in_time,2023-04-01T00:00), LessThan(tap_in_time,2023-05-01T00:00)" in plan
+
+
 def test_two_distinct_counts_do_not_multiply_the_trips(spark, small_dir):
     assert "Expand" not in physical_plan(marts.corridor_stats(enriched_trips(spark, small_dir)))
 
