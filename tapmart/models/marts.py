@@ -15,7 +15,12 @@ from tapmart.runtime import materialize
 
 
 def _roll_up(
-    trips: DataFrame, keys: Sequence[str], detail: Sequence[str], subtotals: Sequence[str], measures: Sequence[str]
+    trips: DataFrame,
+    keys: Sequence[str],
+    detail: Sequence[str],
+    subtotals: Sequence[str],
+    measures: Sequence[str],
+    window_key: str | None = None,
 ) -> DataFrame:
     """Compute ``measures`` per ``keys`` from ``subtotals`` per ``keys`` and ``detail``, and from ``riders``.
 
@@ -23,10 +28,13 @@ def _roll_up(
     and a second distinct count multiplies them. So columns with few values join the grouping as ``detail``,
     riders are counted apart, and both passes over the trips are hash aggregations. Only distinct pairs of
     key and card are shuffled in bulk, and the card spreads a busy key over all tasks.
+
+    ``window_key`` partitions the result for a window that follows, which saves that window its own shuffle.
     """
     partial = trips.groupBy(*keys, *detail).agg(*exprs("count(1) AS trips", *subtotals))
     riders = trips.groupBy(*keys).agg(*exprs("count(DISTINCT card_id) AS riders"))
-    return union_all([partial, riders]).groupBy(*keys).agg(*exprs(*measures))
+    both = union_all([partial, riders])
+    return (both.repartition(window_key) if window_key else both).groupBy(*keys).agg(*exprs(*measures))
 
 
 def _rounded(mart: DataFrame, **decimals: int) -> DataFrame:
@@ -134,6 +142,7 @@ def surge_analysis(trips: DataFrame) -> DataFrame:
         detail=["corridor_name"],
         subtotals=[],
         measures=["max(corridor_name) AS corridor_name", "sum(trips) AS trip_count", "sum(riders) AS unique_riders"],
+        window_key="corridor_id",
     )
     # A corridor has at most 169 slots: the hours of a week, and one for trips without a time.
     indexed = slots.selectExpr(

@@ -26,6 +26,8 @@ def row_differences(
     """
     if columns and exclude:
         raise ValueError("Give either columns or exclude, not both.")
+    if not columns and (extra := columns_except(b, [*a.columns, *as_names(exclude)])):
+        raise ValueError(f"Only the second table has {', '.join(extra)}; choose columns or exclude them.")
     compared = [quoted(name) for name in as_names(columns) or columns_except(a, exclude)]
 
     def marked(rows: DataFrame, is_a: bool) -> DataFrame:

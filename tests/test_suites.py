@@ -107,6 +107,11 @@ def test_precision_rounds_doubles_and_decimals_only(spark):
     assert row_differences(a, b, precision=3).count() == 2
 
 
+def test_tables_with_different_columns_are_not_taken_for_equal(table):
+    with pytest.raises(ValueError, match="extra"):
+        row_differences(table("id int", 1), table("ID int, extra int", (1, 2)))
+
+
 def test_a_flood_of_copies_is_folded_before_it_is_ordered(spark, tight_limits):
     rows = spark.range(3000).selectExpr("if(id < 1000, id, 500) AS n")
     assert_rows(sequence_gaps(rows, "n").select("n", "previous.n", "occurrences"), [(500, 500, 2000)])
