@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tapmart.functions.dates import weekday_label
 from tapmart.functions.expressions import exprs
+from tapmart.functions.timestamps import Moment
 from tapmart.models.marts import STOP_PERFORMANCE
+from tapmart.operators.calendars import date_dimension
 from tapmart.operators.distributions import histogram
 from tapmart.operators.ordered import with_position
 from tapmart.operators.ranking import top_rows
+from tapmart.operators.spines import recent_spine
 from tapmart.operators.union import union_all
 
 _SLOT_COLUMNS = ("day_of_week", "hour_of_day", "day_label", "trip_count", "demand_index")
@@ -39,6 +42,26 @@ def daily_totals(daily: DataFrame) -> DataFrame:
     return daily.where("trip_date IS NOT NULL").groupBy("trip_date").agg(*totals)
 
 
+def recent_trend(daily: DataFrame, days: int = 28, as_of: Moment | None = None, zone: str = "UTC") -> DataFrame:
+    """The network's trips on each of the ``days`` up to ``as_of``, beside those of the same weekday a week before.
+
+    Days without trips are listed with 0, so an outage shows as a dip and not as a gap in the axis.
+    """
+    calendar = date_dimension(recent_spine(daily.sparkSession, "day", days - 1, as_of, zone))
+    both_weeks = (
+        daily.selectExpr("stack(2, trip_date, total_trips, 0L, trip_date + 7, 0L, total_trips) AS (day, own, earlier)")
+        .groupBy(*exprs("day AS date_day"))
+        .agg(*exprs("sum(own) AS total_trips", "sum(earlier) AS week_before_trips"))
+    )
+    return (
+        calendar.select("date_day", "day_of_week_name_short", "iso_week_of_year")
+        .join(both_weeks, "date_day", "left")
+        .fillna(0)
+        .withColumnsRenamed({"date_day": "trip_date", "day_of_week_name_short": "day_label"})
+        .selectExpr("*", "try_divide(100D * (total_trips - week_before_trips), week_before_trips) AS change_pct")
+    )
+
+
 def top_corridors(corridors: DataFrame, count: int = 15, rank_by: str = "total_trips") -> DataFrame:
     """The leading corridors with their trips and revenue."""
     leaders = top_rows(corridors, [F.desc_nulls_last(rank_by), F.asc("corridor_id")], count)

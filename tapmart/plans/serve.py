@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,9 @@ class Panel:
 PANELS = {
     "kpis": Panel(dashboard.kpis, "total_trips", DAILY_RIDERSHIP),
     "daily-totals": Panel(dashboard.daily_totals, "trip_date", DAILY_RIDERSHIP),
+    "recent-trend": Panel(dashboard.recent_trend, "trip_date", DAILY_RIDERSHIP),
     "top-corridors": Panel(dashboard.top_corridors, "position", CORRIDOR_STATS),
+    "top-earners": Panel(partial(dashboard.top_corridors, rank_by="total_revenue"), "position", CORRIDOR_STATS),
     "corridor-table": Panel(dashboard.corridor_table, "(-trips, id)", CORRIDOR_STATS),
     "completion-histogram": Panel(dashboard.completion_histogram, "bin", CORRIDOR_STATS),
     "top-stops": Panel(dashboard.top_stops, "position", STOP_PERFORMANCE),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapmart.functions.timestamps import Moment
 from tapmart.models import dashboard
 from tapmart.models.marts import CORRIDOR_STATS, DAILY_RIDERSHIP, STOP_PERFORMANCE, SURGE_ANALYSIS
 from tapmart.queries.layers import staged_trips, stored_mart
@@ -19,12 +20,22 @@ def dashboard_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.daily_totals(stored_mart(spark, data_dir, DAILY_RIDERSHIP))
 
 
+def dashboard_recent_trend(spark: SparkSession, data_dir: str, as_of: Moment = "2023-05-01") -> DataFrame:
+    """The network's trips on each day of the last four weeks, and their change on the week before."""
+    return dashboard.recent_trend(stored_mart(spark, data_dir, DAILY_RIDERSHIP), as_of=as_of)
+
+
 def dashboard_top_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 busiest corridors for the revenue chart, with the ten of the trips chart marked."""
     leaders = dashboard.top_corridors(stored_mart(spark, data_dir, CORRIDOR_STATS))
     return leaders.selectExpr("*", "position <= 10 AS in_top_ten")
 
 
+def dashboard_top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 corridors with the most revenue, which differ from the busiest because some lines are free."""
+    return dashboard.top_corridors(stored_mart(spark, data_dir, CORRIDOR_STATS), rank_by="total_revenue")
+
+
 def dashboard_corridor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of corridor statistics."""
     return dashboard.corridor_table(stored_mart(spark, data_dir, CORRIDOR_STATS))
