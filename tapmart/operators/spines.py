@@ -110,7 +110,7 @@ def dense_numbered_series(
 
 
 def _with_slots(groups: DataFrame, slots: int) -> DataFrame:
-    """Each group once per slot. A long spine is dealt out in blocks, since few groups fit in one task."""
+    """Each group once per slot. A long spine is dealt out in blocks, or one task would expand all of it."""
     blocks = groups.selectExpr("*", f"explode(sequence(0L, {slots}, {_BLOCK})) AS _from").where(f"_from < {slots}")
     if slots > _BLOCK:
         blocks = blocks.repartition(groups.sparkSession.sparkContext.defaultParallelism, *blocks.columns)

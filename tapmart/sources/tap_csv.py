@@ -73,7 +73,7 @@ def scan_csv(spark: SparkSession, path: str, fields: Mapping[str, str] = SOURCE_
 def _layouts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per file: its header, its number of fields, and where each declared field stands (-1 if absent)."""
     headers = lines.where("split_start = 0").groupBy("path").agg(*exprs("min_by(line_text, ordinal) AS header"))
-    restored_name = f"string(unhex(regexp_extract(path, '/{_ORIGIN}=x([0-9A-F]*)/', 1)))"
+    restored_name = f"string(unhex(regexp_extract(path, '/{_ORIGIN}=x([0-9A-F]*)-', 1)))"
     base_name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
     return headers.selectExpr("*", f"{_split_fields(_comparable('header'))} AS names").selectExpr(
         "path",
@@ -165,13 +165,12 @@ def restore_csv_files(lines: DataFrame, folder: str) -> None:
         .where("head.line_id > header.line_id")
         .select("header.*", "file_name", "piece")
     )
-    folders = (f"'x' || hex(file_name) AS {_ORIGIN}", "lpad(piece, 5, '0') AS part")
     (
         parts.unionByName(repeated_headers)
-        .selectExpr(*folders, "line_id", "line_text")
-        .repartition(_ORIGIN, "part")
-        .sortWithinPartitions(_ORIGIN, "part", "line_id")
+        .selectExpr(f"'x' || hex(file_name) || '-' || lpad(piece, 5, '0') AS {_ORIGIN}", "line_id", "line_text")
+        .repartition(_ORIGIN)
+        .sortWithinPartitions(_ORIGIN, "line_id")
         .drop("line_id")
-        .write.partitionBy(_ORIGIN, "part")
+        .write.partitionBy(_ORIGIN)
         .text(folder)
     )

@@ -7,10 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# With these, a few hundred rows take the routes meant for huge inputs: cut groups and salted joins.
+# With these, a few hundred rows take the routes meant for huge inputs: cut groups, salted joins, graph passes.
 TIGHT_LIMITS = {
     "spark.tapmart.pieceRows": 10,
     "spark.tapmart.broadcastBytes": 0,
+    "spark.tapmart.taskEdges": 5,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
