@@ -23,7 +23,8 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet files at ``path`` as a stream with a declared layout.
 
-    A backlog is worked off in batches of ``batch_bytes``, by default a gigabyte for each core.
+    Files must appear whole, as by a rename. A backlog is worked off in batches of ``batch_bytes``, by default a
+    gigabyte for each core.
     """
     # The file source accepts a single file, or a folder that does not exist yet, only as a glob.
     folder, separator, name = str(path).rstrip("/").rpartition("/")

@@ -17,7 +17,7 @@ from tapmart.streaming.feed import FEED_DELIVERIES, start_feed_ingest
 from tapmart.streaming.journeys import CARD_JOURNEYS, merge_legs, start_card_journeys
 from tapmart.streaming.load_quality import LIVE_LOAD_QUALITY, start_load_quality
 from tapmart.streaming.ridership import LIVE_DAILY_RIDERSHIP, start_daily_ridership
-from tests.builders import at
+from tests.builders import at, values
 from tests.comparison import assert_rows, connect
 from tests.faults import stopped_at_commit
 
@@ -72,3 +72,20 @@ def test_a_table_without_saved_progress_is_refused(spark, warehouse, odd_dir):
     arrivals = read_arrivals(spark, table_path(odd_dir, "taps"), DECLARED_TABLES["taps"])
     with pytest.raises(ValueError, match="no saved progress"):
         start_card_journeys(arrivals, warehouse)
+
+
+def test_a_running_stream_picks_up_a_folder_that_appears_later(spark, warehouse, odd_dir, tmp_path):
+    rows, inbox = pq.read_table(table_path(odd_dir, "taps")), tmp_path / "inbox"
+    arrivals = read_arrivals(spark, str(inbox), DECLARED_TABLES["taps"])
+    running = start_load_quality(arrivals, warehouse, interval="200 milliseconds")
+    try:
+        inbox.mkdir()
+        for deliveries in (1, 2):
+            pq.write_table(rows, tmp_path / "upload")
+            (tmp_path / "upload").rename(inbox / f"{deliveries}.parquet")
+            # The first wait may be ended by a poll that began before the file arrived.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert sum(values(warehouse.read(LIVE_LOAD_QUALITY), "row_count")) == deliveries * len(rows)
+    finally:
+        running.stop()
