@@ -24,7 +24,4 @@ PIECE_ROWS = Limit("spark.tapmart.pieceRows", 2_500)
 # The largest measured size at which a lookup table is broadcast.
 BROADCAST_BYTES = Limit("spark.tapmart.broadcastBytes", 64 * 1024 * 1024)
 
-# The most graph edges that one task holds in memory.
-TASK_EDGES = Limit("spark.tapmart.taskEdges", 1_000_000)
-
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -1,132 +1,98 @@
 """PageRank and connected components over edge tables with ``source`` and ``target`` columns.
 
-Both count the edges first, and no task is given more of them than ``spark.tapmart.taskEdges`` allows.
-Every pass is checkpointed, so a lost executor costs one pass at most. The task functions are nested so that
-they travel by value, and executors need only NumPy and pandas, not this package.
+Both are loops of joins and aggregations, the same at every size. Their state is stored in the shared folder
+every few passes, so a lost executor costs those passes at most.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapmart.functions.expressions import exprs, literal
-from tapmart.limits import SHUFFLE_PARTITIONS, TASK_EDGES
-from tapmart.operators.lookup import lookup
-from tapmart.runtime import materialize, materialize_as_table
+from tapmart.runtime import materialize, scratch_tables
+
+_PASSES_PER_TABLE = 6
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Per ``node``: ``weight_out``, ``weight_in`` and its weighted ``rank``. The ranks add up to 1.
 
     ``edges`` has one row per pair with a positive ``weight``. A node without outgoing edges spreads its rank
-    over all nodes, which is the same as normalising the solution of ``x = 1 + damping * flow(x)``.
-
-    That system is solved by block Jacobi iteration. Nodes are hashed into blocks; in each pass a task settles
-    the mass that circulates inside its block, and a join hands what crosses blocks to the next pass. The
-    largest mass still pending bounds the relative error of every rank, so it is the stopping rule.
+    over all nodes, which is the same as normalising the solution of ``mass = 1 + damping * inflow(mass)``.
+    The largest change of a mass in one pass bounds the relative error of every mass, so it is the stopping rule.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank needs 0 <= damping < 1 and a positive tolerance.")
-    edges = materialize(edges)
-    blocks = max(math.ceil(edges.count() / TASK_EDGES.of(edges.sparkSession)), 1)
-    nodes = materialize(
-        edges.selectExpr("stack(2, source, bigint(weight), 0L, target, 0L, bigint(weight)) AS (node, out, in)")
-        .groupBy("node")
-        .agg(*exprs("sum(out) AS weight_out", "sum(in) AS weight_in"))
-        .selectExpr("*", f"pmod(xxhash64(node), {blocks}) AS block", "0D AS mass", "1D AS pending")
-    )
-    placed = edges.selectExpr("*", f"pmod(xxhash64(source), {blocks}) AS block")
-    stays_inside = f"block = pmod(xxhash64(target), {blocks})"
-    inner, crossing = placed.where(stays_inside), placed.where(f"NOT {stays_inside}")
-
-    nodes = materialize(_settle_blocks(nodes, inner, blocks, damping))
-    while blocks > 1:
-        nodes = materialize(_hand_over(nodes, crossing, damping))
-        if nodes.agg(F.max("pending")).first()[0] <= tolerance:
-            break
-        nodes = materialize(_settle_blocks(nodes, inner, blocks, damping))
-    rank = F.col("mass") / nodes.agg(F.sum("mass")).scalar()
-    return nodes.select("node", "weight_out", "weight_in", rank.alias("rank"))
-
-
-def _settle_blocks(nodes: DataFrame, inner: DataFrame, blocks: int, damping: float) -> DataFrame:
-    """Run the pending mass through each block's own edges. ``pending`` becomes all that passed a node."""
-
-    def settle(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(members["node"])
-        source, target = index.get_indexer(links["source"]), index.get_indexer(links["target"])
-        share = damping * links["weight"].to_numpy(float) / members["weight_out"].to_numpy(float)[source]
-        passed = moving = members["pending"].to_numpy(float)
-        while moving.max() > 1e-12:
-            moving = np.bincount(target, moving[source] * share, len(members))
-            passed = passed + moving
-        return members.assign(mass=members["mass"] + passed, pending=passed)
-
-    tasks = min(blocks, SHUFFLE_PARTITIONS.of(nodes.sparkSession))
-    by_block = [rows.repartition(tasks, "block").groupBy("block") for rows in (nodes, inner)]
-    return by_block[0].cogroup(by_block[1]).applyInPandas(settle, nodes.schema.toNullable())
-
-
-def _hand_over(nodes: DataFrame, crossing: DataFrame, damping: float) -> DataFrame:
-    """Make each node's ``pending`` what reaches it from other blocks."""
-    senders = nodes.where("weight_out > 0").selectExpr("node AS source", "pending / weight_out AS per_weight")
-    arriving = (
-        lookup(crossing, senders, "source", "inner")
+    with scratch_tables(edges.sparkSession, "page-rank") as keep:
+        edges = keep(edges.select("source", "target", "weight"))
+        nodes = keep(
+            edges.selectExpr("stack(2, source, bigint(weight), 0L, target, 0L, bigint(weight)) AS (node, out, in)")
+            .groupBy("node")
+            .agg(*exprs("sum(out) AS weight_out", "sum(in) AS weight_in"))
+        )
+        shares = edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+            "source AS node", "target", f"{literal(float(damping))} * weight / weight_out AS share"
+        )
+        # A loop that carries nothing keeps every node in each pass and tells it what its mass was before.
+        links = keep(shares.union(nodes.selectExpr("node", "node AS target", "0D AS share")))
+
+        masses, change = nodes.selectExpr("node", f"{literal(1 / (1 - damping))} AS mass"), float("inf")
+        while change > tolerance:
+            for _ in range(_PASSES_PER_TABLE):
+                masses = _after_one_pass(masses, links)
+            masses = keep(masses)
+            change = masses.selectExpr("coalesce(max(abs(mass - earlier_mass)), 0D)").first()[0]
+
+        rank = F.col("mass") / masses.agg(F.sum("mass")).scalar()
+        return materialize(nodes.join(masses, "node").select("node", "weight_out", "weight_in", rank.alias("rank")))
+
+
+def _after_one_pass(masses: DataFrame, links: DataFrame) -> DataFrame:
+    """One shuffle: the sums are already placed for the next join, and the shuffled links are reused."""
+    return (
+        links.join(masses.hint("shuffle_hash"), "node")
         .groupBy(F.col("target").alias("node"))
-        .agg(*exprs(f"{literal(float(damping))} * sum(weight * per_weight) AS pending"))
+        .agg(*exprs("max(if(node = target, mass, NULL)) AS earlier_mass", "1 + sum(share * mass) AS mass"))
     )
-    return nodes.drop("pending").join(arriving, "node", "left").fillna({"pending": 0.0})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Per ``node`` on an edge: ``component``, a label that exactly the nodes joined to it share.
+    """Per ``node`` on an edge: ``component``, one of the nodes joined to it and the same for all of them.
 
-    While the graph is too large for one task it is contracted: every node joins the neighbour with the lowest
-    hash, which removes a constant share of the nodes per pass however long the chains are (Lacki, Mirrokni
-    and Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+    The graph is contracted until no edge remains: every node joins the one with the lowest hash within two
+    steps. That ends a star at once and removes a constant share of any chain per pass (Lacki, Mirrokni and
+    Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
-    edges = materialize(edges.select("source", "target"))
-    limit = TASK_EDGES.of(edges.sparkSession)
-    merges: list[DataFrame] = []
-    while edges.count() > limit:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize_as_table(_contracted(edges, merges[-1]))
+    with scratch_tables(edges.sparkSession, "components") as keep:
+        edges = keep(edges.select("source", "target"))
+        merges: list[DataFrame] = []
+        while not merges or not edges.isEmpty():
+            merges.append(keep(_merge_targets(edges, seed=len(merges))))
+            edges = keep(_contracted(edges, merges[-1]))
 
-    labels = materialize(_label_small_graph(edges))
-    for merged in reversed(merges):
-        labelled = lookup(merged, labels.withColumnRenamed("node", "merged_into"), "merged_into")
-        labels = materialize(labelled.selectExpr("node", "coalesce(component, merged_into) AS component"))
-    return labels
+        labels = merges.pop().toDF("node", "component")
+        for merged in reversed(merges):
+            labelled = merged.join(labels.toDF("merged_into", "component"), "merged_into", "left")
+            labels = labelled.selectExpr("node", "coalesce(component, merged_into) AS component")
+        return materialize(labels)
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64(source, {seed}) <= xxhash64(target, {seed}), source, target)"
-    offers = edges.selectExpr("explode(array(source, target)) AS node", f"{lower_end} AS offer")
-    return offers.groupBy("node").agg(*exprs(f"min_by(offer, (xxhash64(offer, {seed}), offer)) AS merged_into"))
+    lowest = F.expr(f"min_by(offer, xxhash64(offer, {seed}))")
+    arcs = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    offers = arcs.selectExpr("neighbour", "explode(array(node, neighbour)) AS offer")
+    within_one_step = offers.groupBy("neighbour").agg(lowest.alias("offer"))
+    # Joining by another key than the one grouped by lets adaptive execution split a hub's arcs.
+    passed_on = arcs.withColumn("via", F.struct("neighbour")).join(
+        within_one_step.select(F.struct("neighbour").alias("via"), "offer"), "via"
+    )
+    return passed_on.groupBy("node").agg(lowest.alias("merged_into"))
 
 
 def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     for end in ("source", "target"):
-        edges = lookup(edges, merged.toDF(end, f"merged_{end}"), end)
+        edges = edges.join(merged.toDF(end, f"merged_{end}"), end)
     ends = "merged_source, merged_target"
     apart = edges.where("merged_source <> merged_target")
     return apart.selectExpr(f"least({ends}) AS source", f"greatest({ends}) AS target").distinct()
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(links: pd.DataFrame) -> pd.DataFrame:
-        codes, names = pd.factorize(pd.concat([links["source"], links["target"]]), sort=True)
-        ends, root = codes.reshape(2, -1), np.arange(len(names))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        return pd.DataFrame({"node": names, "component": names[root]})
-
-    kind = edges.schema["source"].dataType.simpleString()
-    return edges.groupBy().applyInPandas(label, f"node {kind}, component {kind}")

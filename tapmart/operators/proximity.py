@@ -71,10 +71,13 @@ def proximity_clusters(points: DataFrame, key: str, radius_km: float) -> DataFra
 
 
 def _cell_links(places: DataFrame, radius_km: float, deepest: int) -> Iterator[DataFrame]:
-    """The pairs of cells that have two points in range, as one table per depth of division."""
+    """The pairs of cells that have two points in range, as one table per depth of division.
+
+    The deepest boxes cannot be divided, so all their places are tried and no pair stays undecided.
+    """
     undecided = None
     for depth in range(deepest + 1):
-        boxes = materialize(_boxes(places, depth))
+        boxes = materialize(_boxes(places, depth, every_place=depth == deepest))
         pairs = _nearby_cells(boxes) if undecided is None else _divided(undecided, boxes)
         tried = materialize(
             pairs.where(_could_be_in_range(depth)).select(
@@ -91,13 +94,13 @@ def _cell_links(places: DataFrame, radius_km: float, deepest: int) -> Iterator[D
         undecided = unfinished.join(links.distinct(), ["source", "target"], "left_anti")
 
 
-def _boxes(places: DataFrame, depth: int) -> DataFrame:
+def _boxes(places: DataFrame, depth: int, every_place: bool) -> DataFrame:
     """Each occupied box at this depth with its cell and the places that are tried for it."""
     corner = ", ".join(f"floor({axis} * {2 ** (_SPLIT_BITS * depth)}) AS {axis}" for axis in _AXES)
     return (
         places.selectExpr("cell", f"struct({corner}) AS box", "struct(lat, lon) AS place")
         .selectExpr("*", "row_number() OVER (PARTITION BY cell, box ORDER BY xxhash64(place), place) AS turn")
-        .where(f"turn <= {_PLACES_TRIED_PER_BOX}")
+        .where(f"{every_place} OR turn <= {_PLACES_TRIED_PER_BOX}")
         .groupBy("cell", "box")
         .agg(F.collect_list("place").alias("places"))
     )

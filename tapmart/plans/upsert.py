@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapmart.operators.lookup import lookup
 from tapmart.operators.ranking import deduplicate
-from tapmart.runtime import concurrently, materialize_as_table
+from tapmart.runtime import Keep, concurrently, scratch_tables
 from tapmart.sources.schemas import SOURCE_FIELDS
 from tapmart.sources.tables import Warehouse, distinct_dates
 
@@ -37,23 +37,19 @@ class CurrentTransactions:
         Stored rows remember their version, so deliveries may be merged in any order and any number of times.
         """
         deliveries = feed.select(*SOURCE_FIELDS, "revision", "delivery_no")
-        concurrently(
-            self.spark,
-            [
-                lambda: self._apply(deliveries.where("trans_id IS NOT NULL")),
-                lambda: self._set_aside(deliveries.where("trans_id IS NULL")),
-            ],
-        )
+        with scratch_tables(self.spark, "upsert") as keep:
+            self._apply(deliveries.where("trans_id IS NOT NULL"), keep)
+        self._set_aside(deliveries.where("trans_id IS NULL"))
 
     def read(self) -> DataFrame:
         """The current row of every transaction."""
         return self.table.read().select(*SOURCE_FIELDS, "revision", "action")
 
-    def _apply(self, deliveries: DataFrame) -> None:
+    def _apply(self, deliveries: DataFrame, keep: Keep) -> None:
         """Find the real changes from the table's key columns, then rewrite only the dates that they touch."""
         offers = deduplicate(deliveries, "trans_id", [F.desc_nulls_last("revision"), F.desc("delivery_no")])
         stored = self.table.read().selectExpr("trans_id", "struct(revision, delivery_no, action, trip_date) AS stored")
-        changes = materialize_as_table(
+        changes = keep(
             # The table grows, and its compressed key columns would look small enough to broadcast.
             offers.join(stored.hint("merge"), "trans_id", "left")
             # Structs compare field by field with null lowest, and a row from the export has neither field.

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import itertools
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlsplit
 
@@ -16,8 +18,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
+Keep = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_lock = threading.Lock()
 
@@ -56,15 +60,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """As :func:`materialize`, but in Parquet: slower to start, yet readable by column and of known size.
-
-    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop that joins a
-    result to itself the number soon has millions of digits and planning stalls.
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings for the length of a ``with`` block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """A function that stores one step of a job as a Parquet table in the shared folder and reads it back.
+
+    Unlike a checkpoint, such a table can be read by column and has a known size. A step's shuffle files are
+    released as soon as it is stored, and the tables when the ``with`` block ends, so a job's disk use is that
+    of its largest step. Pass whatever must outlive the block through :func:`materialize`.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, purpose)
+    numbers = itertools.count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/step-{next(numbers)}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        with session_settings(spark, {_RELEASE_SHUFFLES: True}):
+            yield keep
+    finally:
+        made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,4 +1,4 @@
-"""Listing folders and keeping small text files on any file system that Spark can reach."""
+"""Listing folders and keeping small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -43,11 +43,14 @@ class Location:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
         target, draft = self._resolve(name), self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

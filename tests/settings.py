@@ -1,31 +1,8 @@
-"""Changing session settings for a while."""
+"""Session settings that tests share."""
 
-from __future__ import annotations
-
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import SparkSession
-
-# With these, a few hundred rows take the routes meant for huge inputs: cut groups, salted joins, graph passes.
+# With these, a few hundred rows take the routes meant for huge inputs: cut groups and salted joins.
 TIGHT_LIMITS = {
     "spark.tapmart.pieceRows": 10,
     "spark.tapmart.broadcastBytes": 0,
-    "spark.tapmart.taskEdges": 5,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -71,8 +71,7 @@ def test_no_trips_give_no_ranks(spark, empty_dir):
     assert stop_flow_rank(spark, empty_dir).collect() == []
 
 
-def test_page_rank_over_several_blocks(table, configure):
-    configure({"spark.tapmart.taskEdges": 40})
+def test_page_rank_with_a_hub_loops_and_dead_ends(table):
     draw = random.Random(2)
     pairs = {(draw.choice([0, draw.randrange(30)]), draw.randrange(45)) for _ in range(130)}
     edges = [(source, target, draw.randint(1, 50)) for source, target in sorted(pairs)]
@@ -80,9 +79,7 @@ def test_page_rank_over_several_blocks(table, configure):
     assert {row[0]: row[1:] for row in ranks.collect()} == power_iteration(edges, 0.6)
 
 
-@pytest.mark.parametrize("task_edges", [10, 10_000])
-def test_components_of_a_long_chain_a_star_and_loose_ends(table, configure, task_edges):
-    configure({"spark.tapmart.taskEdges": task_edges})
+def test_components_of_a_long_chain_a_star_and_loose_ends(table):
     chain, star = [(n, n + 1) for n in range(200)], [(300, n) for n in range(301, 400)]
     links = [*chain, *star, (500, 501), (501, 500), (7000, 7000)]
     labels = dict(connected_components(table("source int, target int", *links)).collect())
@@ -90,8 +87,7 @@ def test_components_of_a_long_chain_a_star_and_loose_ends(table, configure, task
     assert lowest == lowest_reachable({node for link in links for node in link}, links)
 
 
-def test_a_chain_that_takes_many_passes_is_one_component(spark, configure):
-    configure({"spark.tapmart.taskEdges": 1})
+def test_a_chain_that_takes_many_passes_is_one_component(spark):
     labels = connected_components(spark.range(20_000).selectExpr("id AS source", "id + 1 AS target"))
     assert_rows(labels.groupBy("component").count().drop("component"), [(20_001,)])
 

@@ -9,8 +9,9 @@ import pytest
 
 from tapmart.queries.equivalents import equivalent_sql, has_equivalent_sql
 from tapmart.queries.listing import ready_made_queries
+from tapmart.runtime import session_settings
 from tests.comparison import assert_matches_sql, physical_plan
-from tests.settings import TIGHT_LIMITS, session_settings
+from tests.settings import TIGHT_LIMITS
 
 QUERIES = ready_made_queries()
 EXACT = [name for name in QUERIES if has_equivalent_sql(name)]
