@@ -34,10 +34,12 @@ from tapmart.llm.workers import chunk_slices, text_function, unpack_rows
 from tapmart.operators.union import union_all
 from tapmart.runtime import Keep, materialize, scratch_tables
 
-# A group with more distinct snippets than this is divided before its suffixes are sorted.
-GROUP_SNIPPETS = Limit("spark.tapmart.groupSnippets", 4_000)
+# A group with more distinct snippets than this is divided before its suffixes are sorted. One of this size takes
+# about a second and 150 MB, which is less than dividing it would.
+GROUP_SNIPPETS = Limit("spark.tapmart.groupSnippets", 2**14)
 
 _PICKED_BYTES = 4
+_SNIPPETS_PER_BUCKET = 6_000
 _SUFFIXES_PER_SORT = 4_000
 _RANGES = "place long, text_hash long, start long, end long"
 _RESULT = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
@@ -60,7 +62,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFra
         texts, schema = keep(distinct_texts(docs)), f"{_RANGES}, lead int, snippet binary"
         found = keep(map_with_occurrences(docs, texts, shape.fingerprints, 2 / shape.leads, shape.suspects, schema))
         groups = union_all(_sort_groups(found.where("snippet IS NOT NULL"), shape, keep))
-        buckets = max(math.ceil(groups.count() / GROUP_SNIPPETS.of(docs.sparkSession)), 1)
+        buckets = max(math.ceil(groups.count() / _SNIPPETS_PER_BUCKET), 1)
         firsts = (
             groups.withColumn("bucket", F.pmod("core", F.lit(buckets)))
             .groupBy("bucket")
