@@ -190,14 +190,13 @@ class _Join:
         """
         size = CELL_SHINGLES.of(members.sparkSession)
         weights = members.selectExpr("text_id", "party", "n_shingles + 100 AS weight")
-        visits = self._keep(visits.join(weights.drop("party"), "text_id"))
-        shifts = visits.groupBy("party").agg(F.ceil(F.sum("weight") / size).alias("shifts"))
-        tiles = weights.groupBy("party").agg(F.ceil(F.sum("weight") / size).alias("tiles"))
+        visitors = visits.join(weights.drop("party"), "text_id").withColumn("is_visitor", F.lit(True))
+        seats = self._keep(visitors.unionByName(weights.withColumn("is_visitor", F.lit(False))))
+        shifts, tiles = (f"ceil(sum(weight) FILTER (WHERE {side}) / {size})" for side in ("is_visitor", "!is_visitor"))
+        grids = seats.groupBy("party").agg(*exprs(f"{shifts} AS shifts", f"{tiles} AS tiles")).where("shifts > 0")
         cell = "if(is_visitor, other * shifts + own, own * shifts + other) AS cell"
         seats = (
-            weights.withColumn("is_visitor", F.lit(False))
-            .unionByName(visits.withColumn("is_visitor", F.lit(True)))
-            .join(self._keep(shifts.join(tiles, "party")), "party")
+            seats.join(self._keep(grids), "party")
             .selectExpr(
                 "*",
                 "pmod(xxhash64(text_id), if(is_visitor, shifts, tiles)) AS own",

@@ -8,6 +8,11 @@ one deleted token on a segment with two.
 
 A set is *indexed* in its own band, under its segments and their one-deletion neighbourhoods. It *probes* every
 band that could hold a partner no larger than itself, and puts its units where they bring the fewest candidates.
+
+A passage that many sets share makes *crowded* signatures, whose lists would pair all those sets with one another.
+Only sets that consist of almost nothing else are listed there. Any other set must share one of its rarest tokens
+with each larger partner, so it is listed under those instead, and whoever probes a crowded signature looks up its
+own rarest tokens as well. No link is lost either way.
 """
 
 from __future__ import annotations
@@ -31,9 +36,9 @@ class _Partition:
 
     segment_of: np.ndarray
     signatures: np.ndarray
-    # Per token: the signature of its segment without it, and whether another set could hold what then remains.
+    # Per token: the signature of its segment without it, and how many other sets hold the rarest token left.
     deletions: np.ndarray
-    deletion_is_shared: np.ndarray
+    deletion_costs: np.ndarray
     # Per segment: how many other sets hold its rarest and its second rarest token.
     costs: np.ndarray
 
@@ -50,19 +55,22 @@ class _Partition:
         costs = np.full((2, segments), _UNSELECTIVE)
         costs[0, segment[firsts]], costs[1, segment[seconds]] = holders[firsts], holders[seconds]
 
-        rest_is_shared = np.where(others == 0, costs[1, segment_of], costs[0, segment_of]) > 0
-        return cls(segment_of, signatures, signatures[segment_of] - tokens, rest_is_shared, costs)
+        rarest, second = costs[:, segment_of]
+        deletion_costs = np.where(others == rarest, second, rarest)
+        return cls(segment_of, signatures, signatures[segment_of] - tokens, deletion_costs, costs)
 
 
 @dataclass(frozen=True)
 class SegmentScheme:
     """Signatures such that, of two sets at or above ``threshold``, the larger probes one that the other indexed.
 
-    A set is given as its distinct token hashes and, for each, about how many ``others`` hold it; that may be zero
-    only if none does. Signatures that include such a token could match nothing, and are left out.
+    A set is given as its distinct token hashes and, for each, about how many ``others`` hold it. That number
+    must be the same in every set, and zero only if none does: signatures that include such a token could match
+    nothing, and are left out. A signature is crowded if more than ``crowd`` others hold each of its tokens.
     """
 
     threshold: Fraction
+    crowd: int = 64
 
     def smallest_partner(self, size: int) -> int:
         """The fewest tokens that a set of this size shares with any similar set."""
@@ -75,8 +83,15 @@ class SegmentScheme:
     def indexed(self, tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The signatures under which a set can be found."""
         parts = self._partition(tokens, others, len(tokens).bit_length())
-        whole, deleted = parts.signatures[parts.costs[0] > 0], parts.deletions[parts.deletion_is_shared]
-        return np.concatenate([whole, deleted ^ _AFTER_DELETION]).view(np.int64)
+        signatures = np.concatenate([parts.signatures, parts.deletions ^ _AFTER_DELETION])
+        costs = np.concatenate([parts.costs[0], parts.deletion_costs])
+        is_listed, is_crowded = costs > 0, self._is_crowded(costs)
+        if is_crowded.any():
+            rarest = _rarest(tokens, others, math.ceil(2 * self.threshold / (1 + self.threshold) * len(tokens)))
+            if others[rarest[-1]] <= self.crowd:
+                instead = tokens[rarest[others[rarest] > 0]]
+                return np.concatenate([signatures[is_listed & ~is_crowded], instead]).view(np.int64)
+        return signatures[is_listed].view(np.int64)
 
     def probed(self, tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The signatures that a set looks up."""
@@ -85,13 +100,21 @@ class SegmentScheme:
             parts = self._partition(tokens, others, band)
             differing = (size + min(size, 2**band - 1)) * (1 - self.threshold) // (1 + self.threshold)
             units = _allocate(parts.costs, differing + 1)
-            is_shared = parts.costs[0] > 0
+            deleted = units[parts.segment_of] == 2
             lookups += [
-                parts.signatures[is_shared & (units >= 1)],
-                parts.signatures[is_shared & (units == 2)] ^ _AFTER_DELETION,
-                parts.deletions[parts.deletion_is_shared & (units[parts.segment_of] == 2)],
+                (parts.signatures[units >= 1], parts.costs[0, units >= 1]),
+                (parts.signatures[units == 2] ^ _AFTER_DELETION, parts.costs[0, units == 2]),
+                (parts.deletions[deleted], parts.deletion_costs[deleted]),
             ]
-        return np.concatenate(lookups).view(np.int64)
+        signatures, costs = map(np.concatenate, zip(*lookups))
+        if not self._is_crowded(costs).any():
+            return signatures[costs > 0].view(np.int64)
+        rarest = _rarest(tokens, others, self.smallest_partner(size))
+        besides = tokens[rarest[(others[rarest] > 0) & (others[rarest] <= self.crowd)]]
+        return np.concatenate([signatures[costs > 0], besides]).view(np.int64)
+
+    def _is_crowded(self, costs: np.ndarray) -> np.ndarray:
+        return (costs > self.crowd) & (costs != _UNSELECTIVE)
 
     def _partition(self, tokens: np.ndarray, others: np.ndarray, band: int) -> _Partition:
         """Band ``b`` holds the sizes of ``b`` bits, and has one segment more than its sets can differ in tokens."""
@@ -103,3 +126,8 @@ def _allocate(costs: np.ndarray, units: int) -> np.ndarray:
     """The units per segment at the least total cost. A second unit never costs less than the first, so greed wins."""
     cheapest = np.argsort(costs.ravel(), kind="stable")[:units]
     return np.bincount(cheapest % costs.shape[1], minlength=costs.shape[1])
+
+
+def _rarest(tokens: np.ndarray, others: np.ndarray, overlap: int) -> np.ndarray:
+    """The positions, rarest first, of just enough tokens to include the rarest of any ``overlap`` of them."""
+    return np.lexsort((tokens, others))[: len(tokens) - overlap + 1]

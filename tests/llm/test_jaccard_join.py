@@ -35,8 +35,9 @@ def drifting_sets(draw: random.Random, count: int, largest: int) -> list[frozens
 
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(1, 2), Fraction(3, 4), Fraction(9, 10), Fraction(1)])
-def test_every_similar_pair_shares_a_signature(threshold):
-    sets, scheme = sorted(drifting_sets(random.Random(3), 500, 40), key=len), SegmentScheme(threshold)
+@pytest.mark.parametrize("crowd", [0, 3, 8, 20, 1_000])
+def test_every_similar_pair_shares_a_signature(threshold, crowd):
+    sets, scheme = sorted(drifting_sets(random.Random(3), 500, 40), key=len), SegmentScheme(threshold, crowd)
     holders = Counter(itertools.chain.from_iterable(sets))
     described = [(mix(np.array(list(own), np.uint64) + 1), np.array([holders[n] - 1 for n in own])) for own in sets]
     indexed, probed = ([set(side(*own).tolist()) for own in described] for side in (scheme.indexed, scheme.probed))
@@ -47,12 +48,20 @@ def test_every_similar_pair_shares_a_signature(threshold):
 
 
 def test_probes_avoid_the_segments_of_a_passage_that_everyone_shares():
-    scheme, others = SegmentScheme(Fraction(3, 4)), np.array([50_000] * 60 + [1] * 140)
+    scheme, others = SegmentScheme(Fraction(3, 4), crowd=60_000), np.array([50_000] * 60 + [1] * 140)
     one, another = (mix(np.array([*range(1, 61), *range(own, own + 140)], np.uint64)) for own in (1_000, 2_000))
     assert set(scheme.indexed(one, others)) & set(scheme.indexed(another, others))
     assert not set(scheme.probed(one, others)) & set(scheme.indexed(another, others))
 
 
+def test_sets_that_share_only_a_crowded_passage_do_not_become_candidates():
+    others = np.array([50_000] * 160 + [1] * 40)
+    one, another = (mix(np.array([*range(1, 161), *range(own, own + 40)], np.uint64)) for own in (1_000, 2_000))
+    for crowd, meet in [(60_000, True), (64, False)]:
+        scheme = SegmentScheme(Fraction(3, 4), crowd)
+        assert bool(set(scheme.probed(one, others)) & set(scheme.indexed(another, others))) == meet
+
+
 def test_awkward_rows_and_a_crowd_of_near_copies_in_many_small_cells(spark, tight_limits, configure):
     configure({"spark.tapmart.cellShingles": 2_000, "spark.tapmart.blockBytes": 30_000})
     draw = random.Random(5)
