@@ -41,15 +41,12 @@ def _rounded(mart: DataFrame, **decimals: int) -> DataFrame:
     return mart.withColumns({name: round_half_away(name, places) for name, places in decimals.items()})
 
 
-def daily_ridership(trips: DataFrame, greatest: Sequence[str] = ()) -> DataFrame:
-    """Trips, revenue and riders per day and corridor. Here a trip is complete if it has an exit stop.
-
-    ``greatest`` names further columns, such as a load number, whose maximum to report.
-    """
+def daily_ridership(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and riders per day and corridor. Here a trip is complete if it has an exit stop."""
     mart = _roll_up(
         trips,
         keys=["trip_date", "corridor_id"],
-        detail=["corridor_name", *greatest],
+        detail=["corridor_name"],
         subtotals=["count_if(has_tap_out) AS complete", "sum(pay_amount) AS revenue", "count(pay_amount) AS fares"],
         measures=[
             "max(corridor_name) AS corridor_name",
@@ -59,7 +56,6 @@ def daily_ridership(trips: DataFrame, greatest: Sequence[str] = ()) -> DataFrame
             "sum(revenue) AS total_revenue",
             "try_divide(sum(revenue), sum(fares)) AS avg_fare",
             "sum(riders) AS unique_riders",
-            *(f"max({name}) AS {name}" for name in greatest),
         ],
     )
     return _rounded(mart, avg_fare=2)

@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapmart.models.marts import daily_ridership
+from tapmart.functions.expressions import exprs
+from tapmart.functions.numeric import round_half_away
 from tapmart.models.staging import stage_transactions
 from tapmart.models.trips import with_time_slot
-from tapmart.sources.tables import Warehouse
+from tapmart.operators.lookup import lookup
+from tapmart.operators.union import union_all
+from tapmart.runtime import materialize
+from tapmart.sources.tables import Dates, Warehouse, distinct_dates
+
+_KEY = ("trip_date", "corridor_id")
 
 
 def mart_inputs(taps: DataFrame) -> DataFrame:
@@ -20,13 +26,14 @@ def mart_inputs(taps: DataFrame) -> DataFrame:
 class IncrementalDailyMart:
     """The daily mart, stored by date, with the number of the last load that changed each row.
 
-    Exact rider counts cannot be added up across loads. So the few columns that the mart needs are kept by
-    date as well, and a load recomputes just the dates that it touches, however old they are.
+    A load's subtotals are added to the stored rows of the dates that it touches, however old they are, so no trip
+    is aggregated twice. Riders add up too, because a card counts only in the load that first shows it on a corridor
+    and day. Those first sightings are all that is kept of the trips.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "mart_daily_incremental") -> None:
         self.mart = warehouse.table(name, partition_by="trip_date")
-        self.trips = warehouse.table(f"{name}_trips", partition_by="trip_date")
+        self.sightings = warehouse.table(f"{name}_sightings", partition_by="trip_date")
 
     def apply_load(self, taps: DataFrame, load_no: int) -> None:
         """Add a load of raw taps. Applying a number again changes nothing, or finishes a load cut short."""
@@ -36,11 +43,56 @@ class IncrementalDailyMart:
         """As :meth:`apply_load`, for a load that has been through :func:`mart_inputs`."""
         if self.mart.holds_batch(load_no):
             return
-        self.trips.append(trips.withColumn("last_load", F.lit(load_no)), batch=load_no)
-        dates = self.trips.dates_of_batch(load_no)
-        refreshed = daily_ridership(self.trips.read(dates), greatest=["last_load"])
-        self.mart.replace_dates(refreshed, dates, batch=load_no)
+        dates = distinct_dates(trips, "trip_date") if self.sightings.exists() else None
+        if not self.sightings.holds_batch(load_no):
+            self.sightings.append(self._unseen(trips, dates).withColumn("first_load", F.lit(load_no)), load_no)
+        new_riders = self.sightings.read(dates).where(F.col("first_load") == load_no)
+        subtotals = [
+            _subtotals(trips).withColumn("last_load", F.lit(load_no)),
+            new_riders.groupBy(*_KEY).agg(*exprs("count(1) AS unique_riders")),
+            *([self.mart.read(dates)] if self.mart.exists() else []),
+        ]
+        self.mart.replace_dates(_added_up(union_all(subtotals)), dates or (), load_no)
 
     def read(self) -> DataFrame:
         """The mart as of the last complete load."""
-        return self.mart.read()
+        return self.mart.read().drop("fares")
+
+    def _unseen(self, trips: DataFrame, dates: Dates | None) -> DataFrame:
+        """The load's sightings that are not stored yet. The stored ones are filtered by the load's, not shuffled."""
+        sightings = trips.where("card_id IS NOT NULL").select(*_KEY, "card_id").distinct()
+        if not dates:
+            return sightings
+        # One struct as the join key lets null dates match each other.
+        sighting = F.struct(*sightings.columns).alias("sighting")
+        offered = materialize(sightings.select(sighting))
+        known = materialize(lookup(self.sightings.read(dates).select(sighting), offered, "sighting", "left_semi"))
+        return offered.join(known, "sighting", "left_anti").select("sighting.*")
+
+
+def _subtotals(trips: DataFrame) -> DataFrame:
+    return trips.groupBy(*_KEY, "corridor_name").agg(
+        *exprs(
+            "count(1) AS total_trips",
+            "count_if(has_tap_out) AS complete_trips",
+            "sum(pay_amount) AS total_revenue",
+            "count(pay_amount) AS fares",
+        )
+    )
+
+
+def _added_up(subtotals: DataFrame) -> DataFrame:
+    mart = subtotals.groupBy(*_KEY).agg(
+        *exprs(
+            "max(corridor_name) AS corridor_name",
+            "sum(total_trips) AS total_trips",
+            "sum(complete_trips) AS complete_trips",
+            "sum(total_trips - complete_trips) AS incomplete_trips",
+            "sum(total_revenue) AS total_revenue",
+            "try_divide(sum(total_revenue), sum(fares)) AS avg_fare",
+            "coalesce(sum(unique_riders), 0) AS unique_riders",
+            "max(last_load) AS last_load",
+            "sum(fares) AS fares",
+        )
+    )
+    return mart.withColumn("avg_fare", round_half_away("avg_fare", 2))

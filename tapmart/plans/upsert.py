@@ -16,18 +16,21 @@ class CurrentTransactions:
     """A table with one row per ``trans_id``, stored by trip date, and a quarantine for rows without an id.
 
     ``action`` tells whether a row was ``kept`` from the export, ``updated`` by the feed or ``inserted`` by it.
+
+    A merge only appends its changes, as pending rows that readers prefer to the settled ones. So its cost follows
+    the feed, and :meth:`compact` can rewrite the touched dates whenever it suits.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "current_transactions") -> None:
         self.spark = warehouse.spark
-        self.table = warehouse.table(name, partition_by="trip_date")
+        self.table = warehouse.table(name, partition_by=["layer", "trip_date"])
         self.quarantine = warehouse.table(f"{name}_quarantine")
 
     def initialize(self, taps: DataFrame) -> None:
         """Start over from an export, in which a transaction's last line counts."""
         exported = taps.selectExpr(*SOURCE_FIELDS, "int(NULL) AS revision", "bigint(NULL) AS delivery_no", "line_no")
         latest = deduplicate(exported.where("trans_id IS NOT NULL"), "trans_id", [F.desc("line_no")])
-        current = latest.selectExpr("* EXCEPT (line_no)", "'kept' AS action", "date(tap_in_time) AS trip_date")
+        current = _in_layer(latest.selectExpr("* EXCEPT (line_no)", "'kept' AS action"), "settled")
         unidentified = exported.where("trans_id IS NULL")
         concurrently(self.spark, [lambda: self.table.replace(current), lambda: self.quarantine.replace(unidentified)])
 
@@ -43,30 +46,47 @@ class CurrentTransactions:
 
     def read(self) -> DataFrame:
         """The current row of every transaction."""
-        return self.table.read().select(*SOURCE_FIELDS, "revision", "action")
+        return _current(self.table.read()).select(*SOURCE_FIELDS, "revision", "action")
+
+    def compact(self) -> None:
+        """Settle the pending rows, rewriting only the dates that hold some version of their transactions."""
+        stored = self.table.read()
+        versions = lookup(stored, stored.where("layer = 'pending'").select("trans_id"), "trans_id", "left_semi")
+        if dates := distinct_dates(versions, "trip_date"):
+            self.table.replace_dates(_in_layer(_current(self.table.read(dates)), "settled"), dates)
 
     def _apply(self, deliveries: DataFrame, keep: Keep) -> None:
-        """Find the real changes from the table's key columns, then rewrite only the dates that they touch."""
-        offers = deduplicate(deliveries, "trans_id", [F.desc_nulls_last("revision"), F.desc("delivery_no")])
-        stored = self.table.read().selectExpr("trans_id", "struct(revision, delivery_no, action, trip_date) AS stored")
-        changes = keep(
+        """Append the real changes. The table's key columns are filtered by the feed's ids before any shuffle."""
+        offers = keep(_latest_versions(deliveries))
+        versions = self.table.read().select("trans_id", "revision", "delivery_no", "action")
+        concerned = _latest_versions(lookup(versions, offers.select("trans_id"), "trans_id", "left_semi"))
+        stored = concerned.selectExpr("trans_id", "struct(revision, delivery_no, action) AS stored")
+        action = "if(stored.action IN ('kept', 'updated'), 'updated', 'inserted') AS action"
+        changes = (
             # The table grows, and its compressed key columns would look small enough to broadcast.
             offers.join(stored.hint("merge"), "trans_id", "left")
             # Structs compare field by field with null lowest, and a row from the export has neither field.
             .where("(revision, delivery_no) > (stored.revision, stored.delivery_no)")
-            .selectExpr(
-                *deliveries.columns,
-                "if(stored.action IN ('kept', 'updated'), 'updated', 'inserted') AS action",
-                "date(tap_in_time) AS trip_date",
-                "if(stored IS NULL, date(tap_in_time), stored.trip_date) AS earlier_date",
-            )
+            .selectExpr(*deliveries.columns, action)
         )
-        if dates := distinct_dates(changes, "trip_date", "earlier_date"):
-            unchanged = lookup(self.table.read(dates), changes.select("trans_id"), "trans_id", "left_anti")
-            self.table.replace_dates(unchanged.unionByName(changes.drop("earlier_date")), dates)
+        self.table.append(_in_layer(changes, "pending"))
 
     def _set_aside(self, deliveries: DataFrame) -> None:
         known = self.quarantine.read()
         known_numbers = known.where("delivery_no IS NOT NULL").select("delivery_no")
         new = deliveries.distinct().join(known_numbers, "delivery_no", "left_anti")
         self.quarantine.append(new.withColumn("line_no", F.lit(None).cast("bigint")).select(*known.columns))
+
+
+def _in_layer(rows: DataFrame, layer: str) -> DataFrame:
+    return rows.withColumns({"layer": F.lit(layer), "trip_date": F.col("tap_in_time").cast("date")})
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    return deduplicate(versions, "trans_id", [F.desc_nulls_last("revision"), F.desc_nulls_last("delivery_no")])
+
+
+def _current(stored: DataFrame) -> DataFrame:
+    pending = stored.where("layer = 'pending'")
+    unchanged = lookup(stored.where("layer = 'settled'"), pending.select("trans_id"), "trans_id", "left_anti")
+    return unchanged.unionByName(_latest_versions(pending))

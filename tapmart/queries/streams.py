@@ -33,7 +33,7 @@ def stream_daily_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the feed exactly once."""
-    return _caught_up(spark, data_dir, "taps_feed", start_feed_ingest).read(FEED_DELIVERIES)
+    return _caught_up(spark, data_dir, "taps_feed", start_feed_ingest).read(FEED_DELIVERIES).drop("delivery_range")
 
 
 def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:

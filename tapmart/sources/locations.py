@@ -18,6 +18,9 @@ class Location:
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._resolve(name))
+
     def matches(self, pattern: str) -> list[str]:
         """The names that match a glob, sorted."""
         return [self._name(status, pattern) for status in self._glob(pattern)]

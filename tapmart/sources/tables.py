@@ -15,8 +15,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,9 @@ _log = logging.getLogger(__name__)
 
 _VERSION = "table_version"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MOST_FOLDERS_PER_PARTITION = 16
 
-# Date partitions as ISO text, with None for the rows that have no date.
+# Values of the last partition column as text, usually ISO dates, with None for the rows that have none.
 Dates = Collection[str | None]
 
 
@@ -42,8 +44,19 @@ class _Commit:
     schema: dict = field(default_factory=dict)
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    # The partitions that each numbered batch wrote. JSON keys are text.
-    batches: dict[str, list[str | None]] = field(default_factory=dict)
+    # The first and last of each run of committed batch numbers, so an endless stream needs just one pair.
+    batches: list[list[int]] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+    def holds(self, batch: int | None) -> bool:
+        return batch is not None and any(first <= batch <= last for first, last in self.batches)
+
+    def batches_with(self, batch: int | None) -> list[list[int]]:
+        if batch is None:
+            return self.batches
+        touching = [run for run in self.batches if run[0] - 1 <= batch <= run[1] + 1]
+        ends = [batch, *(end for run in touching for end in run)]
+        return [*(run for run in self.batches if run not in touching), [min(ends), max(ends)]]
 
     def accepts(self, schema: StructType, partition_by: list[str]) -> bool:
         same_columns = StructType.fromJson(self.schema).simpleString() == schema.simpleString()
@@ -59,6 +72,7 @@ class Table:
         self.spark = spark
         self.partition_by = as_names(partition_by)
         self._location = Location(spark, path)
+        self._last_seen = _Commit()
 
     def exists(self) -> bool:
         """Whether any write was committed."""
@@ -66,11 +80,11 @@ class Table:
 
     def holds_batch(self, batch: int) -> bool:
         """Whether a write tagged with this batch number was committed."""
-        return str(batch) in self._latest().batches
+        return self._latest().holds(batch)
 
-    def dates_of_batch(self, batch: int) -> set[str | None]:
-        """The date partitions that a committed batch wrote."""
-        return set(self._latest().batches[str(batch)])
+    def notes(self) -> dict:
+        """What writers have recorded about the partitions, to choose among them without reading any."""
+        return self._latest().notes
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
@@ -92,8 +106,10 @@ class Table:
         commit = self._latest()
         if not commit.number:
             raise FileNotFoundError(f"No table at {self._location.path}")
+        return self._read(commit, [name for name in commit.folders if dates is None or _date_of(name) in dates])
+
+    def _read(self, commit: _Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        folders = [name for name in commit.folders if dates is None or _date_of(name) in dates]
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         reader = self.spark.read.options(basePath=self._location.path, **self._read_options())
@@ -105,14 +121,23 @@ class Table:
         self._commit(rows, self._latest(), kept=[], batch=None)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. A ``batch`` that the table already holds is skipped, which makes retries safe."""
-        latest = self._latest()
-        self._commit(rows, latest, latest.folders, batch)
+        """Add rows. A ``batch`` that the table already holds is skipped, which makes retries safe.
 
-    def replace_dates(self, rows: DataFrame, dates: Dates, batch: int | None = None) -> None:
-        """Make ``rows`` the content of these date partitions and leave all others untouched."""
+        A partition that has gathered many folders is rewritten as one along the way, which bounds their list.
+        """
         latest = self._latest()
-        self._commit(rows, latest, [name for name in latest.folders if _date_of(name) not in dates], batch)
+        counts = Counter(name.partition("/")[2] for name in latest.folders if self.partition_by)
+        scattered = {name for name in latest.folders if counts[name.partition("/")[2]] >= _MOST_FOLDERS_PER_PARTITION}
+        if scattered:
+            rows = rows.unionByName(self._read(latest, sorted(scattered)))
+        self._commit(rows, latest, [name for name in latest.folders if name not in scattered], batch)
+
+    def replace_dates(self, rows: DataFrame, dates: Dates, batch: int | None = None, notes: dict | None = None) -> None:
+        """Make ``rows`` the content of these date partitions, with new ``notes`` on them, and leave all others."""
+        latest = self._latest()
+        notes = {date: note for date, note in latest.notes.items() if date not in dates} | (notes or {})
+        kept = [name for name in latest.folders if _date_of(name) not in dates]
+        self._commit(rows, replace(latest, notes=notes), kept, batch)
 
     def _read_options(self) -> dict[str, object]:
         return {}
@@ -121,7 +146,7 @@ class Table:
         return {}
 
     def _commit(self, rows: DataFrame, latest: _Commit, kept: list[str], batch: int | None) -> None:
-        if batch is not None and str(batch) in latest.batches:
+        if latest.holds(batch):
             _log.info("Batch %s is already in %s", batch, self._location.path)
             return
         if kept and not latest.accepts(rows.schema, self.partition_by):
@@ -129,10 +154,9 @@ class Table:
         number = latest.number + 1
         version = f"{_VERSION}=v{number}-{uuid.uuid4().hex[:12]}"
         written = self._write(rows, version)
-        partitions = [_date_of(name) for name in written] if self.partition_by else []
-        batches = latest.batches if batch is None else latest.batches | {str(batch): partitions}
-        commit = _Commit(number, rows.schema.jsonValue(), self.partition_by, kept + written, batches)
-        self._location.create_text(f"_commits/{number:010d}.json", json.dumps(asdict(commit)))
+        batches = latest.batches_with(batch)
+        commit = _Commit(number, rows.schema.jsonValue(), self.partition_by, kept + written, batches, latest.notes)
+        self._location.create_text(_commit_file(number), json.dumps(asdict(commit)))
         _log.info("Committed version %d of %s", number, self._location.path)
 
     def _write(self, rows: DataFrame, version: str) -> list[str]:
@@ -149,13 +173,24 @@ class Table:
         return self._location.matches("/".join([version, *(f"{name}=*" for name in partition_by)]))
 
     def _latest(self) -> _Commit:
-        name = self._location.last_match("_commits/*.json")
-        return _Commit(**json.loads(self._location.read_text(name))) if name else _Commit()
+        """Commits are numbered without gaps, so steps that double and then halve find the last without a listing."""
+        number, step = self._last_seen.number, 1
+        while self._location.exists(_commit_file(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._location.exists(_commit_file(number + step))
+        if number > self._last_seen.number:
+            self._last_seen = _Commit(**json.loads(self._location.read_text(_commit_file(number))))
+        return self._last_seen
 
     def _absolute(self, folders: Iterable[str]) -> list[str]:
         return [f"{self._location.path}/{name}" for name in folders]
 
 
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:010d}.json"
+
+
 def _date_of(folder: str) -> str | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else value
@@ -196,5 +231,5 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The tables that have been committed."""
-        first_commits = Location(self.spark, self.path).matches(f"*/_commits/{1:010d}.json")
+        first_commits = Location(self.spark, self.path).matches(f"*/{_commit_file(1)}")
         return [name.partition("/")[0] for name in first_commits]

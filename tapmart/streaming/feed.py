@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapmart.models.staging import stage_transactions
 from tapmart.models.trips import with_time_slot
+from tapmart.operators.lookup import lookup
 from tapmart.sources.tables import Table, Warehouse
 from tapmart.streaming.arrivals import start_stream
 
 FEED_DELIVERIES = "feed_deliveries"
+DELIVERIES_PER_RANGE = 10_000_000
 
 _STORED_COLUMNS = (
     "delivery_no",
@@ -34,16 +36,19 @@ def start_feed_ingest(feed: DataFrame, warehouse: Warehouse, interval: str | Non
     A copy may come at any distance from its original, so the table itself is the memory of what was seen.
     """
     staged = with_time_slot(stage_transactions(feed, keep=("delivery_no", "revision"))).select(*_STORED_COLUMNS)
-    append = partial(append_new_deliveries, warehouse.table(FEED_DELIVERIES))
+    append = partial(append_new_deliveries, warehouse.table(FEED_DELIVERIES, partition_by="delivery_range"))
     return start_stream(staged, warehouse, FEED_DELIVERIES, append, interval)
 
 
 def append_new_deliveries(table: Table, deliveries: DataFrame, batch: int) -> None:
-    """Append the deliveries whose number the table lacks. Rows with the same number are identical."""
+    """Append the deliveries whose number the table lacks. Rows with the same number are identical.
+
+    The table is partitioned by ``delivery_range``, so one old copy opens one old range and not all history.
+    """
+    deliveries = deliveries.withColumn("delivery_range", F.expr(f"delivery_no div {DELIVERIES_PER_RANGE}"))
     new = deliveries.distinct()
     if table.exists():
-        # Numbers rise with time, so Parquet statistics skip nearly all of the table.
-        lowest, highest = deliveries.selectExpr("min(delivery_no)", "max(delivery_no)").first()
-        known = table.read().where(F.col("delivery_no").between(lowest, highest)).select("delivery_no")
-        new = new.join(known, "delivery_no", "left_anti")
+        ranges = {row[0] for row in deliveries.selectExpr("string(delivery_range)").distinct().collect()}
+        stored, offered = (rows.select("delivery_no") for rows in (table.read(ranges), deliveries))
+        new = new.join(lookup(stored, offered, "delivery_no", "left_semi"), "delivery_no", "left_anti")
     table.append(new, batch)

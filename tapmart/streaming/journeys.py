@@ -7,9 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tapmart.functions.expressions import exprs
 from tapmart.models.flows import JOURNEY_GAP_MINUTES, link_journeys, single_leg_journeys
 from tapmart.models.staging import stage_transactions
-from tapmart.sources.tables import Table, Warehouse, distinct_dates
+from tapmart.runtime import materialize
+from tapmart.sources.tables import Table, Warehouse
 from tapmart.streaming.arrivals import start_stream
 
 CARD_JOURNEYS = "card_journeys"
@@ -25,18 +27,28 @@ def start_card_journeys(taps: DataFrame, warehouse: Warehouse, interval: str | N
 
 
 def merge_legs(table: Table, legs: DataFrame, batch: int) -> None:
-    """Link new legs with the stored journeys that they could reach, rewriting only those journeys' dates."""
+    """Link new legs with the stored journeys that they could reach, opening only those journeys' dates.
+
+    The table notes the time span of each date's journeys, so even one that lasts for days is found.
+    """
     if table.holds_batch(batch):
         return
-    dates = distinct_dates(legs, "first_tap_in") if table.exists() else set()
-    if dates:
-        within_reach = table.read().where(" OR ".join(map(_reaches, dates)))
-        dates |= distinct_dates(within_reach, "start_date")
+    dates: set[str] = set()
+    if table.exists():
+        arriving, gap = _time_spans(legs), 60 * JOURNEY_GAP_MINUTES + 1
+        dates = set(arriving) | {
+            date
+            for date, (first, last) in table.notes().items()
+            if any(first - gap <= latest and earliest <= last + gap for earliest, latest in arriving.values())
+        }
         legs = table.read(dates).drop("start_date").unionByName(legs)
-    table.replace_dates(link_journeys(legs).selectExpr("*", "date(first_tap_in) AS start_date"), dates, batch)
+    journeys = materialize(link_journeys(legs).selectExpr("*", "date(first_tap_in) AS start_date"))
+    table.replace_dates(journeys, dates, batch, notes=_time_spans(journeys))
 
 
-def _reaches(date: str) -> str:
-    """SQL for a journey coming within the gap of some moment of ``date``, in a form that Parquet can prune."""
-    midnight, gap = f"TIMESTAMP_NTZ '{date}'", f"INTERVAL {JOURNEY_GAP_MINUTES} MINUTES"
-    return f"last_tap_in >= {midnight} - {gap} AND first_tap_in <= {midnight} + INTERVAL 1 DAY + {gap}"
+def _time_spans(journeys: DataFrame) -> dict[str, list[int]]:
+    """Per starting date, the first and the last tap-in of its journeys, in seconds since 1970."""
+    ends = ("min(first_tap_in)", "max(last_tap_in)")
+    seconds = (f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {end})" for end in ends)
+    spans = journeys.groupBy(*exprs("date(first_tap_in)")).agg(*exprs(*seconds)).toDF("day", "first", "last")
+    return {day: span for day, *span in spans.selectExpr("string(day)", "first", "last").collect()}

@@ -69,6 +69,17 @@ def test_loads_touch_only_their_dates_and_count_once(warehouse, taps):
     assert [folder[-10:] for folder in before & set(mart.mart.folders())] == ["2023-04-04"]
 
 
+def test_many_loads_add_up_without_keeping_their_trips(warehouse, taps):
+    mart = IncrementalDailyMart(warehouse)
+    for number in range(4):
+        cards = [f"card {number}", f"card {number + 1}", "regular", "regular", None]
+        mart.apply_load(taps(*({"pay_card_id": card, "pay_amount": float(number)} for card in cards)), number)
+    measures = mart.read().select("total_trips", "total_revenue", "avg_fare", "unique_riders", "last_load")
+    assert_rows(measures, [(20, 30.0, 1.5, 6, 3)])
+    assert sorted(values(mart.sightings.read(), "first_load")) == [0, 0, 0, 1, 2, 3]
+    assert len(warehouse.table_names()) == 2
+
+
 @pytest.fixture
 def transactions(warehouse, taps):
     current = CurrentTransactions(warehouse)
@@ -95,10 +106,11 @@ def test_feeds_may_be_merged_in_any_order_and_again(spark, transactions, order):
     for index in (*order, 0):
         transactions.merge(feeds[index])
 
-    assert_rows(
-        transactions.read().select("trans_id", "pay_amount", "revision", "action"),
-        [("A", None, 3, "updated"), ("B", 2.0, None, "kept"), ("C", 3500.0, None, "inserted")],
-    )
+    expected = [("A", None, 3, "updated"), ("B", 2.0, None, "kept"), ("C", 3500.0, None, "inserted")]
+    assert_rows(transactions.read().select("trans_id", "pay_amount", "revision", "action"), expected)
+    assert before <= set(transactions.table.folders())
+    transactions.compact()
+    assert_rows(transactions.table.read().select("trans_id", "pay_amount", "revision", "action"), expected)
     assert_rows(transactions.quarantine.read().select("line_no", "delivery_no"), [(4, None), (None, 3)])
     assert [folder[-10:] for folder in before & set(transactions.table.folders())] == ["2023-04-06"]
 

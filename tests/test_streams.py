@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from tapmart.queries.equivalents import equivalent_sql
 from tapmart.sources.inputs import table_path
 from tapmart.sources.schemas import DECLARED_TABLES
 from tapmart.streaming.arrivals import read_arrivals
-from tapmart.streaming.feed import FEED_DELIVERIES, start_feed_ingest
+from tapmart.streaming.feed import DELIVERIES_PER_RANGE, FEED_DELIVERIES, append_new_deliveries, start_feed_ingest
 from tapmart.streaming.journeys import CARD_JOURNEYS, merge_legs, start_card_journeys
 from tapmart.streaming.load_quality import LIVE_LOAD_QUALITY, start_load_quality
 from tapmart.streaming.ridership import LIVE_DAILY_RIDERSHIP, start_daily_ridership
@@ -67,6 +68,27 @@ def test_a_late_tap_bridges_journeys_across_midnight(warehouse, taps):
     assert [folder[-10:] for folder in journeys.folders() if "=v1-" in folder] == ["2023-04-09"]
 
 
+def test_a_batch_opens_only_the_dates_whose_journeys_it_can_reach(warehouse, taps):
+    journeys = warehouse.table(CARD_JOURNEYS, partition_by="start_date")
+    endless = [f"2023-04-0{day} {hour:02d}:00" for day in (1, 2, 3) for hour in range(24)]
+    others = [{"tap_in_time": f"2023-04-0{day} 08:00", "pay_card_id": "other"} for day in (2, 3, 7)]
+    first = taps(*({"tap_in_time": time} for time in endless), *others)
+    merge_legs(journeys, single_leg_journeys(stage_transactions(first)), 0)
+    with mock.patch.object(journeys, "read", wraps=journeys.read) as read:
+        merge_legs(journeys, single_leg_journeys(stage_transactions(taps({"tap_in_time": "2023-04-04 00:30"}))), 1)
+    read.assert_called_once_with({"2023-04-01", "2023-04-04"})
+    assert sorted(values(journeys.read(), "legs")) == [1, 1, 1, 73]
+
+
+def test_an_old_copy_opens_only_its_own_range_of_deliveries(warehouse, table):
+    stored = warehouse.table(FEED_DELIVERIES, partition_by="delivery_range")
+    append_new_deliveries(stored, table("delivery_no bigint", *(n * DELIVERIES_PER_RANGE for n in range(4))), 0)
+    with mock.patch.object(stored, "read", wraps=stored.read) as read:
+        append_new_deliveries(stored, table("delivery_no bigint", 0, 3 * DELIVERIES_PER_RANGE + 1), 1)
+    read.assert_called_once_with({"0", "3"})
+    assert stored.read().count() == 5
+
+
 def test_a_table_without_saved_progress_is_refused(spark, warehouse, odd_dir):
     warehouse.store(CARD_JOURNEYS, spark.range(1))
     arrivals = read_arrivals(spark, table_path(odd_dir, "taps"), DECLARED_TABLES["taps"])
