@@ -21,7 +21,7 @@ from tapmart.operators.union import union_labelled
 from tapmart.plans.build import Build, build_warehouse
 from tapmart.plans.gate import run_gate
 from tapmart.plans.incremental import IncrementalDailyMart
-from tapmart.plans.ingest import RAW_LINES, cold_start, load_csv, open_csv_load, refresh_seeds
+from tapmart.plans.ingest import RAW_LINES, CsvLoad, cold_start, load_csv, open_csv_load, refresh_seeds
 from tapmart.plans.publish import publish_validated
 from tapmart.plans.serve import PANELS, publish_warehouse, serve_panel
 from tapmart.plans.snapshots import update_name_history
@@ -71,8 +71,12 @@ def profile(spark: SparkSession, args: Namespace) -> int:
 def verify(spark: SparkSession, args: Namespace) -> int:
     """Gate raw exports on their volume, columns and null rates."""
     raw_gate = replace(RAW_GATE, min_rows=args.min_rows)
-    audits = {path: raw_gate.audit(_taps(spark, path)) for path in args.exports}
-    return _verdict(union_labelled("export", audits), "NOT passed", args)
+
+    def audit(path: str) -> DataFrame:
+        loaded = _csv_load(spark, path)
+        return loaded.audit(raw_gate) if loaded else raw_gate.audit(read_files(spark, path))
+
+    return _verdict(union_labelled("export", {path: audit(path) for path in args.exports}), "NOT passed", args)
 
 
 def load(spark: SparkSession, args: Namespace) -> int:
@@ -141,6 +145,8 @@ def upsert(spark: SparkSession, args: Namespace) -> int:
     if args.export:
         transactions.initialize(read_files(spark, args.export))
     transactions.merge(feed)
+    if args.compact:
+        transactions.compact()
     return _print(transactions.read().groupBy("action").count(), args)
 
 
@@ -166,7 +172,7 @@ def stream(spark: SparkSession, args: Namespace) -> int:
 
 def panel(spark: SparkSession, args: Namespace) -> int:
     """Serve a dashboard panel from the stored marts."""
-    return _deliver(serve_panel(Warehouse(spark, args.warehouse), args.name, args.corridor), args)
+    return _deliver(serve_panel(Warehouse(spark, args.warehouse), args.name, args.corridor, args.count), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> int:
@@ -181,10 +187,15 @@ def query(spark: SparkSession, args: Namespace) -> int:
     return _deliver(Warehouse(spark, args.store).store(args.name, rows) if args.store else rows, args)
 
 
-def _taps(spark: SparkSession, path: str) -> DataFrame:
-    """Raw taps with the columns that they really have, so that a missing one is noticed, not read as null."""
+def _csv_load(spark: SparkSession, path: str) -> CsvLoad | None:
     warehouse = Warehouse(spark, path)
-    return open_csv_load(warehouse).taps if warehouse.table(RAW_LINES).exists() else read_files(spark, path)
+    return open_csv_load(warehouse) if warehouse.table(RAW_LINES).exists() else None
+
+
+def _taps(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV load's taps, or Parquet with the columns that it really has, so that a missing one is noticed."""
+    loaded = _csv_load(spark, path)
+    return loaded.taps if loaded else read_files(spark, path)
 
 
 def _build_inputs(spark: SparkSession, args: Namespace) -> list[DataFrame]:
@@ -251,12 +262,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--load-no", type=int, required=True, help="a load's number is applied only once")
     command = add(upsert, "warehouse", feed={"help": "Parquet file, folder or glob of deliveries"})
     command.add_argument("--export", help="first start the table over from this export")
+    command.add_argument("--compact", action="store_true", help="then fold all pending changes into their dates")
     add(publish, "export", "warehouse")
     add(snapshot, "export", "warehouse")
     command = add(stream, "warehouse", job={"choices": _STREAMS}, arrivals={"help": "folder in which files arrive"})
     command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command = add(panel, "warehouse", "--output", "--format", name={"choices": PANELS})
     command.add_argument("--corridor", help="show this corridor instead of the network")
+    command.add_argument("--count", type=int, help="how many leaders a top-stops, top-corridors or top-earners shows")
     command = add(sql, "warehouse", "--output", "--format", statement={})
     command.add_argument("--taps", help="also offer the trip views over this export")
     queries = ready_made_queries()

@@ -10,6 +10,7 @@ from tapmart.functions.expressions import exprs
 from tapmart.models.checks import RAW_GATE
 from tapmart.models.dimensions import extract_corridors, extract_stops
 from tapmart.plans.build import Build, build_warehouse
+from tapmart.quality.layout import IngestGate
 from tapmart.runtime import concurrently
 from tapmart.sources.inputs import publish_view
 from tapmart.sources.schemas import CORRIDORS, SOURCE_FIELDS, STOPS
@@ -25,10 +26,16 @@ RAW_GATE_RESULTS = "raw_gate_results"
 
 @dataclass(frozen=True)
 class CsvLoad:
-    """The good lines as typed ``taps``, and the bad ones with their file, reason and number of ``copies``."""
+    """The good lines as typed ``taps``, the bad ones with file, reason and ``copies``, and each file's header."""
 
     taps: DataFrame
     quarantine: DataFrame
+    headers: DataFrame
+
+    def audit(self, gate: IngestGate) -> DataFrame:
+        """The gate's report. A column is missing if any file's header lacks it, not if it is merely empty."""
+        absent = self.headers.selectExpr("explode(absent)").distinct().collect()
+        return gate.audit(self.taps, filled_in=[row[0] for row in absent])
 
 
 @dataclass(frozen=True)
@@ -52,14 +59,9 @@ def open_csv_load(warehouse: Warehouse) -> CsvLoad:
     """The warehouse's last CSV load, with its two views published."""
     lines = warehouse.read(RAW_LINES)
     taps = lines.where("status = 'good'").select("file_name", *SOURCE_FIELDS, "file_order")
-    quarantine = (
-        lines.where("status <> 'good'")
-        .groupBy("file_name", "line_text", "reason")
-        # Each file's own header is in order; only further copies of it are faults.
-        .agg(*exprs("count(1) - count(DISTINCT if(status = 'header', file_order.path, NULL)) AS copies"))
-        .where("copies > 0")
-    )
-    return CsvLoad(publish_view(taps, RAW_TAPS), publish_view(quarantine, RAW_QUARANTINE))
+    bad = lines.where("status = 'bad'").groupBy("file_name", "line_text", "reason").agg(*exprs("count(1) AS copies"))
+    headers = lines.where("status = 'header'").select("file_name", "line_text", "absent").distinct()
+    return CsvLoad(publish_view(taps, RAW_TAPS), publish_view(bad, RAW_QUARANTINE), headers)
 
 
 def write_stop_seed(warehouse: Warehouse, stops: DataFrame) -> DataFrame:
@@ -89,9 +91,9 @@ def cold_start(warehouse: Warehouse, csv_path: str, strict: bool = False) -> Col
 
     Every step replaces its output, so a run that was stopped is completed by running it again.
     """
-    taps = load_csv(warehouse, csv_path).taps
-    gate = warehouse.store(RAW_GATE_RESULTS, RAW_GATE.audit(taps, empty_is_missing=True))
+    loaded = load_csv(warehouse, csv_path)
+    gate = warehouse.store(RAW_GATE_RESULTS, loaded.audit(RAW_GATE))
     if strict and not gate.where("NOT passed").isEmpty():
         return ColdStart(gate, None)
-    stops, corridors = refresh_seeds(warehouse, taps)
-    return ColdStart(gate, build_warehouse(warehouse, taps, stops, corridors, strict))
+    stops, corridors = refresh_seeds(warehouse, loaded.taps)
+    return ColdStart(gate, build_warehouse(warehouse, loaded.taps, stops, corridors, strict))

@@ -50,11 +50,17 @@ PANELS = {
 }
 
 
-def serve_panel(warehouse: Warehouse, name: str, corridor_id: str | None = None) -> DataFrame:
-    """One of :data:`PANELS` in display order. Without a corridor, a selector panel shows the network."""
+def serve_panel(warehouse: Warehouse, name: str, corridor_id: str | None = None, count: int | None = None) -> DataFrame:
+    """One of :data:`PANELS` in display order.
+
+    Without a corridor, a selector panel shows the network. ``count`` sets the length of a ``top-`` panel.
+    """
     if name not in PANELS:
         raise ValueError(f"Unknown panel {name!r}; choose from {', '.join(PANELS)}.")
+    if count is not None and (count < 1 or not name.startswith("top-")):
+        raise ValueError("Only the top- panels take a count, and it must be positive.")
     panel = PANELS[name]
+    draw = partial(panel.draw, count=count) if count else panel.draw
     if panel.mart is None:
         slots = dashboard.selector_slots(warehouse.read(SURGE_ANALYSIS.name))
         rows = slots.where(F.col("corridor_id").eqNullSafe(corridor_id))
@@ -62,7 +68,7 @@ def serve_panel(warehouse: Warehouse, name: str, corridor_id: str | None = None)
         rows = warehouse.read(panel.mart.name)
     else:
         raise ValueError(f"The {name} panel always shows the whole network.")
-    return panel.draw(rows).orderBy(F.expr(panel.order))
+    return draw(rows).orderBy(F.expr(panel.order))
 
 
 def publish_warehouse(warehouse: Warehouse, taps: DataFrame | None = None) -> None:

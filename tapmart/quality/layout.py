@@ -86,23 +86,18 @@ class IngestGate:
     required_columns: Sequence[str]
     max_null_shares: Mapping[str, float]
 
-    def audit(self, rows: DataFrame, empty_is_missing: bool = False) -> DataFrame:
+    def audit(self, rows: DataFrame, filled_in: Iterable[str] = ()) -> DataFrame:
         """Every check's ``observed`` value, ``threshold`` and whether it ``passed``, from one scan.
 
         ``detail`` names the missing columns. An absent column counts as all null, and an empty table has no
-        null shares, which passes. ``empty_is_missing`` suits input whose absent columns were filled with null.
+        null shares, which passes. ``filled_in`` names columns that the source lacked and a loader added as null.
         """
         present = set(_folded(rows.columns))
-
-        def name_if_missing(name: str) -> str:
-            if name.lower() not in present:
-                return literal(name)
-            return f"if(count({quoted(name)}) = 0, {literal(name)}, NULL)" if empty_is_missing else "NULL"
-
-        missing = f"array_compact(array({', '.join(map(name_if_missing, self.required_columns))}))"
+        delivered = present.difference(_folded(filled_in))
+        missing = [name for name in self.required_columns if name.lower() not in delivered]
         outcomes = [
             _outcome("row_count", "count(1)", ">=", self.min_rows),
-            _outcome("required_columns", f"size({missing})", "<=", 0, f"nullif(concat_ws(', ', {missing}), '')"),
+            _outcome("required_columns", str(len(missing)), "<=", 0, literal(", ".join(missing) or None)),
         ]
         for name, limit in self.max_null_shares.items():
             nulls = f"count_if({quoted(name)} IS NULL)" if name.lower() in present else "count(1)"

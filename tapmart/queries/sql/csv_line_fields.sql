@@ -41,7 +41,7 @@ SELECT
     line_text,
     field,
     CASE
-        WHEN line_text = header THEN 'repeated header'
+        WHEN line_text = header AND (NOT well_quoted OR len(unreadable) > 0) THEN 'repeated header'
         WHEN NOT well_quoted THEN 'broken quoting'
         WHEN field IS NULL THEN 'wrong field count'
         ELSE 'unreadable ' || unreadable[1]

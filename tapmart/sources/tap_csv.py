@@ -15,6 +15,7 @@ from tapmart.operators.lookup import lookup
 from tapmart.operators.ordered import with_piece
 from tapmart.runtime import materialize
 from tapmart.sources.inputs import read_files
+from tapmart.sources.locations import Location
 from tapmart.sources.schemas import SOURCE_FIELDS
 
 # The text that each type accepts. Spark's casts alone would also let in padding, "NaN" and bare dates.
@@ -26,31 +27,36 @@ _VALUE_PATTERNS = {
 _FIELD_PATTERN = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 
 _ORIGIN = "origin_file"
+# Spark skips folders that begin with an underscore when it scans for files.
+_RESTORED_NAMES = "_restored/names"
 
 
 def scan_csv(spark: SparkSession, path: str, fields: Mapping[str, str] = SOURCE_FIELDS) -> DataFrame:
     """One row per non-empty line of the files under ``path``, typed as ``fields`` declares.
 
     Header names match ignoring case and underscores; extra columns are ignored and absent ones are null.
-    ``status`` is ``good``, ``bad`` or ``header`` (any line equal to its file's first). All but good lines
-    carry a ``reason`` and their ``line_text``. ``file_order`` sorts lines as the files do.
+    Lines end in LF or CRLF; a carriage return elsewhere is text. ``file_order`` sorts lines as the files do.
+    ``status`` is ``good``, ``bad`` or, for a file's first line, ``header``. All but good lines carry their
+    ``line_text``, bad ones a ``reason``, and headers the declared fields that are ``absent`` from them.
     """
-    lines = read_files(spark, path, "text", recursiveFileLookup=True).selectExpr(
+    lines = read_files(spark, path, "text", recursiveFileLookup=True, lineSep="\n").selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS ordinal",
-        "value AS line_text",
+        r"if(endswith(value, '\r'), string(substr(binary(value), 1, octet_length(value) - 1)), value) AS line_text",
     )
-    layouts = materialize(_layouts(lines, list(fields)))
+    layouts = materialize(_layouts(lines, list(fields), Location(spark, path)))
     texts = (f"get(tokens, positions[{index}]) AS text_{name}" for index, name in enumerate(fields))
     values = (f"{_typed(f'text_{name}', kind)} AS {name}" for name, kind in fields.items())
     return (
         lookup(lines.where("line_text <> ''"), layouts, "path")
         .selectExpr(
             "file_name",
-            "struct(path, split_start, ordinal) AS file_order",
+            "struct(restored_name, path, split_start, ordinal) AS file_order",
             "line_text",
-            "line_text = header AS is_header",
+            "ordinal = header_ordinal AS is_header",
+            "if(ordinal = header_ordinal, absent, NULL) AS absent",
+            "line_text = header AS repeats_header",
             "width",
             "positions",
             # Nulling empty fields here, not once per column, keeps the generated code small enough for the JIT.
@@ -63,24 +69,37 @@ def scan_csv(spark: SparkSession, path: str, fields: Mapping[str, str] = SOURCE_
             "file_name",
             *fields,
             "file_order",
-            "if(reason IS NULL, NULL, line_text) AS line_text",
+            "if(is_header OR reason IS NOT NULL, line_text, NULL) AS line_text",
+            "absent",
             "reason",
             "CASE WHEN is_header THEN 'header' WHEN reason IS NULL THEN 'good' ELSE 'bad' END AS status",
         )
     )
 
 
-def _layouts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def _layouts(lines: DataFrame, names: Sequence[str], folder: Location) -> DataFrame:
     """Per file: its header, its number of fields, and where each declared field stands (-1 if absent)."""
-    headers = lines.where("split_start = 0").groupBy("path").agg(*exprs("min_by(line_text, ordinal) AS header"))
-    restored_name = f"string(unhex(regexp_extract(path, '/{_ORIGIN}=x([0-9A-F]*)-', 1)))"
+    first_line = exprs("min_by(line_text, ordinal) AS header", "min(ordinal) AS header_ordinal")
+    headers = lines.where("split_start = 0").groupBy("path").agg(*first_line)
+    if folder.exists(_RESTORED_NAMES):
+        reader = lines.sparkSession.read.schema("origin string, restored_name string")
+        headers = headers.selectExpr("*", f"regexp_extract(path, '/{_ORIGIN}=([0-9a-f]+)-', 1) AS origin")
+        headers = headers.join(reader.parquet(f"{folder.path}/{_RESTORED_NAMES}"), "origin", "left")
+    else:
+        headers = headers.selectExpr("*", "string(NULL) AS restored_name")
     base_name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
-    return headers.selectExpr("*", f"{_split_fields(_comparable('header'))} AS names").selectExpr(
-        "path",
-        f"if(contains(path, '/{_ORIGIN}=x'), {restored_name}, {base_name}) AS file_name",
-        "header",
-        "array_size(names) AS width",
-        f"transform({_comparable_array(names)}, name -> int(array_position(names, name)) - 1) AS positions",
+    return (
+        headers.selectExpr("*", f"{_split_fields(_comparable('header'))} AS names")
+        .selectExpr(
+            "path",
+            "restored_name",
+            f"coalesce(restored_name, {base_name}) AS file_name",
+            "header",
+            "header_ordinal",
+            "array_size(names) AS width",
+            f"transform({_comparable_array(names)}, name -> int(array_position(names, name)) - 1) AS positions",
+        )
+        .selectExpr("*", f"filter(array({', '.join(map(literal, names))}), (_, n) -> nvl(positions[n], -1) < 0) absent")
     )
 
 
@@ -102,15 +121,20 @@ def _typed(text: str, kind: str) -> str:
 
 def _fault(fields: Mapping[str, str]) -> str:
     unreadable = " ".join(
-        f"WHEN {name} IS NULL AND text_{name} IS NOT NULL THEN 'unreadable {name}'"
+        f"WHEN {name} IS NULL AND text_{name} IS NOT NULL THEN {_unless_header(f'unreadable {name}')}"
         for name, kind in fields.items()
         if kind != "string"
     )
-    return f"""CASE WHEN is_header THEN 'repeated header'
-                    WHEN tokens IS NULL THEN 'broken quoting'
+    return f"""CASE WHEN is_header THEN NULL
+                    WHEN tokens IS NULL THEN {_unless_header('broken quoting')}
                     WHEN NOT array_size(tokens) <=> width THEN 'wrong field count' {unreadable} END"""
 
 
+def _unless_header(reason: str) -> str:
+    """A second header is bad only as any line is, but then it gets the more helpful reason."""
+    return f"if(repeats_header, 'repeated header', {literal(reason)})"
+
+
 def _comparable(text: str) -> str:
     return f"replace(lower({text}), '_')"
 
@@ -155,22 +179,24 @@ def restore_csv_files(lines: DataFrame, folder: str) -> None:
     """Write archived lines (``file_name``, ``line_id``, ``line_text``) back out as headed CSV files.
 
     A long file becomes several consecutive parts that each repeat its header, so no task writes a whole
-    large file. Folder names carry the original name in hex, and :func:`scan_csv` reports it again.
+    large file. Folders are named by a digest, and a table beside them lets :func:`scan_csv` report the real names.
     """
     parts = with_piece(lines, "file_name", "line_id")
+    heads = materialize(parts.groupBy("file_name", "piece").agg(*exprs("min(struct(line_id, line_text)) AS head")))
     repeated_headers = (
-        parts.groupBy("file_name", "piece")
-        .agg(*exprs("min(struct(line_id, line_text)) AS head"))
-        .selectExpr("*", "min(head) OVER (PARTITION BY file_name) AS header")
+        heads.selectExpr("*", "min(head) OVER (PARTITION BY file_name) AS header")
         .where("head.line_id > header.line_id")
         .select("header.*", "file_name", "piece")
     )
     (
         parts.unionByName(repeated_headers)
-        .selectExpr(f"'x' || hex(file_name) || '-' || lpad(piece, 5, '0') AS {_ORIGIN}", "line_id", "line_text")
+        .selectExpr(f"sha2(file_name, 256) || '-' || lpad(piece, 5, '0') AS {_ORIGIN}", "line_id", "line_text")
         .repartition(_ORIGIN)
         .sortWithinPartitions(_ORIGIN, "line_id")
         .drop("line_id")
         .write.partitionBy(_ORIGIN)
-        .text(folder)
+        # With these endings, a carriage return that ends a line's own text is read back as text.
+        .text(folder, lineSep="\r\n")
     )
+    names = heads.selectExpr("sha2(file_name, 256) AS origin", "file_name AS restored_name").distinct()
+    names.write.parquet(f"{folder}/{_RESTORED_NAMES}")

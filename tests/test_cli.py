@@ -59,6 +59,25 @@ def test_verify_names_missing_columns(export, tiny_dir, capsys):
     assert "pay_card_birth_date, corridor_name" in capsys.readouterr().out
 
 
+def test_verify_judges_a_csv_load_by_its_headers(warehouse, tmp_path, capsys):
+    (tmp_path / "narrow.csv").write_text("transID,corridorID,tapInTime,payAmount\nT1,41,2023-04-03 08:00:00,1\n")
+    assert main(["load", str(tmp_path / "narrow.csv"), warehouse.path]) == OK
+    assert main(["verify", warehouse.path, "--min-rows", "1"]) == CHECK_FAILED
+    assert "pay_card_birth_date, corridor_name" in capsys.readouterr().out
+
+    filled = {"trans_id": "T1", "corridor_id": "41", "tap_in_time": "2023-04-03 08:00:00", "pay_amount": "1"}
+    lines = [",".join(SOURCE_FIELDS), ",".join(filled.get(name, "") for name in SOURCE_FIELDS)]
+    (tmp_path / "sparse.csv").write_text("\n".join(lines))
+    assert main(["load", str(tmp_path / "sparse.csv"), warehouse.path]) == OK
+    assert main(["verify", warehouse.path, "--min-rows", "1"]) == OK
+
+
+def test_a_top_panel_takes_a_count(built, tmp_path):
+    assert main(["panel", "top-stops", built, "--count", "1", "--output", str(tmp_path / "top")]) == OK
+    assert pq.read_table(tmp_path / "top")["stop_id"].to_pylist() == ["K0001N"]
+    assert main(["panel", "kpis", built, "--count", "1"]) == BAD_INPUT
+
+
 def test_the_gate_passes_warnings_and_stores_only_its_report(export, warehouse):
     assert main(["gate", export, warehouse.path]) == OK
     assert warehouse.table_names() == ["gate_results"]

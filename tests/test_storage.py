@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import json
 import math
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,13 +14,13 @@ from pyspark.errors import PySparkException
 
 from tapmart.models.dimensions import extract_corridors
 from tapmart.plans.ingest import load_csv
-from tapmart.runtime import concurrently, materialize, shared_folder
+from tapmart.runtime import concurrently, materialize, scratch_tables, shared_folder
 from tapmart.sources.inputs import read_files
 from tapmart.sources.locations import Location
 from tapmart.sources.schemas import CORRIDORS, STOPS, TAPS
 from tapmart.sources.seeds import read_seed, write_seed
 from tapmart.sources.tables import Warehouse
-from tapmart.sources.tap_csv import scan_csv
+from tapmart.sources.tap_csv import restore_csv_files, scan_csv
 from tests.builders import at, day, values
 from tests.comparison import assert_rows, physical_plan
 
@@ -66,6 +67,14 @@ def test_a_batch_is_appended_once_and_must_fit_the_table(spark, warehouse):
         stored.append(spark.range(1).toDF("other"))
 
 
+def test_commits_stay_small_however_many_batches_are_appended(spark, warehouse):
+    for batch in [*range(1, 18), 0]:
+        warehouse.table("numbers", partition_by="part").append(spark.sql(f"SELECT {batch} AS n, 'a' AS part"), batch)
+    assert sorted(values(warehouse.read("numbers"), "n")) == list(range(18))
+    latest = json.loads(max(Path(warehouse.path).glob("numbers/_commits/*.json")).read_text())
+    assert (latest["number"], latest["batches"], len(latest["folders"])) == (18, [[0, 17]], 2)
+
+
 def test_a_commit_never_overwrites_another(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     folder.create_text("note.json", "first é")
@@ -145,6 +154,22 @@ def test_csv_files_are_bound_by_name_and_bad_lines_set_aside(spark, warehouse, t
     assert spark.table("raw_taps").count() == 5
 
 
+def test_archived_lines_all_come_back_as_good_bad_empty_or_first(spark, table, warehouse, tmp_path):
+    # The lines are made up for the test and damaged on purpose.
+    long_name = "é/" * 100 + ".csv"
+    typed = ["transID,payAmount", "B\rC,2", "", "transID,payAmount", "D,3\r"]
+    text_only = ["corridorID,transID", "corridorID,transID", "41,E\r"]
+    lines = [(name, n, line) for name, own in [(long_name, typed), ("b.csv", text_only)] for n, line in enumerate(own)]
+    restore_csv_files(table("file_name string, line_id bigint, line_text string", *lines), str(tmp_path / "csv"))
+
+    loaded = load_csv(warehouse, str(tmp_path / "csv"))
+    good = loaded.taps.orderBy("file_order").select("file_name", "trans_id").collect()
+    assert good == [("b.csv", "transID"), ("b.csv", "E\r"), (long_name, "B\rC")]
+    bad = [("transID,payAmount", "repeated header", 1), ("D,3\r", "unreadable pay_amount", 1)]
+    assert_rows(loaded.quarantine.drop("file_name"), bad)
+    assert len(good) + len(bad) + typed.count("") + loaded.headers.count() == len(lines)
+
+
 def test_a_large_csv_file_is_read_in_splits_and_keeps_its_order(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 2000})
     (tmp_path / "big.csv").write_text("payAmount,transID\n" + "".join(f"{n},T{n}\n" for n in range(2000)))
@@ -168,6 +193,16 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert Warehouse.scratch(spark).path.startswith(configured)
 
 
+def test_scratch_tables_are_released_even_if_the_job_fails(spark):
+    shared = Path(shared_folder(spark))
+    with pytest.raises(ConnectionAbortedError), scratch_tables(spark, "doomed") as keep:
+        result = materialize(keep(spark.range(3)))
+        assert list(shared.glob("doomed-*"))
+        raise ConnectionAbortedError
+    assert not list(shared.glob("doomed-*"))
+    assert result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -133,4 +133,4 @@ def test_the_ingest_gate_reports_all_failures_together(table):
 def test_the_ingest_gate_can_take_an_empty_column_for_a_missing_one(table):
     gate, rows = IngestGate(0, ["id", "fare"], {}), table("id int, fare int", (1, None))
     assert values(gate.audit(rows).where("NOT passed"), "detail") == []
-    assert values(gate.audit(rows, empty_is_missing=True).where("NOT passed"), "detail") == ["fare"]
+    assert values(gate.audit(rows, filled_in=["FARE"]).where("NOT passed"), "detail") == ["fare"]
