@@ -8,18 +8,16 @@ from tapmart.functions.expressions import exprs
 from tapmart.operators.lookup import lookup
 from tapmart.operators.ranking import percentile_ranks
 
-# Swapped or zeroed coordinates give trips of thousands of kilometres, which would swamp a corridor's total.
-LONGEST_PLAUSIBLE_TRIP_KM = 100
 
+def revenue_yield(trips: DataFrame, suspect_km: float = 100) -> DataFrame:
+    """Per corridor: revenue per passenger-kilometre, over all trips with a fare and a length.
 
-def revenue_yield(trips: DataFrame) -> DataFrame:
-    """Per corridor: revenue per passenger-kilometre, over the trips with a fare and a plausible length.
-
-    ``is_free`` says that every known fare is 0, and is null if no fare is known.
+    ``is_free`` says that every known fare is 0, and is null if no fare is known. Swapped or zeroed coordinates
+    give trips of thousands of kilometres, so the ``suspect_`` columns show what those beyond ``suspect_km`` add.
     """
-    is_measured = f"pay_amount IS NOT NULL AND distance_km > 0 AND distance_km <= {LONGEST_PLAUSIBLE_TRIP_KM}"
     return (
-        trips.selectExpr("*", f"{is_measured} AS is_measured")
+        trips.selectExpr("*", "pay_amount IS NOT NULL AND distance_km > 0 AS is_measured")
+        .selectExpr("*", f"is_measured AND distance_km > {suspect_km} AS is_suspect")
         .groupBy("corridor_id")
         .agg(
             *exprs(
@@ -28,6 +26,9 @@ def revenue_yield(trips: DataFrame) -> DataFrame:
                 "count_if(is_measured) AS measured_trips",
                 "sum(distance_km) FILTER (WHERE is_measured) AS passenger_km",
                 "sum(pay_amount) FILTER (WHERE is_measured) AS measured_revenue",
+                "count_if(is_suspect) AS suspect_trips",
+                "sum(distance_km) FILTER (WHERE is_suspect) AS suspect_km",
+                "sum(pay_amount) FILTER (WHERE is_suspect) AS suspect_revenue",
             )
         )
         .selectExpr("*", "measured_revenue / passenger_km AS revenue_per_km")

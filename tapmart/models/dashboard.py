@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapmart.functions.dates import weekday_label
 from tapmart.functions.expressions import exprs
-from tapmart.functions.timestamps import Moment
+from tapmart.functions.timestamps import Moment, wall_time
 from tapmart.models.marts import STOP_PERFORMANCE
 from tapmart.operators.calendars import date_dimension
 from tapmart.operators.distributions import histogram
@@ -43,11 +43,12 @@ def daily_totals(daily: DataFrame) -> DataFrame:
 
 
 def recent_trend(daily: DataFrame, days: int = 28, as_of: Moment | None = None, zone: str = "UTC") -> DataFrame:
-    """The network's trips on each of the ``days`` up to ``as_of``, beside those of the same weekday a week before.
+    """The network's trips on the ``days`` complete days before ``as_of``, beside those of a week earlier.
 
     Days without trips are listed with 0, so an outage shows as a dip and not as a gap in the axis.
     """
-    calendar = date_dimension(recent_spine(daily.sparkSession, "day", days - 1, as_of, zone))
+    through_today = date_dimension(recent_spine(daily.sparkSession, "day", days, as_of, zone))
+    calendar = through_today.where(F.col("date_day") < wall_time(as_of, zone).cast("date"))
     both_weeks = (
         daily.selectExpr("stack(2, trip_date, total_trips, 0L, trip_date + 7, 0L, total_trips) AS (day, own, earlier)")
         .groupBy(*exprs("day AS date_day"))

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tapmart.functions.expressions import ColumnOrName, Constant, Names, as_names, exprs, literal, quoted
 from tapmart.operators.columns import grouped
 from tapmart.operators.ordered import with_position, with_running_total
+from tapmart.sources.tables import Table
 
 
 def deduplicate(rows: DataFrame, by: Names, order_by: Sequence[ColumnOrName]) -> DataFrame:
@@ -29,28 +31,38 @@ def top_rows(rows: DataFrame, order_by: Sequence[Column], count: int) -> DataFra
 
 
 def ranked_values(
-    rows: DataFrame,
+    rows: DataFrame | Table,
     column: str,
     measure: str = "count(1)",
     descending: bool = True,
     max_records: int | None = None,
     default: Sequence[Constant] = (),
 ) -> DataFrame:
-    """A column's distinct values with a numeric aggregate, ``measure``, and their ``position`` by it.
+    """A column's distinct values with an aggregate of any orderable type, ``measure``, and their ``position`` by it.
 
-    Ties go to the lower value, null last. ``default`` lists the values to return if there are no rows.
+    Null measures come last, and ties go to the lower value, null last. ``default`` lists the values to return if
+    there are no rows, or if a stored table does not exist yet.
     """
+    if isinstance(rows, Table):
+        rows = rows.spark.range(0) if default and not rows.exists() else rows.read()
     if default and rows.isEmpty():
         listed = f"posexplode(array({', '.join(map(literal, default))}))"
         return rows.sparkSession.sql(
             f"SELECT pos + 1L AS position, col AS {quoted(column)}, 0L AS measure FROM {listed}"
         )
     measured = grouped(rows, column).agg(*exprs(f"{measure} AS measure"))
-    keyed = measured.selectExpr("*", f"{'-' if descending else '+'}measure AS _sort")
-    if max_records is None:
-        ranked = with_position(keyed, ["_sort", column])
+    if max_records is not None:
+        direction = F.desc_nulls_last if descending else F.asc_nulls_last
+        ranked = top_rows(measured, [direction("measure"), F.asc_nulls_last(quoted(column))], max_records)
+    elif not descending:
+        ranked = with_position(measured, ["measure", column])
+    elif isinstance(measured.schema["measure"].dataType, IntegralType):
+        ranked = with_position(measured.selectExpr("*", "~measure AS _reversed"), ["_reversed", column])
     else:
-        ranked = top_rows(keyed, [F.asc_nulls_last("_sort"), F.asc_nulls_last(quoted(column))], max_records)
+        # Other types have no exact negation, so the rows are put in the opposite order and counted from the end.
+        opposite = with_position(measured, column).selectExpr("*", "measure IS NOT NULL AS _known", "-position AS _tie")
+        counted = with_running_total(opposite, (), ["_known", "measure", "_tie"], "1L")
+        ranked = counted.withColumn("position", F.expr("weight_total - weight_before"))
     return ranked.selectExpr("bigint(position) AS position", quoted(column), "measure")
 
 

@@ -28,6 +28,11 @@ def number_series(spark: SparkSession, last: int) -> DataFrame:
     return spark.range(1, last + 1).toDF("generated_number")
 
 
+def _offsets(spark: SparkSession, count: int) -> DataFrame:
+    """``id`` from 0 to ``count - 1``, which may be no row at all."""
+    return number_series(spark, max(count, 1)).selectExpr("generated_number - 1 AS id").where(F.col("id") < count)
+
+
 def period_spine(spark: SparkSession, unit: str, start: Moment, end: Moment) -> DataFrame:
     """``date_<unit>``: the wall times ``start``, one unit later, and so on, stopping before ``end``'s period."""
     return _spine(spark, unit, wall_time(start), wall_time(end))
@@ -43,7 +48,7 @@ def recent_spine(
 
 def _spine(spark: SparkSession, unit: str, start: Column, end: Column) -> DataFrame:
     (length,) = _constants(spark, periods_between(start, end, unit))
-    return spark.range(max(length, 0)).select(add_periods(start, unit, F.col("id")).alias(f"date_{unit}"))
+    return _offsets(spark, length).select(add_periods(start, unit, F.col("id")).alias(f"date_{unit}"))
 
 
 def _constants(spark: SparkSession, *values: Column) -> tuple:
@@ -100,7 +105,7 @@ def dense_numbered_series(
         grid = _with_slots(rows.select(*by).distinct().selectExpr(group), len(periods))
         observed = observed.selectExpr(group, "_slot", *map(quoted, measures))
     else:
-        grid = rows.sparkSession.range(len(periods)).toDF("_slot")
+        grid = _offsets(rows.sparkSession, len(periods)).toDF("_slot")
     return grid.join(observed, grid.columns, "left").select(
         *(["_group.*"] if by else []),
         period_start(F.col("_slot") * periods.step + periods.start, unit).alias("period_start"),

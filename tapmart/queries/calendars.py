@@ -55,8 +55,10 @@ def fiscal_year_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fiscal_period_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days of those years in the 4-5-4 periods of a fiscal year that closes in January."""
-    return FiscalCalendar(year_end_month=1).period_dates(_order_calendar(spark, data_dir))
+    """Every day of those years in the 4-5-4 periods of a fiscal year that closes in January."""
+    days = FiscalCalendar(year_end_month=1).with_periods(_order_calendar(spark, data_dir), "date_day")
+    leading = ["date_day", "fiscal_year_number", "fiscal_year_start_date", "fiscal_year_end_date"]
+    return days.select(*leading, *(name for name in days.columns if name not in leading))
 
 
 def fiscal_period_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,5 +11,5 @@ FROM (
         d,
         (SELECT count(*) FROM trips WHERE trip_date = d) AS total_trips,
         (SELECT count(*) FROM trips WHERE trip_date = d - INTERVAL 7 DAY) AS week_before_trips
-    FROM generate_series(DATE '2023-04-04', DATE '2023-05-01', INTERVAL 1 DAY) days (d)
+    FROM generate_series(DATE '2023-04-03', DATE '2023-04-30', INTERVAL 1 DAY) days (d)
 )

@@ -1,5 +1,3 @@
 -- uses: order_calendar, retail_weeks
 SELECT d AS date_day, retail_weeks.*
 FROM order_calendar JOIN retail_weeks ON d BETWEEN week_start_date AND week_end_date
-WHERE fiscal_year_number >= (SELECT year(min(d)) FROM order_calendar)
-    AND fiscal_year_number < (SELECT year(max(d)) FROM order_calendar)

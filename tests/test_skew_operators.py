@@ -109,6 +109,21 @@ def test_deduplication_keeps_whole_rows_with_nulls_and_trims_before_the_shuffle(
     assert_rows(latest, [(1, 2, None), (None, 5, "b")])
 
 
+@pytest.mark.parametrize("measure", ["max(seen)", "max(string(seen))"])
+@pytest.mark.parametrize("max_records", [None, 9])
+def test_values_ranked_by_time_or_text_in_both_directions(table, measure, max_records):
+    times = {"a": "2023-04-02", "b": "2023-04-09", "c": None, "d": "2023-04-02", None: "2023-04-02"}
+    rows = table("v string, seen timestamp_ntz", *times.items())
+    for descending, order in [(True, ["b", "a", "d", None, "c"]), (False, ["a", "d", None, "b", "c"])]:
+        assert_rows(ranked_values(rows, "v", measure, descending, max_records).drop("measure"), enumerate(order, 1))
+
+
+def test_an_absent_table_gives_the_default_values(warehouse):
+    assert_rows(ranked_values(warehouse.table("absent"), "v", default=["x"]), [(1, "x", 0)])
+    with pytest.raises(FileNotFoundError):
+        ranked_values(warehouse.table("absent"), "v")
+
+
 def test_ranked_values(table):
     rows = table("v string, n int", ("b", 1), ("a", 1), (None, 9), ("c", 1), ("c", 1))
     assert_rows(ranked_values(rows, "v"), [(1, "c", 2), (2, "a", 1), (3, "b", 1), (4, None, 1)])
