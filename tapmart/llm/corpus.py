@@ -40,6 +40,14 @@ def stored_key() -> Column:
     return F.struct("place", "text_hash")
 
 
+def as_stored(key: Column) -> Column:
+    """A key with nullable fields, as tables give it back.
+
+    A join would make this cast by itself, and then not see that its rows are already grouped by the key.
+    """
+    return key.cast("struct<place: long, text_hash: long>")
+
+
 def free_name(rows: DataFrame, wish: str) -> str:
     """A column name that ``rows`` does not use."""
     taken = {name.lower() for name in rows.columns}

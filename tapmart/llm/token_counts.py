@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapmart.llm.corpus import document_key, text_bytes, with_fields, with_findings
+from tapmart.llm.corpus import as_stored, document_key, text_bytes, with_fields, with_findings
 from tapmart.llm.tokenizer_files import loaded, read_tokenizer_file
 from tapmart.llm.workers import text_function
 from tapmart.runtime import materialize, scratch_tables
@@ -104,7 +104,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: TokenCountCache, l
         return cache.read().where(F.col("tokenizer_digest") == version.hexdigest())
 
     with scratch_tables(spark, "token-counts") as keep:
-        texts = docs.select(document_key().alias("key"), text_bytes().alias("text"))
+        texts = docs.select(as_stored(document_key()).alias("key"), text_bytes().alias("text"))
         size = F.length("text").cast("long").alias("n_bytes")
         digests = keep(texts.select("key", size, digest("text").alias("content_digest")))
         # One document stands for each content, so the texts of many copies never meet in one task.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 import sentencepiece
 import tokenizers
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tapmart.llm import queries
 from tapmart.llm.token_counts import TokenCountCache, count_tokens
 from tapmart.llm.tokenizer_files import tokenizer_file
+from tests.comparison import physical_plan
 from tests.llm.corpora import assert_results, awkward_documents, frame, numbered, stored_documents
 
 RESULT = "doc_id n_bytes n_tokens over_limit"
@@ -51,6 +54,13 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, counts, tmp_path):
     assert marked.read().count() == 5
 
 
+def test_the_texts_of_misses_are_shuffled_only_once(spark, counts, tiny_dir, tight_limits):
+    with mock.patch.object(counts, "append") as append:
+        count_tokens(spark.read.parquet(f"{tiny_dir}/documents.parquet"), tokenizer_file(queries.PIECE_MODEL), counts)
+    # One exchange for the texts and one for the list of misses.
+    assert physical_plan(append.call_args.args[0]).count("Exchange") == 2
+
+
 def test_an_empty_table(spark, counts):
     assert_results(count_tokens(frame(spark, []), tokenizer_file(queries.PIECE_MODEL), counts), RESULT, [])
 
