@@ -7,6 +7,7 @@ first stage, and repeated rows in the third. Null ids count as the latest, and a
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from tapmart.llm.quality_rules import apply_quality_rules
 from tapmart.llm.queries import BYTE_RANKS, read_documents
 from tapmart.llm.tokenizer_files import tokenizer_file
 from tapmart.runtime import scratch_folder, scratch_tables
+from tapmart.session import create_session
 from tapmart.sources.inputs import read_table
 
 
@@ -83,3 +85,16 @@ def _survivors(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], stay
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
     return judged.where(stays).select(row.alias("row")).select("row.*")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    encoded = run(create_session(), args.data_dir, args.output)
+    encoded.selectExpr("count(1) AS documents", "sum(n_tokens) AS tokens", "every(round_trips) AS round_trips").show()
+
+
+if __name__ == "__main__":
+    main()
