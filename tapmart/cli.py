@@ -20,9 +20,12 @@ from tapmart.models.trips import with_time_slot
 from tapmart.operators.union import union_labelled
 from tapmart.plans.build import Build, build_warehouse
 from tapmart.plans.gate import run_gate
+from tapmart.plans.history import TripHistory
 from tapmart.plans.incremental import IncrementalDailyMart
 from tapmart.plans.ingest import RAW_LINES, CsvLoad, cold_start, load_csv, open_csv_load, refresh_seeds
 from tapmart.plans.publish import publish_validated
+from tapmart.plans.restatement import RestatedMarts
+from tapmart.plans.selectors import Selector
 from tapmart.plans.serve import PANELS, publish_warehouse, serve_panel
 from tapmart.plans.snapshots import update_name_history
 from tapmart.plans.upsert import CurrentTransactions
@@ -35,6 +38,7 @@ from tapmart.sources.schemas import CORRIDORS, STOPS, TAPS, TAPS_FEED
 from tapmart.sources.seeds import read_seed
 from tapmart.sources.tables import Warehouse
 from tapmart.streaming.arrivals import read_arrivals
+from tapmart.streaming.csv_intake import CsvIntake
 from tapmart.streaming.feed import start_feed_ingest
 from tapmart.streaming.journeys import start_card_journeys
 from tapmart.streaming.load_quality import start_load_quality
@@ -53,11 +57,14 @@ _ARGUMENTS = {
     "taps": {"help": "Parquet file, folder or glob of raw taps, or a warehouse that holds a CSV load"},
     "export": {"help": "Parquet file, folder or glob of raw taps with line numbers"},
     "csv": {"help": "file, folder or glob of headed CSV exports"},
+    "feed": {"help": "Parquet file, folder or glob of deliveries"},
+    "arrivals": {"help": "folder in which files arrive"},
     "data_dir": {"help": "folder that holds each table as <name>.parquet"},
     "warehouse": {"help": "folder of stored tables"},
     "--stops": {"help": "stop list as a seed, CSV or .parquet; derived from the taps if left out"},
     "--corridors": {"help": "corridor list as a seed, CSV or .parquet; derived from the taps if left out"},
     "--strict": {"action": "store_true", "help": "build nothing on top of a failed check"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--output": {"help": "write the whole result to this new folder instead of printing its first rows"},
     "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet", "help": "format of the output"},
 }
@@ -150,6 +157,24 @@ def upsert(spark: SparkSession, args: Namespace) -> int:
     return _print(transactions.read().groupBy("action").count(), args)
 
 
+def restate(spark: SparkSession, args: Namespace) -> int:
+    """Carry a feed of corrections through to the four marts, and log the rows that change."""
+    marts = RestatedMarts(Warehouse(spark, args.warehouse))
+    feed = read_files(spark, args.feed, fields=TAPS_FEED)
+    if args.export:
+        marts.initialize(read_files(spark, args.export))
+    marts.apply(feed)
+    counts = marts.log.read().groupBy("update_no", "mart", "change_type").count()
+    return _print(counts.orderBy(counts.update_no.desc(), "mart", "change_type"), args)
+
+
+def history(spark: SparkSession, args: Namespace) -> int:
+    """Add or replace one source of the trip history, and rebuild the monthly mart."""
+    trips = TripHistory(Warehouse(spark, args.warehouse))
+    trips.load(args.source, args.path if args.csv else read_files(spark, args.path))
+    return _print(trips.refresh_mart().orderBy("month_start", "corridor_id"), args)
+
+
 def publish(spark: SparkSession, args: Namespace) -> int:
     """Publish the valid taps and quarantine the rest."""
     publication = publish_validated(Warehouse(spark, args.warehouse), read_files(spark, args.export))
@@ -170,6 +195,19 @@ def stream(spark: SparkSession, args: Namespace) -> int:
     return OK
 
 
+def intake(spark: SparkSession, args: Namespace) -> int:
+    """Admit arriving CSV files one by one, and list those that were rejected."""
+    files = CsvIntake(Warehouse(spark, args.warehouse))
+    files.start(args.arrivals, args.every).awaitTermination()
+    return _print(files.read_ledger().where("outcome <> 'accepted'").orderBy("file_name"), args)
+
+
+def choices(spark: SparkSession, args: Namespace) -> int:
+    """List a column's distinct values in order, for a selector."""
+    selector = Selector(args.table, args.column, args.where, args.order_by, args.descending, args.default, args.time)
+    return _deliver(selector.choices(spark, args.folder).orderBy("position"), args)
+
+
 def panel(spark: SparkSession, args: Namespace) -> int:
     """Serve a dashboard panel from the stored marts."""
     return _deliver(serve_panel(Warehouse(spark, args.warehouse), args.name, args.corridor, args.count), args)
@@ -260,13 +298,23 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--details", action="store_true", help="also show what each failed check found")
     command = add(increment, "taps", "warehouse")
     command.add_argument("--load-no", type=int, required=True, help="a load's number is applied only once")
-    command = add(upsert, "warehouse", feed={"help": "Parquet file, folder or glob of deliveries"})
+    command = add(upsert, "feed", "warehouse")
     command.add_argument("--export", help="first start the table over from this export")
     command.add_argument("--compact", action="store_true", help="then fold all pending changes into their dates")
+    command = add(restate, "feed", "warehouse")
+    command.add_argument("--export", help="first start the transactions, marts and log over from this export")
+    command = add(history, "warehouse", source={"help": "a name such as 2023-04"}, path={"help": "the source's files"})
+    command.add_argument("--csv", action="store_true", help="the files are headed CSV instead of Parquet")
     add(publish, "export", "warehouse")
     add(snapshot, "export", "warehouse")
-    command = add(stream, "warehouse", job={"choices": _STREAMS}, arrivals={"help": "folder in which files arrive"})
-    command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    add(stream, "arrivals", "warehouse", "--every", job={"choices": _STREAMS})
+    add(intake, "arrivals", "warehouse", "--every")
+    command = add(choices, "--output", "--format", folder={"help": "a warehouse or data folder"}, table={}, column={})
+    command.add_argument("--where", default="true", help="SQL condition that selects the rows")
+    command.add_argument("--order-by", help="SQL aggregate such as 'max(tap_in_time)'; by default the value itself")
+    command.add_argument("--descending", action="store_true")
+    command.add_argument("--default", nargs="*", help="the values to list if the table is absent or has no such row")
+    command.add_argument("--time", help="column that tells when each value was first and last seen")
     command = add(panel, "warehouse", "--output", "--format", name={"choices": PANELS})
     command.add_argument("--corridor", help="show this corridor instead of the network")
     command.add_argument("--count", type=int, help="how many leaders a top-stops, top-corridors or top-earners shows")

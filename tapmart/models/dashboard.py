@@ -11,7 +11,7 @@ from tapmart.functions.timestamps import Moment, wall_time
 from tapmart.models.marts import STOP_PERFORMANCE
 from tapmart.operators.calendars import date_dimension
 from tapmart.operators.distributions import histogram
-from tapmart.operators.ordered import with_position
+from tapmart.operators.ordered import with_position, with_running_total
 from tapmart.operators.ranking import top_rows
 from tapmart.operators.spines import recent_spine
 from tapmart.operators.union import union_all
@@ -75,6 +75,33 @@ def top_stops(stops: DataFrame, count: int = 200) -> DataFrame:
     return leaders.select("position", *STOP_PERFORMANCE.key, "total_boardings", "performance_score")
 
 
+def stop_map_coverage(stops: DataFrame, step: int = 50) -> DataFrame:
+    """For each ``top_n`` of the map's size slider: the last stop shown, and the boardings and revenue up to it."""
+    # A score that is not a number sorts above all others, as it does among the top stops.
+    reversed_score = stops.selectExpr("*", "nanvl(-performance_score, double('-inf')) AS reversed_score")
+    steps = (
+        with_position(reversed_score, ["reversed_score", *STOP_PERFORMANCE.key])
+        .groupBy(*exprs(f"(position + {step - 1}) div {step} * {step} AS top_n"))
+        .agg(
+            *exprs(
+                "max(position) AS stops_shown",
+                "max_by(stop_id, position) AS last_stop_id",
+                "max_by(performance_score, position) AS last_score",
+                "sum(total_boardings) AS boardings",
+                "coalesce(sum(total_revenue), 0) AS revenue",
+            )
+        )
+    )
+    shown = with_running_total(steps, (), "top_n", "boardings").selectExpr(
+        *steps.columns,
+        "weight_before + boardings AS boardings_shown",
+        "boardings_shown / weight_total AS boarding_share",
+    )
+    return with_running_total(shown, (), "top_n", "revenue").selectExpr(
+        "* EXCEPT (boardings, revenue, weight_before, weight_total)", "weight_before + revenue AS revenue_shown"
+    )
+
+
 def corridor_ids(surge: DataFrame) -> DataFrame:
     """The choices of the corridor selector, in order."""
     return surge.select("corridor_id").distinct().orderBy("corridor_id")

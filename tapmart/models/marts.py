@@ -100,23 +100,30 @@ def stop_performance(trips: DataFrame) -> DataFrame:
     A stop that the trips describe in two ways has two rows. A stop without fares is scored as earning 0 but
     does not lower the scale, so its score can be negative. The declared checks report both cases.
     """
+    return score_stops(materialize(stop_totals(trips)))
+
+
+def stop_totals(trips: DataFrame) -> DataFrame:
+    """The figures of :func:`stop_performance` that depend on a stop's own boardings alone."""
     boardings = trips.where("tap_in_stop_id IS NOT NULL").withColumnsRenamed(
         {"tap_in_stop_id": "stop_id", "tap_in_stop_name": "stop_name", "tap_in_lat": "lat", "tap_in_lon": "lon"}
     )
-    stops = materialize(
-        _roll_up(
-            boardings,
-            keys=["stop_id", "stop_name", "lat", "lon"],
-            detail=["corridor_id"],
-            subtotals=["sum(pay_amount) AS revenue"],
-            measures=[
-                "sum(trips) AS total_boardings",
-                "sum(revenue) AS total_revenue",
-                "sum(riders) AS unique_riders",
-                "count(corridor_id) AS corridors_served",
-            ],
-        )
+    return _roll_up(
+        boardings,
+        keys=["stop_id", "stop_name", "lat", "lon"],
+        detail=["corridor_id"],
+        subtotals=["sum(pay_amount) AS revenue"],
+        measures=[
+            "sum(trips) AS total_boardings",
+            "sum(revenue) AS total_revenue",
+            "sum(riders) AS unique_riders",
+            "count(corridor_id) AS corridors_served",
+        ],
     )
+
+
+def score_stops(stops: DataFrame) -> DataFrame:
+    """Add the three scores to the :func:`stop_totals` of all stops, which are read twice."""
     extremes = stops.selectExpr(
         "struct(min(total_boardings) AS quietest, max(total_boardings) AS busiest,"
         " min(total_revenue) AS poorest, max(total_revenue) AS richest)"

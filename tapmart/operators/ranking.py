@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,20 +37,23 @@ def ranked_values(
     descending: bool = True,
     max_records: int | None = None,
     default: Sequence[Constant] = (),
+    details: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """A column's distinct values with an aggregate of any orderable type, ``measure``, and their ``position`` by it.
 
     Null measures come last, and ties go to the lower value, null last. ``default`` lists the values to return if
-    there are no rows, or if a stored table does not exist yet.
+    there are no rows, or if a stored table does not exist yet. ``details`` names further aggregates to report.
     """
+    details = {quoted(name): aggregate for name, aggregate in (details or {}).items()}
     if isinstance(rows, Table):
         rows = rows.spark.range(0) if default and not rows.exists() else rows.read()
     if default and rows.isEmpty():
         listed = f"posexplode(array({', '.join(map(literal, default))}))"
         return rows.sparkSession.sql(
             f"SELECT pos + 1L AS position, col AS {quoted(column)}, 0L AS measure FROM {listed}"
-        )
-    measured = grouped(rows, column).agg(*exprs(f"{measure} AS measure"))
+        ).selectExpr("*", *(f"NULL AS {name}" for name in details))
+    aggregates = (f"{aggregate} AS {name}" for name, aggregate in {"measure": measure, **details}.items())
+    measured = grouped(rows, column).agg(*exprs(*aggregates))
     if max_records is not None:
         direction = F.desc_nulls_last if descending else F.asc_nulls_last
         ranked = top_rows(measured, [direction("measure"), F.asc_nulls_last(quoted(column))], max_records)
@@ -63,7 +66,7 @@ def ranked_values(
         opposite = with_position(measured, column).selectExpr("*", "measure IS NOT NULL AS _known", "-position AS _tie")
         counted = with_running_total(opposite, (), ["_known", "measure", "_tie"], "1L")
         ranked = counted.withColumn("position", F.expr("weight_total - weight_before"))
-    return ranked.selectExpr("bigint(position) AS position", quoted(column), "measure")
+    return ranked.selectExpr("bigint(position) AS position", quoted(column), "measure", *details)
 
 
 def percentile_ranks(rows: DataFrame, column: str, name: str) -> DataFrame:

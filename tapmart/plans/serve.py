@@ -41,6 +41,7 @@ PANELS = {
     "corridor-table": Panel(dashboard.corridor_table, "(-trips, id)", CORRIDOR_STATS),
     "completion-histogram": Panel(dashboard.completion_histogram, "bin", CORRIDOR_STATS),
     "top-stops": Panel(dashboard.top_stops, "position", STOP_PERFORMANCE),
+    "map-coverage": Panel(dashboard.stop_map_coverage, "top_n", STOP_PERFORMANCE),
     "score-histogram": Panel(dashboard.score_histogram, "bin", STOP_PERFORMANCE),
     "corridor-ids": Panel(dashboard.corridor_ids, "corridor_id", SURGE_ANALYSIS),
     "slots": Panel(lambda slots: slots, "(day_of_week, hour_of_day)"),

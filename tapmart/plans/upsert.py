@@ -9,7 +9,7 @@ from tapmart.operators.lookup import lookup
 from tapmart.operators.ranking import deduplicate
 from tapmart.runtime import Keep, concurrently, scratch_tables
 from tapmart.sources.schemas import SOURCE_FIELDS
-from tapmart.sources.tables import Warehouse, distinct_dates
+from tapmart.sources.tables import Dates, Warehouse, distinct_dates
 
 
 class CurrentTransactions:
@@ -48,11 +48,20 @@ class CurrentTransactions:
         """The current row of every transaction."""
         return _current(self.table.read()).select(*SOURCE_FIELDS, "revision", "action")
 
-    def compact(self) -> None:
-        """Settle the pending rows, rewriting only the dates that hold some version of their transactions."""
+    def has_pending(self) -> bool:
+        """Whether any change is not settled yet. No rows are read."""
+        return any("/layer=pending/" in folder for folder in self.table.folders())
+
+    def pending_versions(self, *columns: str) -> DataFrame:
+        """These columns of every stored version, old and new, of the transactions that have a pending change."""
         stored = self.table.read()
-        versions = lookup(stored, stored.where("layer = 'pending'").select("trans_id"), "trans_id", "left_semi")
-        if dates := distinct_dates(versions, "trip_date"):
+        changed = stored.where("layer = 'pending'").select("trans_id")
+        return lookup(stored.select("trans_id", *columns), changed, "trans_id", "left_semi").select(*columns)
+
+    def compact(self, dates: Dates | None = None) -> None:
+        """Settle the pending rows, rewriting only the dates of :meth:`pending_versions`. Pass those if known."""
+        if self.has_pending():
+            dates = dates or distinct_dates(self.pending_versions("trip_date"), "trip_date")
             self.table.replace_dates(_in_layer(_current(self.table.read(dates)), "settled"), dates)
 
     def _apply(self, deliveries: DataFrame, keep: Keep) -> None:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapmart.models import corridors, exits, flows, forecast, lengths, riders, segments, stops
+from tapmart.models import corridors, crowding, exits, flows, forecast, lengths, riders, segments, stops
 from tapmart.models.marts import SURGE_ANALYSIS
 from tapmart.queries.layers import dated_trips, enriched_trips, raw_taps, staged_trips, stored_mart, timed_trips
 from tapmart.sources.inputs import read_table
@@ -83,6 +83,11 @@ def corridor_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.corridor_transfers(staged_trips(spark, data_dir))
 
 
+def corridor_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passengers on board after every stop of each corridor and direction, and the hour with most of them."""
+    return crowding.load_profile(staged_trips(spark, data_dir))
+
+
 def corridor_revenue_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each corridor earns per passenger-kilometre, with the free ones marked."""
     return corridors.revenue_yield(enriched_trips(spark, data_dir))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapmart.functions.timestamps import Moment
 from tapmart.models import dashboard
 from tapmart.models.marts import CORRIDOR_STATS, DAILY_RIDERSHIP, STOP_PERFORMANCE, SURGE_ANALYSIS
+from tapmart.models.staging import CARD_BANKS
+from tapmart.operators.union import union_labelled
+from tapmart.plans.selectors import Selector
 from tapmart.queries.layers import staged_trips, stored_mart
+from tapmart.runtime import concurrently
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +63,25 @@ def dashboard_top_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.selectExpr("*", "position <= 20 AS in_top_twenty")
 
 
+def dashboard_stop_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score cut-off of each size of the stop map, and how much of the boardings and revenue it shows."""
+    return dashboard.stop_map_coverage(stored_mart(spark, data_dir, STOP_PERFORMANCE))
+
+
+def selector_value_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The choices of five selectors, in order. The banks are the known ones until there is a table of issuers."""
+    of_trips = partial(Selector, "taps", where="corridor_id IS NOT NULL", default=(), time_column="tap_in_time")
+    selectors = {
+        "stop_names": of_trips("tap_in_stops_name"),
+        "corridors": of_trips("corridor_id", order_by="max(corridor_name)", descending=True),
+        "cards": of_trips("pay_card_id", order_by="min(tap_in_time)"),
+        "recent_stops": of_trips("tap_in_stops", order_by="max(tap_in_time)", descending=True),
+        "banks": Selector("card_issuers", "pay_card_bank", default=CARD_BANKS),
+    }
+    lists = concurrently(spark, [partial(selector.choices, spark, data_dir) for selector in selectors.values()])
+    return union_labelled("list_name", dict(zip(selectors, lists)))
+
+
 def dashboard_network_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's demand index per weekday and hour."""
     return dashboard.network_surge(stored_mart(spark, data_dir, SURGE_ANALYSIS))

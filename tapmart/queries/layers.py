@@ -8,8 +8,10 @@ from tapmart.models.marts import CORRIDOR_STATS, Mart
 from tapmart.models.staging import stage_transactions
 from tapmart.models.trips import enrich_trips, with_duration, with_time_slot
 from tapmart.plans.build import store_mart
+from tapmart.runtime import scratch_folder
 from tapmart.sources.inputs import read_table
 from tapmart.sources.tables import Warehouse
+from tapmart.sources.tap_csv import restore_csv_files
 
 
 def raw_taps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,13 @@ def raw_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "taps")
 
 
+def restored_csv_folder(spark: SparkSession, data_dir: str) -> str:
+    """A scratch folder with the archived lines laid out as CSV files."""
+    folder = scratch_folder(spark, "csv")
+    restore_csv_files(read_table(spark, data_dir, "tap_lines"), folder)
+    return folder
+
+
 def build_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The taps, stops and corridors that a warehouse is built from."""
     return [read_table(spark, data_dir, name) for name in ("taps", "stops", "corridors")]

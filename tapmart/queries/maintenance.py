@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapmart.functions.timestamps import Moment, wall_time
 from tapmart.models.dimensions import backfill_trips
+from tapmart.plans.history import TripHistory
 from tapmart.plans.incremental import IncrementalDailyMart
 from tapmart.plans.publish import publish_validated
+from tapmart.plans.restatement import RestatedMarts
 from tapmart.plans.snapshots import update_name_history
 from tapmart.plans.upsert import CurrentTransactions
-from tapmart.queries.layers import dated_trips, raw_taps, staged_trips
+from tapmart.queries.layers import dated_trips, raw_taps, restored_csv_folder, staged_trips
 from tapmart.sources.inputs import read_table
 from tapmart.sources.tables import Warehouse
 
@@ -39,6 +41,24 @@ def taps_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.read()
 
 
+def marts_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the four marts from the export, carry the feed through to them, and list the rows that it changed."""
+    marts = RestatedMarts(Warehouse.scratch(spark))
+    marts.initialize(raw_taps(spark, data_dir))
+    marts.apply(read_table(spark, data_dir, "taps_feed"))
+    return marts.log.read().drop("update_no")
+
+
+def monthly_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corridor's monthly trips with its new and returning riders, over three exports of different layouts."""
+    history = TripHistory(Warehouse.scratch(spark))
+    for source in ("taps_prior", "taps"):
+        history.load(source, read_table(spark, data_dir, source))
+    if not read_table(spark, data_dir, "tap_lines").isEmpty():
+        history.load("tap_lines", restored_csv_folder(spark, data_dir))
+    return history.refresh_mart()
+
+
 def corridor_name_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of each corridor's names."""
     return update_name_history(Warehouse.scratch(spark), dated_trips(spark, data_dir))

@@ -11,32 +11,26 @@ from tapmart.operators.union import union_labelled
 from tapmart.plans.build import load_corridors, load_stops
 from tapmart.plans.ingest import RAW_TAPS, cold_start, load_csv, write_corridor_seed, write_stop_seed
 from tapmart.quality import layout
-from tapmart.queries.layers import raw_taps
-from tapmart.runtime import concurrently, scratch_folder
+from tapmart.queries.layers import raw_taps, restored_csv_folder
+from tapmart.runtime import concurrently
 from tapmart.sources.inputs import publish_view, read_as_found, read_table
 from tapmart.sources.tables import Warehouse
-from tapmart.sources.tap_csv import header_drift, restore_csv_files
-
-
-def _restored_csv_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "csv")
-    restore_csv_files(read_table(spark, data_dir, "tap_lines"), folder)
-    return folder
+from tapmart.sources.tap_csv import header_drift
 
 
 def raw_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the archived CSV files as typed taps, with the file that each came from."""
-    return load_csv(Warehouse.scratch(spark), _restored_csv_folder(spark, data_dir)).taps.drop("file_order")
+    return load_csv(Warehouse.scratch(spark), restored_csv_folder(spark, data_dir)).taps.drop("file_order")
 
 
 def raw_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the CSV load set aside and why, for the depots to correct and send again."""
-    return load_csv(Warehouse.scratch(spark), _restored_csv_folder(spark, data_dir)).quarantine
+    return load_csv(Warehouse.scratch(spark), restored_csv_folder(spark, data_dir)).quarantine
 
 
 def csv_to_marts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a whole warehouse from the archived CSV files alone and serve its daily mart."""
-    build = cold_start(Warehouse.scratch(spark), _restored_csv_folder(spark, data_dir)).build
+    build = cold_start(Warehouse.scratch(spark), restored_csv_folder(spark, data_dir)).build
     return DAILY_RIDERSHIP.ordered(build.models[DAILY_RIDERSHIP.name])
 
 

@@ -7,10 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tapmart.queries.layers import restored_csv_folder
 from tapmart.sources.inputs import table_path
 from tapmart.sources.schemas import DECLARED_TABLES
 from tapmart.sources.tables import Warehouse
 from tapmart.streaming.arrivals import read_arrivals
+from tapmart.streaming.csv_intake import CsvIntake
 from tapmart.streaming.feed import FEED_DELIVERIES, start_feed_ingest
 from tapmart.streaming.journeys import CARD_JOURNEYS, start_card_journeys
 from tapmart.streaming.load_quality import LIVE_LOAD_QUALITY, start_load_quality
@@ -44,3 +46,10 @@ def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's journeys: runs of trips that board at most 90 minutes apart."""
     return _caught_up(spark, data_dir, "taps", start_card_journeys).read(CARD_JOURNEYS).drop("start_date")
+
+
+def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of the archived CSV files: which were accepted or rejected, why, and what was stored of them."""
+    intake = CsvIntake(Warehouse.scratch(spark))
+    intake.start(restored_csv_folder(spark, data_dir)).awaitTermination()
+    return intake.read_ledger()

@@ -12,7 +12,7 @@ from tapmart.sources.schemas import DECLARED_TABLES, ddl
 
 
 @contextmanager
-def required_input(path: str) -> Iterator[None]:
+def required_input(path: str | list[str]) -> Iterator[None]:
     """Report an input that Spark cannot find as a plain ``FileNotFoundError``."""
     try:
         yield
@@ -24,7 +24,7 @@ def required_input(path: str) -> Iterator[None]:
 
 def read_files(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     file_format: str = "parquet",
     fields: Mapping[str, str] | None = None,
     **options: str | bool,

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable
@@ -78,6 +79,14 @@ class Table:
         """Whether any write was committed."""
         return self._latest().number > 0
 
+    def version(self) -> int:
+        """The number of the latest commit, which rises with every write."""
+        return self._latest().number
+
+    def is_partitioned(self) -> bool:
+        """Whether the stored rows are laid out in partitions, whoever wrote them."""
+        return bool(self._latest().partition_by)
+
     def holds_batch(self, batch: int) -> bool:
         """Whether a write tagged with this batch number was committed."""
         return self._latest().holds(batch)
@@ -139,6 +148,15 @@ class Table:
         kept = [name for name in latest.folders if _date_of(name) not in dates]
         self._commit(rows, replace(latest, notes=notes), kept, batch)
 
+    def replace_partition(self, rows: DataFrame, value: str) -> None:
+        """Store ``rows`` under this value of the first partition column, in place of its earlier rows only."""
+        column = self.partition_by[0]
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", value):
+            raise ValueError(f"A {column} is named by letters, digits, '_', '.' and '-', not {value!r}.")
+        latest = self._latest()
+        kept = [name for name in latest.folders if f"{column}={value}" not in name.split("/")]
+        self._commit(rows.withColumn(column, F.lit(value)), latest, kept, batch=None)
+
     def _read_options(self) -> dict[str, object]:
         return {}
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapmart.functions.expressions import exprs, literal
 from tapmart.operators.lookup import lookup
@@ -31,15 +32,17 @@ _ORIGIN = "origin_file"
 _RESTORED_NAMES = "_restored/names"
 
 
-def scan_csv(spark: SparkSession, path: str, fields: Mapping[str, str] = SOURCE_FIELDS) -> DataFrame:
-    """One row per non-empty line of the files under ``path``, typed as ``fields`` declares.
+def scan_csv(
+    spark: SparkSession, path: str, fields: Mapping[str, str] = SOURCE_FIELDS, only: list[str] | None = None
+) -> DataFrame:
+    """One row per header and non-empty line of the files under ``path``, or of ``only`` some, typed as ``fields``.
 
     Header names match ignoring case and underscores; extra columns are ignored and absent ones are null.
     Lines end in LF or CRLF; a carriage return elsewhere is text. ``file_order`` sorts lines as the files do.
     ``status`` is ``good``, ``bad`` or, for a file's first line, ``header``. All but good lines carry their
     ``line_text``, bad ones a ``reason``, and headers the declared fields that are ``absent`` from them.
     """
-    lines = read_files(spark, path, "text", recursiveFileLookup=True, lineSep="\n").selectExpr(
+    lines = read_files(spark, only or path, "text", recursiveFileLookup=True, lineSep="\n").selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS ordinal",
@@ -49,7 +52,8 @@ def scan_csv(spark: SparkSession, path: str, fields: Mapping[str, str] = SOURCE_
     texts = (f"get(tokens, positions[{index}]) AS text_{name}" for index, name in enumerate(fields))
     values = (f"{_typed(f'text_{name}', kind)} AS {name}" for name, kind in fields.items())
     return (
-        lookup(lines.where("line_text <> ''"), layouts, "path")
+        lookup(lines, layouts, "path")
+        .where("line_text <> '' OR ordinal = header_ordinal")
         .selectExpr(
             "file_name",
             "struct(restored_name, path, split_start, ordinal) AS file_order",
@@ -77,6 +81,19 @@ def scan_csv(spark: SparkSession, path: str, fields: Mapping[str, str] = SOURCE_
     )
 
 
+def arriving_csv_files(spark: SparkSession, path: str, batch_files: int) -> DataFrame:
+    """A stream with one row for each CSV file that appears under ``path``; Spark overlooks files of no bytes.
+
+    ``files`` is a glob for :func:`scan_csv`, which reads the content in splits. It names all parts of a restored
+    file, so those stay together whichever batches they fall into.
+    """
+    listing = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary").load(
+        str(path), "binaryFile", recursiveFileLookup=True, maxFilesPerTrigger=batch_files
+    )
+    escaped = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")
+    return listing.select(F.regexp_replace(escaped, f"(/{_ORIGIN}=[0-9a-f]+-).*", "$1*").alias("files")).distinct()
+
+
 def _layouts(lines: DataFrame, names: Sequence[str], folder: Location) -> DataFrame:
     """Per file: its header, its number of fields, and where each declared field stands (-1 if absent)."""
     first_line = exprs("min_by(line_text, ordinal) AS header", "min(ordinal) AS header_ordinal")

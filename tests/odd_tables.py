@@ -18,10 +18,12 @@ from tests.builders import arrow_table, at
 
 _MIRROR = ("trans_id", "pay_card_bank", "corridor_id", "tap_in_stops", "tap_in_time", "pay_amount")
 _PRIOR = ("trans_id", "tap_in_time", "tap_out_time", "pay_card_id", "pay_card_bank", "corridor_id")
+_PRIOR += ("tap_in_stops", "tap_out_stops", "pay_card_sex")
+_PRIOR_INTEGERS = dict.fromkeys(("direction", "pay_amount", "pay_card_age"), "int")
 _LAYOUTS = {
     **DECLARED_TABLES,
     "taps_mirror": {name: SOURCE_FIELDS[name] for name in _MIRROR},
-    "taps_prior": {name: SOURCE_FIELDS[name] for name in _PRIOR} | {"pay_amount": "int", "pay_card_age": "int"},
+    "taps_prior": {name: SOURCE_FIELDS[name] for name in _PRIOR} | _PRIOR_INTEGERS,
     "orders": {"o_orderkey": "bigint", "o_totalprice": "double", "o_orderdate": "timestamp_ntz"},
     "pages": {"page_id": "bigint", "url": "string"},
 }
@@ -98,7 +100,7 @@ class _OddRows:
             "taps": [{**row, "line_no": n, "loaded_at": self.april_time()} for n, row in zip(line_numbers, records)],
             "taps_feed": deliveries + deliveries[::7],
             "taps_mirror": records[size // 5 :] + [self.record(size) for _ in range(size // 5)],
-            "taps_prior": [{**row, "pay_amount": self.pick([3500, 0, -1, 2**31 - 1])} for row in records[::9]],
+            "taps_prior": [self.older(number, row) for number, row in enumerate(records[::9])],
             "tap_lines": self.csv_lines(records),
             "stops": [self.stop(stop_id) for stop_id in _STOPS[:-4] + [f"R{n}" for n in range(40)]],
             "corridors": [{"corridor_id": name, "corridor_name": self.pick(_NAMES)} for name in _CORRIDORS[::2]],
@@ -138,6 +140,17 @@ class _OddRows:
             record[f"{side}_lon"] = self.pick([106.8, 106.85, 0.0, -6.2, -180.0])
         return record
 
+    def older(self, number: int, record: dict) -> dict:
+        """The record in last month's layout, every other one also moved back by a month."""
+        time = record["tap_in_time"]
+        return record | {
+            "tap_in_time": time - dt.timedelta(days=30) if time and number % 2 else time,
+            "pay_card_sex": ["L", "P", "F", "p", None][number % 5],
+            "pay_card_age": [33, None, 2**31 - 1][number % 3],
+            "direction": number % 3,
+            "pay_amount": self.pick([3500, 0, -1, 2**31 - 1]),
+        }
+
     def delivery(self, number: int, size: int) -> dict:
         sent = self.pick([1683246911, 0, -1, 1678615200, 4102444800, 4102444801, 2**63 - 1])
         revision = self.pick([1, 2, 3, -(2**31), 2**31 - 1])
