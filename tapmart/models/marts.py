@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,9 +14,81 @@ from tapmart.functions.numeric import min_max_score, round_half_away
 from tapmart.operators.union import union_all
 from tapmart.runtime import materialize
 
+_DAY_KEY = ("trip_date", "corridor_id")
+_CORRIDOR_KEY = ("corridor_id",)
+_SLOT_KEY = ("corridor_id", "day_of_week", "hour_of_day")
+_GRAINS = {_DAY_KEY: "day", _CORRIDOR_KEY: "corridor", _SLOT_KEY: "slot"}
+
+_SUBTOTALS = {
+    "trips": "count(1)",
+    "tapped_out": "count_if(has_tap_out)",
+    "complete": "count_if(is_complete_trip)",
+    "revenue": "sum(pay_amount)",
+    "fares": "count(pay_amount)",
+    # Whole metres add up exactly, so the mean does not depend on the order of the rows.
+    "metres": "sum(rint(distance_km * 1000))",
+    "measured": "count(distance_km)",
+    "minutes": "sum(duration_min)",
+    "timed": "count(duration_min)",
+}
+
+
+class SharedTotals:
+    """Stands in for the enriched trips in the three corridor marts, which then cost two passes together, not six.
+
+    The totals are gathered when the first mart asks for them. They grow with corridors and hours, not with trips.
+    """
+
+    def __init__(self, trips: DataFrame) -> None:
+        self._trips = trips
+        self._totals: DataFrame | None = None
+        self._lock = threading.Lock()
+
+    def build(self, mart: Mart) -> DataFrame:
+        """Any mart of these trips, from the shared totals if they can give it."""
+        return mart.build(self if mart.key in _GRAINS else self._trips)
+
+    def per(self, keys: Sequence[str]) -> DataFrame:
+        """The subtotals of each corridor and hour, stacked on the ``riders`` per ``keys``."""
+        with self._lock:
+            if self._totals is None:
+                hourly = _subtotals(self._trips, [*_SLOT_KEY, "trip_date", "corridor_name"], list(_SUBTOTALS))
+                self._totals = materialize(union_all([hourly, self._riders()]))
+        return self._totals.where(f"grain IS NULL OR grain = '{_GRAINS[tuple(keys)]}'")
+
+    def _riders(self) -> DataFrame:
+        """One shuffle serves all three counts. A card carries its dates and at most 168 slots, however busy it is."""
+        cards = (
+            self._trips.groupBy("corridor_id", "card_id")
+            .agg(
+                *exprs(
+                    "collect_set(unix_date(trip_date)) AS days",
+                    "collect_set(int(24 * day_of_week + hour_of_day)) AS slots",
+                    "any(trip_date IS NULL) AS undated",
+                )
+            )
+            .selectExpr("*", "stack(3, 'day', days, 'slot', slots, 'corridor', array(0)) AS (grain, marks)")
+        )
+        marks = "if(undated AND grain <> 'corridor', concat(marks, array(NULL)), marks)"
+        return (
+            cards.selectExpr("corridor_id", "card_id", "grain", f"explode({marks}) AS mark")
+            .groupBy("corridor_id", "grain", "mark")
+            .agg(*exprs("count(card_id) AS riders"))
+            .selectExpr(
+                "* EXCEPT (mark)",
+                "if(grain = 'day', date_from_unix_date(mark), NULL) AS trip_date",
+                "if(grain = 'slot', mark div 24, NULL) AS day_of_week",
+                "if(grain = 'slot', mark % 24L, NULL) AS hour_of_day",
+            )
+        )
+
+
+def _subtotals(trips: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    return trips.groupBy(*by).agg(*exprs(*(f"{_SUBTOTALS[name]} AS {name}" for name in names)))
+
 
 def _roll_up(
-    trips: DataFrame,
+    trips: DataFrame | SharedTotals,
     keys: Sequence[str],
     detail: Sequence[str],
     subtotals: Sequence[str],
@@ -31,9 +104,11 @@ def _roll_up(
 
     ``window_key`` partitions the result for a window that follows, which saves that window its own shuffle.
     """
-    partial = trips.groupBy(*keys, *detail).agg(*exprs("count(1) AS trips", *subtotals))
-    riders = trips.groupBy(*keys).agg(*exprs("count(DISTINCT card_id) AS riders"))
-    both = union_all([partial, riders])
+    if isinstance(trips, SharedTotals):
+        both = trips.per(keys)
+    else:
+        riders = trips.groupBy(*keys).agg(*exprs("count(DISTINCT card_id) AS riders"))
+        both = union_all([_subtotals(trips, [*keys, *detail], ["trips", *subtotals]), riders])
     return (both.repartition(window_key) if window_key else both).groupBy(*keys).agg(*exprs(*measures))
 
 
@@ -41,18 +116,18 @@ def _rounded(mart: DataFrame, **decimals: int) -> DataFrame:
     return mart.withColumns({name: round_half_away(name, places) for name, places in decimals.items()})
 
 
-def daily_ridership(trips: DataFrame) -> DataFrame:
+def daily_ridership(trips: DataFrame | SharedTotals) -> DataFrame:
     """Trips, revenue and riders per day and corridor. Here a trip is complete if it has an exit stop."""
     mart = _roll_up(
         trips,
-        keys=["trip_date", "corridor_id"],
+        keys=_DAY_KEY,
         detail=["corridor_name"],
-        subtotals=["count_if(has_tap_out) AS complete", "sum(pay_amount) AS revenue", "count(pay_amount) AS fares"],
+        subtotals=["tapped_out", "revenue", "fares"],
         measures=[
             "max(corridor_name) AS corridor_name",
             "sum(trips) AS total_trips",
-            "sum(complete) AS complete_trips",
-            "sum(trips - complete) AS incomplete_trips",
+            "sum(tapped_out) AS complete_trips",
+            "sum(trips - tapped_out) AS incomplete_trips",
             "sum(revenue) AS total_revenue",
             "try_divide(sum(revenue), sum(fares)) AS avg_fare",
             "sum(riders) AS unique_riders",
@@ -61,24 +136,16 @@ def daily_ridership(trips: DataFrame) -> DataFrame:
     return _rounded(mart, avg_fare=2)
 
 
-def corridor_stats(trips: DataFrame) -> DataFrame:
+def corridor_stats(trips: DataFrame | SharedTotals) -> DataFrame:
     """Volume, completion, riders, revenue and mean trip length per corridor.
 
     Here a complete trip also needs both latitudes.
     """
     mart = _roll_up(
         trips,
-        keys=["corridor_id"],
+        keys=_CORRIDOR_KEY,
         detail=["corridor_name", "trip_date"],
-        subtotals=[
-            "count_if(is_complete_trip) AS complete",
-            "sum(pay_amount) AS revenue",
-            # Whole metres add up exactly, so the mean does not depend on the order of the rows.
-            "sum(rint(distance_km * 1000)) AS metres",
-            "count(distance_km) AS measured",
-            "sum(duration_min) AS minutes",
-            "count(duration_min) AS timed",
-        ],
+        subtotals=["complete", "revenue", "metres", "measured", "minutes", "timed"],
         measures=[
             "max(corridor_name) AS corridor_name",
             "sum(trips) AS total_trips",
@@ -112,7 +179,7 @@ def stop_totals(trips: DataFrame) -> DataFrame:
         boardings,
         keys=["stop_id", "stop_name", "lat", "lon"],
         detail=["corridor_id"],
-        subtotals=["sum(pay_amount) AS revenue"],
+        subtotals=["revenue"],
         measures=[
             "sum(trips) AS total_boardings",
             "sum(revenue) AS total_revenue",
@@ -137,11 +204,11 @@ def score_stops(stops: DataFrame) -> DataFrame:
     return _rounded(scored.drop("scale"), volume_score=2, revenue_score=2, performance_score=2)
 
 
-def surge_analysis(trips: DataFrame) -> DataFrame:
+def surge_analysis(trips: DataFrame | SharedTotals) -> DataFrame:
     """Trips per corridor, weekday and hour, and their ratio to the mean of the corridor's observed slots."""
     slots = _roll_up(
         trips,
-        keys=["corridor_id", "day_of_week", "hour_of_day"],
+        keys=_SLOT_KEY,
         detail=["corridor_name"],
         subtotals=[],
         measures=["max(corridor_name) AS corridor_name", "sum(trips) AS trip_count", "sum(riders) AS unique_riders"],
@@ -178,8 +245,8 @@ class Mart:
         return rows.orderBy(*self.ordering())
 
 
-DAILY_RIDERSHIP = Mart("mart_daily_ridership", daily_ridership, "total_trips", ("trip_date", "corridor_id"))
-CORRIDOR_STATS = Mart("mart_corridor_stats", corridor_stats, "total_trips", ("corridor_id",), "total_trips")
+DAILY_RIDERSHIP = Mart("mart_daily_ridership", daily_ridership, "total_trips", _DAY_KEY)
+CORRIDOR_STATS = Mart("mart_corridor_stats", corridor_stats, "total_trips", _CORRIDOR_KEY, "total_trips")
 STOP_PERFORMANCE = Mart(
     "mart_stop_performance",
     stop_performance,
@@ -187,9 +254,7 @@ STOP_PERFORMANCE = Mart(
     ("stop_id", "stop_name", "lat", "lon"),
     "performance_score",
 )
-SURGE_ANALYSIS = Mart(
-    "mart_surge_analysis", surge_analysis, "trip_count", ("corridor_id", "day_of_week", "hour_of_day"), "demand_index"
-)
+SURGE_ANALYSIS = Mart("mart_surge_analysis", surge_analysis, "trip_count", _SLOT_KEY, "demand_index")
 MARTS = (DAILY_RIDERSHIP, CORRIDOR_STATS, STOP_PERFORMANCE, SURGE_ANALYSIS)
 
 # The marts that account for every trip under its corridor.

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tapmart.models.checks import STG_CORRIDORS, STG_STOPS, STG_TRANSACTIONS, TRIPS_ENRICHED, UPSTREAM, check_models
-from tapmart.models.marts import MARTS, Mart
+from tapmart.models.marts import MARTS, Mart, SharedTotals
 from tapmart.models.staging import stage_corridors, stage_stops, stage_transactions
 from tapmart.models.trips import enrich_trips
 from tapmart.operators.union import union_all, union_labelled
@@ -64,8 +64,13 @@ def store_mart(warehouse: Warehouse, mart: Mart, trips: DataFrame) -> DataFrame:
 
 
 def store_marts(warehouse: Warehouse, marts: Sequence[Mart], trips: DataFrame) -> list[DataFrame]:
-    """Rebuild several marts side by side."""
-    return concurrently(warehouse.spark, [partial(store_mart, warehouse, mart, trips) for mart in marts])
+    """Rebuild several marts side by side, sharing their passes over the trips."""
+    return concurrently(warehouse.spark, _mart_steps(warehouse, marts, trips).values())
+
+
+def _mart_steps(warehouse: Warehouse, marts: Sequence[Mart], trips: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    totals = SharedTotals(trips)
+    return {mart.name: lambda mart=mart: warehouse.store(mart.name, totals.build(mart)) for mart in marts}
 
 
 def build_warehouse(
@@ -73,7 +78,7 @@ def build_warehouse(
 ) -> Build:
     """Build and check all eight models, and store the check results.
 
-    The trip layers stay views: each mart reads only a few columns of the Parquet input, which costs less than
+    The trip layers stay views: the marts read only a few columns of the Parquet input, which costs less than
     writing a wide copy. Every table is replaced atomically, so a stopped build can simply be started again.
 
     Failed checks stop nothing unless the build is ``strict``. Then it goes layer by layer and skips the models
@@ -86,7 +91,7 @@ def build_warehouse(
         STG_STOPS: partial(load_stops, warehouse, stops),
         STG_CORRIDORS: partial(load_corridors, warehouse, corridors),
         TRIPS_ENRICHED: partial(publish_view, trips, TRIPS_ENRICHED),
-        **{mart.name: partial(store_mart, warehouse, mart, trips) for mart in MARTS},
+        **_mart_steps(warehouse, MARTS, trips),
     }
 
     def build_and_check(names: Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame]:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tapmart.models.checks import STG_CORRIDORS, STG_STOPS, STG_TRANSACTIONS, TRIPS_ENRICHED, check_models
-from tapmart.models.marts import MARTS, Mart
+from tapmart.models.marts import MARTS, Mart, SharedTotals
 from tapmart.models.staging import stage_corridors, stage_stops, stage_transactions
 from tapmart.models.trips import enrich_trips
 from tapmart.operators.union import union_all
@@ -18,10 +18,11 @@ GATE_RESULTS = "gate_results"
 
 
 def check_unstored_marts(trips: DataFrame) -> DataFrame:
-    """The declared checks of the marts that these trips would give. Spark skips the measures that none reads."""
+    """The declared checks of the marts that these trips would give."""
+    totals = SharedTotals(trips)
 
     def check(mart: Mart) -> DataFrame:
-        return materialize(check_models({mart.name: mart.build(trips)}))
+        return materialize(check_models({mart.name: totals.build(mart)}))
 
     return union_all(concurrently(trips.sparkSession, [partial(check, mart) for mart in MARTS]))
 

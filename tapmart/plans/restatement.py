@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapmart.functions.expressions import exprs, literal
-from tapmart.models.marts import DAILY_RIDERSHIP, MARTS, STOP_PERFORMANCE, Mart, score_stops, stop_totals
+from tapmart.models.marts import DAILY_RIDERSHIP, MARTS, STOP_PERFORMANCE, Mart, SharedTotals, score_stops, stop_totals
 from tapmart.models.staging import stage_transactions
 from tapmart.models.trips import enrich_trips
 from tapmart.operators.lookup import lookup
@@ -56,8 +56,8 @@ class RestatedMarts:
     def initialize(self, taps: DataFrame) -> None:
         """Start over from an export, in which a transaction's last line counts, with an empty log."""
         self.transactions.initialize(taps)
-        trips = _trips(self.transactions.table.read())
-        concurrently(self.spark, [lambda mart=mart: self.marts[mart].replace(mart.build(trips)) for mart in MARTS])
+        totals = SharedTotals(_trips(self.transactions.table.read()))
+        concurrently(self.spark, [lambda mart=mart: self.marts[mart].replace(totals.build(mart)) for mart in MARTS])
         empty = {mart: table.read(dates=()) for mart, table in self.marts.items()}
         self.log.replace(_log_entries([mart_changes(mart, rows, rows) for mart, rows in empty.items()], 0).limit(0))
 

@@ -36,15 +36,20 @@ def check_group_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each corridor has a believable variety of riders, directions, stops, banks and fares."""
-    rules = {
+    rider_rules = {
         "riders": metrics.statistic("distinct_count", "pay_card_id", Bounds(10, 100_000)),
         "rider_share": metrics.statistic("distinct_share", "pay_card_id", Bounds(0.05, 0.9)),
+    }
+    variety_rules = {
         "directions": metrics.statistic("distinct_count", "direction", Bounds.exactly(2)),
         "stops": metrics.statistic("distinct_count", "tap_in_stops", Bounds(low=5, strict=True)),
         "banks": metrics.statistic("distinct_count", "lower(pay_card_bank)", Bounds(high=7, strict=True)),
         "fares": metrics.not_constant("pay_amount"),
     }
-    return measure(raw_trips(spark, data_dir), rules, "corridor_id")
+    trips = raw_trips(spark, data_dir)
+    # Spark copies its input once per distinct count, so the columns with few values are reduced first.
+    varieties = trips.select("corridor_id", "direction", "tap_in_stops", "pay_card_bank", "pay_amount").distinct()
+    return measure(trips, rider_rules, "corridor_id").union(measure(varieties, variety_rules, "corridor_id"))
 
 
 def check_column_totals(spark: SparkSession, data_dir: str) -> DataFrame:

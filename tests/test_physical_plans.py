@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
 from tapmart.models import marts
+from tapmart.plans.build import store_marts
 from tapmart.queries import calendars, row_checks, sequence_checks
+from tapmart.queries.equivalents import equivalent_sql
 from tapmart.queries.layers import enriched_trips
-from tests.comparison import physical_plan
+from tests.comparison import assert_matches_sql, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +37,16 @@ def test_a_mart_reads_only_its_columns_and_never_sorts_the_trips(spark, small_di
     assert "Sort" not in plan[plan.index("Union") :]
 
 
+def test_the_four_marts_of_a_build_share_four_passes_and_keep_their_rows(spark, warehouse, odd_dir):
+    with mock.patch.object(marts, "materialize", wraps=marts.materialize) as gathered:
+        with mock.patch.object(warehouse, "store", wraps=warehouse.store) as written:
+            stored = store_marts(warehouse, marts.MARTS, enriched_trips(spark, odd_dir))
+    computed = [call.args[-1].alias("unexecuted") for call in gathered.call_args_list + written.call_args_list]
+    assert sum(physical_plan(rows).count("FileScan") for rows in computed) == 4
+    for mart, rows in zip(marts.MARTS, stored):
+        assert_matches_sql(rows, equivalent_sql(mart.name), odd_dir)
+
+
 def test_a_dense_series_reads_only_its_time_range(spark, small_dir):
     plan = physical_plan(calendars.dense_hourly_ridership(spark, small_dir))
     assert "GreaterThanOrEqual(tap_in_time,2023-04-01T00:00), LessThan(tap_in_time,2023-05-01T00:00)" in plan
