@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tapmart.cli import BAD_INPUT, CHECK_FAILED, OK, main
+from tapmart.models.marts import MARTS
 from tapmart.plans.serve import PANELS
 from tapmart.sources.inputs import table_path
 from tapmart.sources.schemas import SOURCE_FIELDS, TAPS, TAPS_FEED
@@ -170,3 +171,22 @@ def test_a_ready_made_query(warehouse, tiny_dir, capsys):
     assert main(["query", "distance_bands", tiny_dir, "--store", warehouse.path]) == OK
     assert warehouse.table_names() == ["distance_bands"]
     assert "avg_miles" in capsys.readouterr().out
+
+
+def test_restating_from_the_same_feed_twice_logs_once(export, warehouse, tmp_path):
+    feed = write_taps(tmp_path / "feed.parquet", [{**ORDINARY_TAP, "delivery_no": 1, "trans_id": "late"}], TAPS_FEED)
+    assert main(["restate", feed, warehouse.path]) == BAD_INPUT
+    assert main(["restate", feed, warehouse.path, "--export", export]) == OK
+    tables = [warehouse.table(name) for name in ["mart_changes", *(mart.name for mart in MARTS)]]
+    versions = [table.version() for table in tables]
+    assert main(["restate", feed, warehouse.path]) == OK
+    assert [table.version() for table in tables] == versions
+    assert values(warehouse.read("mart_changes"), "change_type") == ["changed"] * 4
+
+
+def test_intake_names_the_rejected_files(warehouse, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "narrow.csv").write_text("transID,corridorID\nT1,41\n")
+    assert main(["intake", str(inbox), warehouse.path]) == OK
+    assert "narrow.csv" in capsys.readouterr().out
