@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import itertools
+import re
 from functools import partial
 
 import numpy as np
@@ -29,6 +30,17 @@ from tapmart.llm.workers import pack_rows, prepare_workers, text_function, unpac
 # The split pattern of the 50,000-token byte-level vocabularies: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and numbers that came after Unicode 16.0, the version by which tiktoken splits.
+_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_TOO_NEW = re.compile("[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16) + "]")
+_PIECE = regex.compile(SPLIT_PATTERN)
+
 _IS_NARROW_SPACE = np.isin(np.arange(256), list(WHITESPACE))
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _LEADS_INTO_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -42,7 +54,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole ``text``.
 
     The file at ``ranks_path`` has a base64 token and its rank on each line. There are no special tokens, so their
-    strings are ordinary text. What is a letter or a number follows the Unicode version of the ``regex`` package.
+    strings are ordinary text. What is a letter or a number follows Unicode 16.0; later characters count as symbols.
 
     Null and empty texts have no tokens, and invalid UTF-8 is read as replacement characters. Texts of any length are
     taken whole. Rows are independent: all come back, whatever their ids, and an empty table gives an empty one.
@@ -93,11 +105,18 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, content.splitlines()))}
 
 
+def split_pieces(text: str) -> list[str]:
+    """The matches of the split pattern, which together are the text."""
+    if text.isascii() or not _TOO_NEW.search(text):
+        return _PIECE.findall(text)
+    return [text[piece.start() : piece.end()] for piece in _PIECE.finditer(_TOO_NEW.sub("?", text))]
+
+
 class _Encoder:
     """Encodes runs of text. A run that is a single piece has that piece's ids, so one memory serves both."""
 
     def __init__(self, content: bytes) -> None:
-        self._merger, self._split = PairMerger(parse_ranks(content)), regex.compile(SPLIT_PATTERN).findall
+        self._merger = PairMerger(parse_ranks(content))
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -114,7 +133,7 @@ class _Encoder:
             if text.removeprefix(" ").isalpha():
                 pieces.add(run)
             else:
-                composite[run] = tuple(map(str.encode, self._split(text)))
+                composite[run] = tuple(map(str.encode, split_pieces(text)))
                 pieces.update(itertools.filterfalse(is_known, composite[run]))
         self._remember(self._merger.encode(pieces))
         self._remember({run: b"".join(map(ids_of, parts)) for run, parts in composite.items()})

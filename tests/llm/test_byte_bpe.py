@@ -6,9 +6,10 @@ import random
 from pathlib import Path
 
 import pytest
+import tiktoken
 
 from tapmart.llm import queries
-from tapmart.llm.byte_bpe import decode_tokens, encode_texts, parse_ranks
+from tapmart.llm.byte_bpe import decode_tokens, encode_texts, parse_ranks, split_pieces
 from tapmart.llm.merge_trees import PairMerger
 from tapmart.llm.tokenizer_files import tokenizer_file
 from tests.comparison import assert_rows, physical_plan
@@ -39,7 +40,7 @@ def test_trees_merged_together_equal_trees_merged_alone(ranks_path):
 
 def test_awkward_rows_and_random_characters_encode_as_the_library_does_and_decode_back(spark, ranks_path):
     draw = random.Random(2)
-    characters = [*"ab'stdl    \n\t12.,é漢😀²\x1c\x85\xa0\u0301\u1680\u2003\u205f\u3000", "'re", "'ll"]
+    characters = [*"ab'stdl    \n\t12.,é漢😀²\x1c\x85\xa0\u0301\u1680\u2003\u205f\u3000\u088f\U00011de0", "'re", "'ll"]
     rows = awkward_documents() + [(500 + n, "".join(draw.choices(characters, k=80)), "a") for n in range(400)]
     decoded = decode_tokens(encode_texts(frame(spark, rows, ["token_ids", "Decoded"]), ranks_path), ranks_path)
     texts = [(doc_id, text or "") for doc_id, text, _ in rows]
@@ -47,6 +48,15 @@ def test_awkward_rows_and_random_characters_encode_as_the_library_does_and_decod
     assert_results(decoded, "doc_id token_ids decoded", expected)
 
 
+@pytest.mark.parametrize("kind, example", [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")])
+def test_every_code_point_is_classed_as_the_library_does(kind, example):
+    characters = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    # The library encodes only what its pattern matches, which shows the characters that it counts as this kind.
+    sieve = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    joining = {character for character in characters if len(split_pieces(example + character)) == 1}
+    assert sorted(joining.symmetric_difference(bytes(sieve.encode_ordinary(characters)).decode()))[:10] == []
+
+
 def test_ids_that_are_no_tokens_decode_to_null(spark, ranks_path):
     known = library_encoding().encode_ordinary("hi")[0]
     lists = f"array(array({known}), array(), NULL, array({known}, NULL), array(-1), array({known}, 99999999))"
