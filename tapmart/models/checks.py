@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from tapmart.functions.expressions import exprs, literal
 from tapmart.models.marts import MARTS
 from tapmart.quality.layout import IngestGate
-from tapmart.quality.suite import load_suite, run_suite
+from tapmart.quality.suite import Check, load_suite, run_suite
+from tapmart.runtime import materialize
 
 RAW_GATE = IngestGate(
     min_rows=100_000,
@@ -61,7 +62,24 @@ def raw_profile(taps: DataFrame) -> DataFrame:
 
 def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
     """The ``failures`` and ``status`` of every declared check of the given models."""
-    report = run_suite(models, [check for check in MODEL_CHECKS if check.table in models])
+    return _as_model_report(run_suite(models, _checks_of(models)))
+
+
+def check_and_count(models: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Run :func:`check_models` now, and take the ``row_count`` of each ``relation`` from the same scans."""
+    declared = _checks_of(models)
+    # A rule that no row meets counts the rows.
+    counters = [Check(name, "custom", options={"holds": "false"}) for name in models]
+    results = materialize(run_suite(models, declared + counters))
+    sizes = results.where(f"check_no > {len(declared)}").selectExpr("table_name AS relation", "failures AS row_count")
+    return _as_model_report(results.where(f"check_no <= {len(declared)}")), sizes
+
+
+def _checks_of(models: Mapping[str, DataFrame]) -> list[Check]:
+    return [check for check in MODEL_CHECKS if check.table in models]
+
+
+def _as_model_report(report: DataFrame) -> DataFrame:
     return report.selectExpr("table_name AS model", "column_name", "check_type", "failures", "status")
 
 

@@ -8,12 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tapmart.models.checks import STG_CORRIDORS, STG_STOPS, STG_TRANSACTIONS, TRIPS_ENRICHED, UPSTREAM, check_models
+from tapmart.functions.expressions import literal
+from tapmart.models.checks import STG_CORRIDORS, STG_STOPS, STG_TRANSACTIONS, TRIPS_ENRICHED, UPSTREAM, check_and_count
 from tapmart.models.marts import MARTS, Mart, SharedTotals
 from tapmart.models.staging import stage_corridors, stage_stops, stage_transactions
 from tapmart.models.trips import enrich_trips
-from tapmart.operators.union import union_all, union_labelled
-from tapmart.runtime import concurrently, materialize
+from tapmart.operators.union import union_all
+from tapmart.runtime import concurrently
 from tapmart.sources.inputs import publish_view
 from tapmart.sources.tables import Warehouse
 
@@ -29,9 +30,10 @@ _STRICT_WAVES = [[[STG_STOPS], [STG_CORRIDORS], [STG_TRANSACTIONS]], [[TRIPS_ENR
 
 @dataclass(frozen=True)
 class Build:
-    """The models that a build made, its stored check results, and the models that it skipped."""
+    """The models that a build made and their sizes, its stored check results, and the models that it skipped."""
 
     models: Mapping[str, DataFrame]
+    sizes: DataFrame
     checks: DataFrame
     skipped: Sequence[str]
 
@@ -40,12 +42,15 @@ class Build:
 
     def summary(self) -> DataFrame:
         """Per ``relation``: its ``row_count`` and, for a mart, the ``trip_total`` that it accounts for."""
-        trip_totals = {mart.name: f"coalesce(sum({mart.trip_column}), 0)" for mart in MARTS}
-        sizes = {
-            name: rows.selectExpr("count(1) AS row_count", f"bigint({trip_totals.get(name, 'NULL')}) AS trip_total")
-            for name, rows in self.models.items()
-        }
-        return union_labelled("relation", sizes)
+        trip_totals = [
+            self.models[mart.name].selectExpr(
+                f"{literal(mart.name)} AS relation", f"coalesce(sum({mart.trip_column}), 0) AS trip_total"
+            )
+            for mart in MARTS
+            if mart.name in self.models
+        ]
+        figures = union_all([self.sizes.selectExpr("*", "bigint(NULL) AS trip_total"), *trip_totals])
+        return figures.groupBy("relation").max("row_count", "trip_total").toDF(*figures.columns)
 
 
 def load_stops(warehouse: Warehouse, stops: DataFrame) -> DataFrame:
@@ -94,23 +99,26 @@ def build_warehouse(
         **_mart_steps(warehouse, MARTS, trips),
     }
 
-    def build_and_check(names: Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame]:
+    def build_and_check(names: Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
         built = {name: steps[name]() for name in names}
         # Enriching only adds columns, so checking the staged ones on the enriched trips lets both share a scan.
         checked = {name: trips if rows is transactions else rows for name, rows in built.items()}
-        return built, materialize(check_models(checked))
+        return built, *check_and_count(checked)
 
     models: dict[str, DataFrame] = {}
     reports: list[DataFrame] = []
+    sizes: list[DataFrame] = []
     for wave in _STRICT_WAVES if strict else _SINGLE_WAVE:
         failing = _models_with_errors(union_all(reports)) if reports else set()
         groups = [group for group in wave if all(failing.isdisjoint(UPSTREAM[name]) for name in group)]
-        for built, report in concurrently(warehouse.spark, [partial(build_and_check, group) for group in groups]):
+        actions = [partial(build_and_check, group) for group in groups]
+        for built, report, counted in concurrently(warehouse.spark, actions):
             models |= built
             reports.append(report)
+            sizes.append(counted)
 
     checks = warehouse.store(CHECK_RESULTS, union_all(reports).coalesce(1))
-    return Build(models, checks, skipped=[name for name in steps if name not in models])
+    return Build(models, union_all(sizes), checks, skipped=[name for name in steps if name not in models])
 
 
 def _models_with_errors(report: DataFrame) -> set[str]:

@@ -40,6 +40,7 @@ class Check:
 
     ``where`` filters the rows first. ``other`` and ``other_where`` give the second table of a comparison,
     which is the table itself by default. More than ``tolerated`` failures give the status ``severity``.
+    ``shown_kind`` is what the report calls the kind, where its author knows it by another name.
     """
 
     table: str
@@ -52,6 +53,7 @@ class Check:
     other_where: str | None = None
     severity: str = "error"
     tolerated: int = 0
+    shown_kind: str | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in CHECK_KINDS:
@@ -107,8 +109,8 @@ def _parse_yaml(text: str) -> Mapping:
 def run_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check, numbered by ``check_no`` from 1, with its ``failures`` and ``status``.
 
-    Every check runs whatever the others find. Checks share work: a DataFrame's row rules take one scan,
-    so do its value rules, and metric rules with the same filter and grouping share one aggregation.
+    Every check runs whatever the others find. Checks share work: a DataFrame's row and value rules take one scan,
+    metric rules with the same filter and grouping share one aggregation, and equal queries are run once.
     """
     if not checks:
         raise ValueError("The suite has no checks.")
@@ -116,7 +118,7 @@ def run_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
         raise ValueError(f"The suite names tables that were not given: {', '.join(sorted(unknown))}.")
     descriptions = ", ".join(
         f"struct({literal(c.label)} AS check_name, {literal(c.table)} AS table_name,"
-        f" string({literal(c.column)}) AS column_name, {literal(c.kind)} AS check_type,"
+        f" string({literal(c.column)}) AS column_name, {literal(c.shown_kind or c.kind)} AS check_type,"
         f" {literal(c.severity)} AS severity, bigint({literal(c.tolerated)}) AS tolerated)"
         for c in checks
     )
@@ -158,6 +160,7 @@ def _failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     row_rules: dict[DataFrame, dict[int, RowRule]] = defaultdict(dict)
     value_rules: dict[DataFrame, dict[int, RowRule]] = defaultdict(dict)
     metric_rules: dict[tuple, dict[int, MetricRule]] = defaultdict(dict)
+    queries: dict[tuple, dict[int, Check]] = defaultdict(dict)
     for number, check in enumerate(checks, 1):
         rows = tables[check.table]
         match check.rule():
@@ -167,16 +170,17 @@ def _failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
                 value_rules[rows][number] = rule.only_where(check.where)
             case GroupRule(rule, by):
                 metric_rules[rows, check.where, by][number] = rule
-            case QueryRule() as rule:
-                yield violations(tables, check).selectExpr(str(number), rule.failures)
+            case QueryRule():
+                inputs = rows, check.where, tables.get(check.other), check.other_where
+                queries[inputs, check.kind, check.column, repr(check.options)][number] = check
 
     # Some shapes give no row for a check that passes, so every check starts from zero.
     zeros = tables[checks[0].table].sparkSession.range(1, len(checks) + 1, numPartitions=1)
     yield zeros.selectExpr("int(id)", "0L")
-    for rows, rules in row_rules.items():
-        yield _count_rows(rows, rules)
-    for rows, rules in value_rules.items():
-        yield _count_values(rows, rules)
+    for rows in {**row_rules, **value_rules}:
+        yield _count_rows_and_values(rows, row_rules[rows], value_rules[rows])
+    for equal_checks in queries.values():
+        yield _count_query(tables, equal_checks)
     for (rows, where, by), rules in metric_rules.items():
         yield _count_groups(rows.where(where or "true"), by, rules)
 
@@ -187,14 +191,32 @@ def _inputs(tables: Mapping[str, DataFrame], check: Check, rule: QueryRule) -> l
     return [tables[name].where(where or "true") for name, where in filtered[: rule.tables]]
 
 
-def _count_rows(rows: DataFrame, rules: Mapping[int, RowRule]) -> DataFrame:
-    counts = rows.selectExpr(*(f"count_if({rule.broken}) AS c{number}" for number, rule in rules.items()))
-    return counts.selectExpr(_numbered({number: f"c{number}" for number in rules}))
+def _count_rows_and_values(
+    rows: DataFrame, row_rules: Mapping[int, RowRule], value_rules: Mapping[int, RowRule]
+) -> DataFrame:
+    """Broken rows are counted in groups of equal offending values, so all rows without one fall into one group."""
+    offences = (
+        f"if({rule.broken}, coalesce('=' || string({rule.observed}), 'null'), NULL) AS _v{number}"
+        for number, rule in value_rules.items()
+    )
+    counts = (f"count_if({rule.broken}) AS _c{number}" for number, rule in row_rules.items())
+    groups = rows.groupBy(*exprs(*offences)).agg(*exprs("count(1) AS _rows", *counts))
+    if not value_rules:
+        return groups.selectExpr(_numbered({number: f"_c{number}" for number in row_rules}))
+    findings = [f"{number}, string(NULL), _c{number}" for number in row_rules]
+    findings += [f"{number}, _v{number}, 0L" for number in value_rules]
+    return (
+        groups.selectExpr(f"stack({len(findings)}, {', '.join(findings)}) AS (check_no, offence, broken_rows)")
+        .groupBy("check_no", "offence")
+        .agg(*exprs("if(offence IS NULL, sum(broken_rows), 1) AS failures"))
+        .drop("offence")
+    )
 
 
-def _count_values(rows: DataFrame, rules: Mapping[int, RowRule]) -> DataFrame:
-    as_text = {str(number): RowRule(rule.holds, f"string({rule.observed})") for number, rule in rules.items()}
-    return offending_values(rows, as_text).selectExpr("int(check_name)", "1L")
+def _count_query(tables: Mapping[str, DataFrame], equal_checks: Mapping[int, Check]) -> DataFrame:
+    check = next(iter(equal_checks.values()))
+    counted = violations(tables, check).selectExpr(f"{check.rule().failures} AS failures")
+    return counted.selectExpr(_numbered(dict.fromkeys(equal_checks, "failures")))
 
 
 def _count_groups(rows: DataFrame, by: Sequence[str], rules: Mapping[int, MetricRule]) -> DataFrame:

@@ -7,11 +7,11 @@ from unittest import mock
 
 import pytest
 
-from tapmart.models import marts
-from tapmart.plans.build import store_marts
+from tapmart.models import checks, marts
+from tapmart.plans.build import build_warehouse, store_marts
 from tapmart.queries import calendars, row_checks, sequence_checks
 from tapmart.queries.equivalents import equivalent_sql
-from tapmart.queries.layers import enriched_trips
+from tapmart.queries.layers import build_inputs, enriched_trips
 from tests.comparison import assert_matches_sql, physical_plan
 
 
@@ -47,6 +47,21 @@ def test_the_four_marts_of_a_build_share_four_passes_and_keep_their_rows(spark,
         assert_matches_sql(rows, equivalent_sql(mart.name), odd_dir)
 
 
+def scans_of_taps(rows) -> int:
+    return len(re.findall(r"FileScan.*/taps\.parquet", physical_plan(rows.alias("unexecuted"))))
+
+
+def test_a_whole_build_with_its_checks_and_summary_takes_six_passes(spark, warehouse, odd_dir):
+    with (
+        mock.patch.object(marts, "materialize", wraps=marts.materialize) as gathered,
+        mock.patch.object(checks, "materialize", wraps=checks.materialize) as checked,
+        mock.patch.object(warehouse, "store", wraps=warehouse.store) as written,
+    ):
+        summary = build_warehouse(warehouse, *build_inputs(spark, odd_dir)).summary()
+    computed = [call.args[-1] for step in (gathered, checked, written) for call in step.call_args_list]
+    assert sum(map(scans_of_taps, [*computed, summary])) == 6
+
+
 def test_a_dense_series_reads_only_its_time_range(spark, small_dir):
     plan = physical_plan(calendars.dense_hourly_ridership(spark, small_dir))
     assert "GreaterThanOrEqual(tap_in_time,2023-04-01T00:00), LessThan(tap_in_time,2023-05-01T00:00)" in plan

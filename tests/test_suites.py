@@ -94,7 +94,7 @@ def test_checks_of_one_shape_share_a_scan(spark, tiny_dir):
         *(Check("taps", "accepted_values", column, {"values": [0]}) for column in ("direction", "pay_amount")),
         *(Check("taps", kind, "pay_amount", {"low": 0, "by": "corridor_id"}) for kind in ("min", "mean", "stdev")),
     ]
-    assert physical_plan(run_suite({"taps": taps}, checks)).count("FileScan") == 3
+    assert physical_plan(run_suite({"taps": taps}, checks)).count("FileScan") == 2
 
 
 def test_broken_rows_are_returned_whole(table):
