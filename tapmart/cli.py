@@ -31,6 +31,7 @@ from tapmart.plans.snapshots import update_name_history
 from tapmart.plans.upsert import CurrentTransactions
 from tapmart.quality.suite import load_suite, run_suite, tables_of, violations
 from tapmart.queries.listing import ready_made_queries
+from tapmart.queries.row_checks import stored_check_suite
 from tapmart.runtime import materialize
 from tapmart.session import create_session
 from tapmart.sources.inputs import read_as_found, read_files
@@ -129,6 +130,11 @@ def reconcile(spark: SparkSession, args: Namespace) -> int:
 
 def check(spark: SparkSession, args: Namespace) -> int:
     """Run a suite of checks, and fail on errors but not on warnings."""
+    if args.suite.rstrip("/").endswith(".parquet"):
+        if args.details:
+            raise ValueError("--details needs a suite file, not a table of checks.")
+        report = materialize(stored_check_suite(spark, args.data_dir, args.suite)).orderBy("check_name")
+        return _verdict(report, "status IN ('error', 'invalid')", args)
     checks = load_suite(args.suite)
     tables = {name: read_as_found(spark, args.data_dir, name) for name in tables_of(checks)}
     report = materialize(run_suite(tables, checks)).orderBy("check_no")
@@ -294,7 +300,7 @@ def _parser() -> argparse.ArgumentParser:
     add(rebuild, "csv", "warehouse", "--strict")
     add(gate, "taps", "warehouse", "--stops", "--corridors")
     add(reconcile, "taps", "warehouse")
-    command = add(check, "data_dir", suite={"help": "a .toml, .json or .yaml file of checks"})
+    command = add(check, "data_dir", suite={"help": "checks as a .toml, .json or .yaml file, or a .parquet table"})
     command.add_argument("--details", action="store_true", help="also show what each failed check found")
     command = add(increment, "taps", "warehouse")
     command.add_argument("--load-no", type=int, required=True, help="a load's number is applied only once")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from tapmart.operators.union import union_all, union_labelled
 from tapmart.quality import keys, text, values
 from tapmart.quality.rules import RowRule, list_violations, offending_values
 from tapmart.quality.suite import load_suite, run_suite, tables_of
+from tapmart.quality.suite_table import run_suite_table
 from tapmart.queries.layers import raw_taps
-from tapmart.sources.inputs import read_as_found, read_table
+from tapmart.sources.inputs import read_as_found, read_files, read_table, table_path
+from tapmart.sources.schemas import SUITE_CHECKS
 
 EXPORT_SUITE = Path(__file__).with_name("export_suite.toml")
 
@@ -153,3 +156,9 @@ def declared_check_suite(spark: SparkSession, data_dir: str, suite: str | Path =
     """Run a suite file on the tables of a data folder that it names; by default the monthly export suite."""
     checks = load_suite(suite)
     return run_suite({name: read_as_found(spark, data_dir, name) for name in tables_of(checks)}, checks)
+
+
+def stored_check_suite(spark: SparkSession, data_dir: str, suite: str | None = None) -> DataFrame:
+    """Run a hand-kept table of checks, by default the folder's ``suite_checks``, and report its faulty rows too."""
+    declared = read_files(spark, suite or table_path(data_dir, "suite_checks"), fields=SUITE_CHECKS)
+    return run_suite_table(declared, partial(read_as_found, spark, data_dir))

@@ -35,6 +35,22 @@ TAPS_FEED = {"delivery_no": "bigint", **SOURCE_FIELDS, "revision": "int", "sent_
 TAP_LINES = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
 STOPS = {"stop_id": "string", "stop_name": "string", "lat": "double", "lon": "double"}
 CORRIDORS = {"corridor_id": "string", "corridor_name": "string"}
+SUITE_CHECKS = {
+    "check_name": "string",
+    "table_name": "string",
+    "check_type": "string",
+    "expression": "string",
+    "row_condition": "string",
+    "group_by": "array<string>",
+    "min_value": "double",
+    "max_value": "double",
+    "value_set": "array<string>",
+    "pattern": "string",
+    "other_table": "string",
+    "other_column": "string",
+    "tolerance": "double",
+    "severity": "string",
+}
 
 DECLARED_TABLES = {
     "taps": TAPS,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -190,3 +191,10 @@ def test_intake_names_the_rejected_files(warehouse, tmp_path, capsys):
     (inbox / "narrow.csv").write_text("transID,corridorID\nT1,41\n")
     assert main(["intake", str(inbox), warehouse.path]) == OK
     assert "narrow.csv" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("column, status", [("stop_id", OK), ("no_such_column", CHECK_FAILED)])
+def test_a_table_of_checks_fails_if_one_of_them_cannot_run(spark, tiny_dir, tmp_path, column, status):
+    declared = {"check_name": "filled", "table_name": "stops", "check_type": "not_null", "expression": column}
+    pq.write_table(pa.Table.from_pylist([declared]), tmp_path / "suite.parquet")
+    assert main(["check", str(tmp_path / "suite.parquet"), tiny_dir]) == status

@@ -64,7 +64,7 @@ def test_an_archive_without_files_is_missing_input(spark, empty_dir, name):
         QUERIES[name](spark, empty_dir)
 
 
-def test_only_estimates_lack_sql():
+def test_only_estimates_and_checks_that_the_data_declares_lack_sql():
     assert QUERIES.keys() - set(EXACT) == {
         "approx_duration_quantiles",
         "approx_unique_riders",
@@ -72,4 +72,5 @@ def test_only_estimates_lack_sql():
         "exit_stop_estimate",
         "stop_demand_segments",
         "stop_flow_rank",
+        "stored_check_suite",
     }
