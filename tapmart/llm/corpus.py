@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapmart.functions.expressions import quoted
+from tapmart.limits import SHUFFLE_PARTITIONS
 
 LAST_PLACE = 2**63 - 1
 
+_SALTS_PER_PARTITION = 8
+
 
 def whole_text() -> Column:
     """The text, empty where it is null."""
@@ -78,6 +81,18 @@ def with_findings(rows: DataFrame, key: Column, findings: DataFrame) -> tuple[Da
     return rows.select("*", key.alias(key_name)).join(packed, key_name, "left").drop(key_name), name
 
 
+def share_with_copies(documents: DataFrame, findings: DataFrame, content: str) -> DataFrame:
+    """Give each document the ``findings`` of its ``content``, in one row per ``key``.
+
+    The copies of one content are salted over all tasks, however many they are. A finding is repeated only for the
+    salts that its copies use, so never more often than it has copies. ``documents`` is read twice.
+    """
+    salts = _SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(documents.sparkSession)
+    salted = documents.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(salts)))
+    per_salt = salted.select(content, "salt").distinct().join(findings, content)
+    return salted.join(per_salt, [content, "salt"]).drop(content, "salt").distinct()
+
+
 def merged_runs(positions: Column) -> Column:
     """Sorted, distinct integers as maximal runs, each with a ``start`` and an ``end`` that it excludes."""
     following = F.transform(positions, lambda position: position + 1)

@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from tapmart.functions.expressions import exprs
 from tapmart.limits import Limit
 from tapmart.llm.blocks import Block, distinct_texts, map_with_occurrences, text_digest
-from tapmart.llm.corpus import LAST_PLACE, document_key, free_name, stored_key, whole_text, with_fields, with_findings
+from tapmart.llm.corpus import (
+    LAST_PLACE,
+    document_key,
+    free_name,
+    share_with_copies,
+    stored_key,
+    whole_text,
+    with_fields,
+    with_findings,
+)
 from tapmart.llm.hashing import SPACED_LOWER, Words, run_starts, window_hashes
 from tapmart.llm.segments import SegmentScheme
 from tapmart.llm.workers import arrow_schema
@@ -62,8 +71,7 @@ def similarity_classes(docs: DataFrame, threshold: float = 0.75, shingle_words:
     with scratch_tables(docs.sparkSession, "jaccard") as keep:
         classes = _Join(docs, threshold, shingle_words, keep).classes()
         first_id = f"nullif(first.place, {LAST_PLACE}) AS first_id"
-        found = materialize(classes.selectExpr("digest AS key", "n_shingles", first_id))
-    rows, name = with_findings(docs, text_digest(), found)
+        rows, name = _with_text_findings(docs, classes.selectExpr("digest", "n_shingles", first_id), keep)
     size = F.col(name)["n_shingles"]
     component = F.when(size > 0, F.col(name)["first_id"]).otherwise(F.col("doc_id").cast("long"))
     return with_fields(rows, F.struct(size.alias("n_shingles"), component.alias("component_id"))).drop(name)
@@ -94,17 +102,23 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
     """
     with scratch_tables(docs.sparkSession, "jaccard") as keep:
         join = _Join(docs, threshold, shingle_words, keep)
-        names = join.texts.selectExpr("text_id", "digest AS key", f"nullif(place, {LAST_PLACE}) AS representative_id")
+        names = join.texts.selectExpr("text_id", "digest", f"nullif(place, {LAST_PLACE}) AS representative_id")
         links = join.every_link()
         for end in ("source", "target"):
-            links = links.join(names.drop("key").toDF(end, f"{end}_id"), end)
+            links = links.join(names.drop("digest").toDF(end, f"{end}_id"), end)
         is_ordered = "coalesce(source_id <= target_id, target_id IS NULL)"
         ends = f"if({is_ordered}, source_id, target_id) AS doc_a", f"if({is_ordered}, target_id, source_id) AS doc_b"
         pairs = materialize(links.selectExpr(*ends, "n_common", "n_union"))
-        rows, name = with_findings(docs, text_digest(), materialize(names.drop("text_id")))
+        rows, name = _with_text_findings(docs, names.drop("text_id"), keep)
     return SimilarPairs(pairs, with_fields(rows, F.col(name)).drop(name))
 
 
+def _with_text_findings(docs: DataFrame, findings: DataFrame, keep: Keep) -> tuple[DataFrame, str]:
+    """:func:`with_findings` for findings per ``digest``, without bringing the copies of a text into one task."""
+    documents = keep(docs.select(document_key().alias("key"), text_digest().alias("digest")))
+    return with_findings(docs, document_key(), materialize(share_with_copies(documents, findings, "digest")))
+
+
 class _Join:
     """The steps of one join.
 
