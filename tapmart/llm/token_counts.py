@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapmart.llm.corpus import as_stored, document_key, text_bytes, with_fields, with_findings
+from tapmart.llm.corpus import as_stored, document_key, share_with_copies, text_bytes, with_fields, with_findings
 from tapmart.llm.tokenizer_files import loaded, read_tokenizer_file
 from tapmart.llm.workers import text_function
 from tapmart.runtime import materialize, scratch_tables
@@ -117,7 +117,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: TokenCountCache, l
                 .withColumns({"tokenizer_digest": F.lit(version.hexdigest()), "n_tokens": count("text")})
                 .drop("key", "text")
             )
-        counts = materialize(digests.join(stored(), "content_digest").select("key", "n_bytes", "n_tokens").distinct())
+        counts = materialize(share_with_copies(digests, stored().drop("tokenizer_digest"), "content_digest"))
 
     rows, name = with_findings(docs, document_key(), counts.withColumn("over_limit", F.col("n_tokens") > limit))
     return with_fields(rows, F.col(name)).drop(name)
